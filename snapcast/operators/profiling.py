@@ -93,14 +93,14 @@ def column_report(df: DataFrame, columns: Sequence[str], top: int = 20, bottom:
     parts = []
     for c in columns:
         counts = value_counts(df, c, count_nulls).withColumn("column_name", F.lit(c))
-        tops = ranked_values(counts, top, True).select("value", F.col("value_rank").alias("top_rank"))
-        bottoms = ranked_values(counts, bottom, False).select("value", F.col("value_rank").alias("bottom_rank"))
+        tops = ranked_values(counts, top, True).select(F.col("value").alias("_tv"), F.col("value_rank").alias("top_rank"))
+        bottoms = ranked_values(counts, bottom, False).select(
+            F.col("value").alias("_bv"), F.col("value_rank").alias("bottom_rank")
+        )
         distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
         part = (
-            counts.join(F.broadcast(tops), counts["value"].eqNullSafe(tops["value"]), "left")
-            .drop(tops["value"])
-            .join(F.broadcast(bottoms), counts["value"].eqNullSafe(bottoms["value"]), "left")
-            .drop(bottoms["value"])
+            counts.join(F.broadcast(tops), F.col("value").eqNullSafe(F.col("_tv")), "left")
+            .join(F.broadcast(bottoms), F.col("value").eqNullSafe(F.col("_bv")), "left")
             .join(F.broadcast(distinct), "column_name")
             .select(
                 "column_name",

@@ -135,7 +135,7 @@ def _typed(text: Column, sql_type: str) -> Column:
         return text
     if sql_type == "timestamp":
         return parse_timestamp(text)
-    return F.try_cast(text, sql_type)
+    return text.try_cast(sql_type)
 
 
 def bind_fields(fields: Column, layout: Column, layouts: Sequence[Layout] = LAYOUTS) -> list[Column]:
