@@ -72,23 +72,31 @@ def file_versions(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
     when the version has no line 1. ``ingester`` is the layout number for CSV files with a known
     header, else NULL. ``records`` counts the version's lines after line 1.
     """
-    first = (
-        lines.groupBy("path", "arrived")
-        .agg(
-            F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
-            F.count(F.when(F.col("line_no") > 1, 1)).alias("records"),
-        )
+    # Line counts per version read only (path, arrived, line_no) and combine in a hash aggregate;
+    # the header text comes from the line-1 rows alone, one per version.
+    counts = lines.groupBy("path", "arrived").agg(F.count(F.when(F.col("line_no") > 1, 1)).alias("records"))
+    firsts = (
+        lines.where(F.col("line_no") == 1)
+        .groupBy("path", "arrived")
+        .agg(F.max("line").alias("first_line"))
     )
-    header = strip_trailing_cr(strip_bom(F.col("first_line")))
-    name = file_name(F.col("path"))
-    return first.select(
+    versions = counts.join(firsts, ["path", "arrived"], "left").select(
         "path",
         "arrived",
-        name.alias("name"),
-        is_csv_name(name).alias("is_csv"),
-        header.alias("header"),
+        file_name(F.col("path")).alias("name"),
+        strip_trailing_cr(strip_bom(F.col("first_line"))).alias("header"),
         F.col("first_line").startswith(BOM).alias("had_bom"),
-        F.when(is_csv_name(name), layout_of(header, layouts)).alias("ingester"),
+        "records",
+    )
+    is_csv = is_csv_name(F.col("name"))
+    return versions.select(
+        "path",
+        "arrived",
+        "name",
+        is_csv.alias("is_csv"),
+        "header",
+        "had_bom",
+        F.when(is_csv, layout_of(F.col("header"), layouts)).alias("ingester"),
         "records",
     )
 
