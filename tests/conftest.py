@@ -45,3 +45,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request) -> str:
+    """Checked both on regular tables and on the small copy with NULLs, repeated rows and keys."""
+    return os.path.join(data_root(), request.param)

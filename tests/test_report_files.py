@@ -22,8 +22,8 @@ SQL_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
-def test_file_jobs_match_sql(spark, medium_dir, job, sql):
-    assert_matches(job(spark, medium_dir), medium_dir, sql)
+def test_file_jobs_match_sql(spark, tables_dir, job, sql):
+    assert_matches(job(spark, tables_dir), tables_dir, sql)
 
 
 def _lines(spark, tables_dir):

@@ -19,8 +19,8 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_report_table_jobs_match_sql(spark, medium_dir, job, sql):
-    assert_matches(job(spark, medium_dir), medium_dir, sql)
+def test_report_table_jobs_match_sql(spark, tables_dir, job, sql):
+    assert_matches(job(spark, tables_dir), tables_dir, sql)
 
 
 def test_cleaning_cases(spark):

@@ -23,8 +23,8 @@ SERIES_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", SERIES_JOBS, ids=[j.__name__ for j, _ in SERIES_JOBS])
-def test_series_jobs_match_sql(spark, medium_dir, job, sql):
-    assert_matches(job(spark, medium_dir), medium_dir, sql)
+def test_series_jobs_match_sql(spark, tables_dir, job, sql):
+    assert_matches(job(spark, tables_dir), tables_dir, sql)
 
 
 def _d(day):
