@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcast.functions.rules import minimum_rule, plausibility_rule
+from snapcast.functions.rules import minimum_rule, plausibility_rule, register_rule_functions
 
 Rule = tuple[str, Column]
 
@@ -113,3 +113,19 @@ def split_by_rules(
         tagged.where(F.col(col).isNotNull()).write.mode("errorifexists").parquet(rejected_path)
     finally:
         tagged.unpersist()
+
+
+def enforce_with_sql(spark: SparkSession, df: DataFrame, view: str = "checks") -> DataFrame:
+    """The two price rules through SQL text, as a SQL user applies them.
+
+    The rules are registered as SQL functions and the rows registered as a view; each step keeps
+    rows whose rule value is > 0. Spark inlines the functions, so the plan equals
+    :func:`enforce_rules` with the default rules.
+    """
+    register_rule_functions(spark)
+    df.createOrReplaceTempView(view)
+    first = spark.sql(f"SELECT * FROM {view} WHERE minimumPriceRule(price) > 0")
+    first.createOrReplaceTempView(f"{view}_after_minimum")
+    return spark.sql(
+        f"SELECT * FROM {view}_after_minimum WHERE priceCorrelationRule(price, CAST(guest AS INT)) > 0"
+    )
