@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Timestamp text forms found in report files, tried in this order. A two-digit year is 20yy.
-REPORT_TIME_FORMATS: tuple[str, ...] = (
-    "M/d/yy H:mm",
-    "M/d/yyyy H:mm",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd HH:mm:ss",
+# Timestamp text forms found in report files, tried in this order, each with the shape of text it
+# can read. A two-digit year is 20yy.
+REPORT_TIME_FORMATS: tuple[tuple[str, str], ...] = (
+    ("M/d/yy H:mm", r"^\d{1,2}/\d{1,2}/\d{2} "),
+    ("M/d/yyyy H:mm", r"^\d{1,2}/\d{1,2}/\d{4} "),
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^\d{4}-\d{2}-\d{2}T"),
+    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} "),
 )
 
 MICROS_PER_DAY = 86_400_000_000
@@ -22,14 +23,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c, formats: Sequence[str] = REPORT_TIME_FORMATS) -> Column:
+def parse_timestamp(c, formats: Sequence[tuple[str, str | None]] = REPORT_TIME_FORMATS) -> Column:
     """First format that parses the whole text wins; text none parses is NULL.
 
-    The text is read as UTC whatever the session time zone: an explicit zero offset is appended
-    to the text and parsed with the ``X`` pattern letter.
+    Each format is tried only on text of its shape (a regular expression, or None for any text),
+    which spares the parser a failed attempt per row and format. The text is read as UTC whatever
+    the session time zone: an explicit zero offset is appended and parsed with the ``X`` letter.
     """
-    text = F.concat(_col(c), F.lit("Z"))
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f + "X")) for f in formats])
+    raw = _col(c)
+    text = F.concat(raw, F.lit("Z"))
+    out = F.lit(None).cast("timestamp")
+    for fmt, shape in reversed(list(formats)):
+        parsed = F.try_to_timestamp(text, F.lit(fmt + "X"))
+        attempt = parsed if shape is None else F.when(raw.rlike(shape), parsed)
+        out = F.coalesce(attempt, out)
+    return out
 
 
 def utc_date(c) -> Column:
