@@ -27,6 +27,13 @@ def report_lag_histogram(df: DataFrame, time_col: str = "lastUpdate", date_col:
     return df.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def stale_rows(df: DataFrame, max_days: int, time_col: str = "lastUpdate", date_col: str = "reportedDate") -> DataFrame:
+    """Rows whose last update lies more than ``max_days`` calendar days before the report date,
+    with that lag as ``lag_days``; rows with a NULL update or date are not stale."""
+    lag = F.datediff(F.col(date_col), utc_date(time_col)).cast("int")
+    return df.withColumn("lag_days", lag).where(F.col("lag_days") > F.lit(max_days))
+
+
 def layout_row_counts(df: DataFrame, layout_col: str = "ingester", date_col: str = "reportedDate") -> DataFrame:
     """Per layout: row_count, report_dates (distinct), first_date and last_date."""
     return df.groupBy(layout_col).agg(

@@ -97,22 +97,19 @@ def rule_values(df: DataFrame, rule: Column, keep: Sequence[str] | None = None,
 
 def split_by_rules(
     df: DataFrame,
-    kept_path: str,
-    rejected_path: str,
+    path: str,
     rules: Sequence[Rule] | None = None,
     col: str = "rule",
-) -> None:
+) -> tuple[str, str]:
     """Write kept rows and rejected rows (tagged with their first failing rule) to separate folders.
 
-    The rows are tagged once; both outputs are written from that one tagged relation, which is
-    persisted for the two writes and released afterwards.
+    One pass: every row is tagged once and written into ``<path>/status=kept`` or
+    ``<path>/status=rejected``; nothing is cached. Returns the two folder paths.
     """
-    tagged = tag_rejections(df, rules, col).persist()
-    try:
-        tagged.where(F.col(col).isNull()).drop(col).write.mode("errorifexists").parquet(kept_path)
-        tagged.where(F.col(col).isNotNull()).write.mode("errorifexists").parquet(rejected_path)
-    finally:
-        tagged.unpersist()
+    tagged = tag_rejections(df, rules, col)
+    status = F.when(F.col(col).isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+    tagged.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
+    return f"{path}/status=kept", f"{path}/status=rejected"
 
 
 def enforce_with_sql(spark: SparkSession, df: DataFrame, view: str = "checks") -> DataFrame:

@@ -42,9 +42,7 @@ def cross_column_rule_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write kept and rejected checks to separate folders; return the rejected ones with their rule."""
-    base = scratch_path(spark, "quarantine_checks")
-    kept_path, rejected_path = f"{base}/kept", f"{base}/rejected"
-    quality.split_by_rules(_checks(spark, tables_dir), kept_path, rejected_path)
+    _, rejected_path = quality.split_by_rules(_checks(spark, tables_dir), scratch_path(spark, "quarantine_checks"))
     return spark.read.parquet(rejected_path).select("check_id", "guest", "price", "rule")
 
 

@@ -39,6 +39,15 @@ def lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.report_lag_histogram(_reports(spark, tables_dir))
 
 
+STALE_AFTER_DAYS = 2
+
+
+def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows whose last update lies more than two days before the report date, with the lag,
+    for review before they enter daily totals."""
+    return audit.stale_rows(_reports(spark, tables_dir), STALE_AFTER_DAYS)
+
+
 def layout_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, report dates and date range per file layout."""
     return audit.layout_row_counts(_reports(spark, tables_dir))
@@ -104,6 +113,12 @@ SELECT CAST(date_diff('day', CAST(timezone('UTC', lastUpdate) AS DATE), reported
 FROM case_reports GROUP BY 1
 """
 
+STALE_REPORTS_SQL = """
+SELECT *, CAST(date_diff('day', CAST(timezone('UTC', lastUpdate) AS DATE), reportedDate) AS INTEGER) AS lag_days
+FROM case_reports
+WHERE date_diff('day', CAST(timezone('UTC', lastUpdate) AS DATE), reportedDate) > 2
+"""
+
 LAYOUT_COUNTS_SQL = """
 SELECT ingester, count(*) AS row_count, count(DISTINCT reportedDate) AS report_dates,
        min(reportedDate) AS first_date, max(reportedDate) AS last_date

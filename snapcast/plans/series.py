@@ -84,6 +84,11 @@ def location_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def location_start_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location key: first day with five cases, last report date, series length, last total."""
+    return S.series_starts(location_series(spark, tables_dir), keys=("combinedKey",))
+
+
 def corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a country's cumulative total fell."""
     return S.downward_corrections(country_series(spark, tables_dir))
@@ -175,6 +180,13 @@ SELECT combinedKey, reportedDate, confirmed,
 FROM k
 """
 
+LOCATION_START_DATES_SQL = f"""
+WITH s AS ({LOCATION_SERIES_SQL})
+SELECT combinedKey, min(reportedDate) AS start_date, max(reportedDate) AS last_date, count(*) AS days,
+       arg_max(confirmed, reportedDate) AS last_confirmed
+FROM s GROUP BY combinedKey
+"""
+
 CORRECTIONS_SQL = f"""
 WITH s AS ({DAILY_SERIES_SQL})
 SELECT country, reportedDate, confirmed, confirmed - new AS previous_confirmed, new

@@ -114,3 +114,15 @@ def test_sample_is_about_a_tenth(spark, medium_dir):
     assert abs(k - 0.1 * n) <= 5 * math.sqrt(0.09 * n) + 1
     assert s.select("check_id").distinct().count() == k
     assert sorted(r.check_id for r in s.collect()) == sorted(r.check_id for r in plans.sample_tenth(spark, medium_dir).collect())
+
+
+def test_quarantine_and_kept_hold_every_check_once(spark, medium_dir):
+    from snapcast.operators.quality import split_by_rules
+    from snapcast.session import scratch_path
+
+    checks = spark.read.parquet(f"{medium_dir}/restaurant_checks.parquet")
+    kept_path, rejected_path = split_by_rules(checks, scratch_path(spark, "test_split"))
+    kept = [r.check_id for r in spark.read.parquet(kept_path).collect()]
+    rejected = [r.check_id for r in spark.read.parquet(rejected_path).collect()]
+    assert sorted(kept + rejected) == sorted(r.check_id for r in checks.collect())
+    assert sorted(kept) == sorted(r.check_id for r in enforce_rules(checks).collect())

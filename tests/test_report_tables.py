@@ -10,6 +10,7 @@ JOBS = [
     (plans.country_alias_audit, plans.COUNTRY_ALIAS_AUDIT_SQL),
     (plans.repeated_reports, plans.REPEATED_REPORTS_SQL),
     (plans.lag_histogram, plans.LAG_HISTOGRAM_SQL),
+    (plans.stale_reports, plans.STALE_REPORTS_SQL),
     (plans.layout_counts, plans.LAYOUT_COUNTS_SQL),
     (plans.value_frequencies, plans.VALUE_FREQUENCIES_SQL),
     (plans.top_values, plans.TOP_VALUES_SQL),
