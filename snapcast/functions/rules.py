@@ -18,10 +18,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def minimum_ok(value="price", floor: float = 20.0) -> Column:
+    """True when the value is not NULL, not NaN and at least ``floor`` (never NULL)."""
+    v = _col(value)
+    return v.isNotNull() & ~F.isnan(v) & (v >= F.lit(floor))
+
+
 def minimum_rule(value="price", floor: float = 20.0) -> Column:
     """The value when it is not NULL, not NaN and at least ``floor``; otherwise -1.0."""
-    v = _col(value)
-    return F.when(v.isNotNull() & ~F.isnan(v) & (v >= F.lit(floor)), v).otherwise(F.lit(REJECTED))
+    return F.when(minimum_ok(value, floor), _col(value)).otherwise(F.lit(REJECTED))
+
+
+def plausibility_ok(value="price", size="guest", size_below: int = 14, value_above: float = 90.0) -> Column:
+    """True unless size or value is missing (NULL, NaN) or a small party pays too much (never NULL)."""
+    v, s = _col(value), _col(size)
+    return s.isNotNull() & v.isNotNull() & ~F.isnan(v) & ~((s < F.lit(size_below)) & (v > F.lit(value_above)))
 
 
 def plausibility_rule(value="price", size="guest", size_below: int = 14, value_above: float = 90.0) -> Column:
@@ -29,9 +40,7 @@ def plausibility_rule(value="price", size="guest", size_below: int = 14, value_a
 
     A threshold test, not a statistical correlation.
     """
-    v, s = _col(value), _col(size)
-    bad = s.isNull() | v.isNull() | F.isnan(v) | ((s < F.lit(size_below)) & (v > F.lit(value_above)))
-    return F.when(bad, F.lit(REJECTED)).otherwise(v)
+    return F.when(plausibility_ok(value, size, size_below, value_above), _col(value)).otherwise(F.lit(REJECTED))
 
 
 def register_rule_functions(

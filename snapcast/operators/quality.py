@@ -1,9 +1,10 @@
 """Enforcement of ordered data-quality rules.
 
-A rule is a named Column expression that returns the checked value when a row passes and -1.0
-when it fails. Rules run in order, each over the rows the earlier ones kept; a row is kept when
-every rule's value is > 0. Everything is one projection and one filter, so Spark generates code
-for it and pushes nothing to Python.
+A rule returns the checked value when a row passes and -1.0 when it fails. Rules run in order,
+each over the rows the earlier ones kept; a row is kept when every rule's value is > 0. Besides its
+value expression a rule carries the same test as a plain predicate (comparisons, NULL and NaN
+tests), so the filter reaches the Parquet scan as pushed filters. Everything is one projection and
+one filter, so Spark generates code for it and pushes nothing to Python.
 """
 
 from __future__ import annotations
@@ -13,9 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcast.functions.rules import minimum_rule, plausibility_rule, register_rule_functions
+from dataclasses import dataclass
 
-Rule = tuple[str, Column]
+from snapcast.functions.rules import (
+    minimum_ok,
+    minimum_rule,
+    plausibility_ok,
+    plausibility_rule,
+    register_rule_functions,
+)
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A named rule: ``value`` is the checked value or -1.0; ``passes`` is true exactly when the
+    value is > 0 (it must never be NULL)."""
+
+    name: str
+    value: Column
+    passes: Column
+
+    @classmethod
+    def from_value(cls, name: str, value: Column) -> "Rule":
+        """A rule known only by its value expression."""
+        return cls(name, value, F.coalesce(value > F.lit(0), F.lit(False)))
 
 
 def price_rules(
@@ -26,30 +48,31 @@ def price_rules(
     value_above: float = 90.0,
 ) -> list[Rule]:
     """The two check rules in order: the minimum price, then party size against price."""
+    v = F.col(value)
     return [
-        ("minimum", minimum_rule(value, floor)),
-        ("cross_column", plausibility_rule(value, size, size_below, value_above)),
+        Rule("minimum", minimum_rule(value, floor), minimum_ok(value, floor) & (v > F.lit(0))),
+        Rule(
+            "cross_column",
+            plausibility_rule(value, size, size_below, value_above),
+            plausibility_ok(value, size, size_below, value_above) & (v > F.lit(0)),
+        ),
     ]
 
 
-def _passes(rule: Column) -> Column:
-    return rule > F.lit(0)
-
-
 def enforce_rules(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Keep the rows every rule passes; the input columns are returned unchanged."""
     rules = list(rules) if rules is not None else price_rules()
     pred = F.lit(True)
-    for _, rule in rules:
-        pred = pred & _passes(rule)
+    for rule in rules:
+        pred = pred & rule.passes
     return df.where(pred)
 
 
 def first_rejection(rules: Sequence[Rule]) -> Column:
     """Name of the first rule that rejects the row, NULL when every rule passes."""
     out = F.lit(None).cast("string")
-    for name, rule in reversed(list(rules)):
-        out = F.when(~_passes(rule), F.lit(name)).otherwise(out)
+    for rule in reversed(list(rules)):
+        out = F.when(~rule.passes, F.lit(rule.name)).otherwise(out)
     return out
 
 
@@ -72,8 +95,8 @@ def rejection_summary(df: DataFrame, rules: Sequence[Rule] | None = None) -> Dat
     rules = list(rules) if rules is not None else price_rules()
     aggs = [F.count(F.lit(1)).alias("n0")]
     alive = F.lit(True)
-    for i, (_, rule) in enumerate(rules, start=1):
-        alive = alive & _passes(rule)
+    for i, rule in enumerate(rules, start=1):
+        alive = alive & rule.passes
         aggs.append(F.count(F.when(alive, 1)).alias(f"n{i}"))
     counts = df.agg(*aggs)
     entries = [
@@ -84,7 +107,7 @@ def rejection_summary(df: DataFrame, rules: Sequence[Rule] | None = None) -> Dat
             (F.col(f"n{i - 1}") - F.col(f"n{i}")).alias("rows_removed"),
             F.col(f"n{i}").alias("rows_out"),
         )
-        for i, (name, _) in enumerate(rules, start=1)
+        for i, name in enumerate((r.name for r in rules), start=1)
     ]
     return counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
