@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapcast.operators import audit, profiling
 from snapcast.operators.cleaning import clean_reports
 from snapcast.plans.report_sql import CLEAN_REPORTS_SQL
-from snapcast.schema import CLEAN_COLUMNS, INGESTED_COLUMNS
+from snapcast.schema import CLEAN_COLUMNS, INGESTED_COLUMNS, INGESTED_FIELDS
 from snapcast.sources.tables import read_table
 
 # Columns the profile jobs describe.
@@ -149,3 +149,10 @@ SELECT 'state' AS column_name, count(DISTINCT state) + max(CASE WHEN state IS NU
 UNION ALL
 SELECT 'country', count(DISTINCT country) + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END) FROM c
 """
+
+# One row per column of the report table with its type, the row count and its NULL count.
+REPORT_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i} AS ordinal, '{name}' AS column_name, '{sql_type}' AS type, count(*) AS row_count, "
+    f"count(*) - count({name}) AS nulls FROM case_reports"
+    for i, (name, sql_type) in enumerate(INGESTED_FIELDS, start=1)
+)

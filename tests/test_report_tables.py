@@ -16,6 +16,7 @@ JOBS = [
     (plans.top_values, plans.TOP_VALUES_SQL),
     (plans.bottom_values, plans.BOTTOM_VALUES_SQL),
     (plans.cardinalities, plans.CARDINALITIES_SQL),
+    (plans.report_table_profile, plans.REPORT_TABLE_PROFILE_SQL),
 ]
 
 
@@ -66,3 +67,25 @@ def test_table_profile(spark, medium_dir):
     assert prof[4].type == "timestamp" and prof[15].type == "date"
     assert len({r.row_count for r in prof}) == 1
     assert prof[14].nulls == 0  # ingester is never NULL
+
+
+def test_approximate_jobs_within_tolerance(spark, medium_dir):
+    from pyspark.sql import functions as F
+
+    from snapcast.plans import series as series_plans
+
+    cleaned = plans.cleaned_table(spark, medium_dir).where("country IS NOT NULL")
+    exact = {r.country: r.n for r in cleaned.groupBy("country").agg(F.count_distinct("combinedKey").alias("n")).collect()}
+    approx = {r.country: r.locations for r in series_plans.distinct_locations(spark, medium_dir).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[c] - exact[c]) <= 0.1 * exact[c] for c in exact)
+    series = series_plans.country_series(spark, medium_dir).collect()
+    quantiles = {r.country: r for r in series_plans.increment_quantiles(spark, medium_dir).collect()}
+    for country, q in quantiles.items():
+        values = sorted(r.new for r in series if r.country == country)
+        m = len(values)
+        assert q.days == m
+        for p, got in ((0.5, q.p50), (0.9, q.p90)):
+            target = max(1, -(-int(p * m * 1000) // 1000))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * m + 1
