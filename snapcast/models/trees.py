@@ -58,50 +58,61 @@ def forecast_days(model: GBTRegressionModel, days: DataFrame, day_col: str = "da
 
 
 # Per-group trainer ---------------------------------------------------------------------------
+#
+# With one feature, every node of a tree holds a contiguous range of the rows sorted by the
+# feature. The rows are sorted once per group; each round computes prefix sums of the target and
+# its square once, and a node's best split is a vectorised scan over the candidate cut positions
+# inside its range.
 
 
-def _thresholds(x: np.ndarray, max_bins: int) -> np.ndarray:
-    """Candidate split thresholds: midpoints of distinct values, thinned to quantiles when many."""
-    distinct = np.unique(x)
+def _cut_positions(xs: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate splits of sorted values: (threshold, number of rows at or below it).
+
+    Thresholds are midpoints between consecutive distinct values, thinned to at most
+    ``max_bins - 1`` evenly spaced ones when there are more.
+    """
+    distinct = np.unique(xs)
     if distinct.size <= 1:
-        return np.empty(0)
+        return np.empty(0), np.empty(0, dtype=int)
     mids = (distinct[:-1] + distinct[1:]) / 2.0
     if mids.size > max_bins - 1:
         idx = np.unique(np.linspace(0, mids.size - 1, max_bins - 1).round().astype(int))
         mids = mids[idx]
-    return mids
+    return mids, np.searchsorted(xs, mids, side="right")
 
 
-def _fit_tree(x: np.ndarray, y: np.ndarray, thresholds: np.ndarray, depth: int, min_rows: int = 1):
-    """A variance-reduction regression tree over one feature, as nested (threshold, left, right) or a leaf value."""
-    if depth == 0 or y.size <= min_rows or thresholds.size == 0:
-        return float(y.mean())
-    order = np.argsort(x, kind="stable")
-    xs, ys = x[order], y[order]
-    csum = np.cumsum(ys)
-    csq = np.cumsum(ys * ys)
-    n = ys.size
-    cut = np.searchsorted(xs, thresholds, side="right")
-    valid = (cut > 0) & (cut < n)
-    if not valid.any():
-        return float(y.mean())
-    cut = cut[valid]
-    left_n = cut.astype(float)
-    right_n = n - left_n
-    left_s = csum[cut - 1]
-    right_s = csum[-1] - left_s
-    left_q = csq[cut - 1]
-    right_q = csq[-1] - left_q
-    impurity = (left_q - left_s**2 / left_n) + (right_q - right_s**2 / right_n)
-    parent = csq[-1] - csum[-1] ** 2 / n
-    best = int(np.argmin(impurity))
-    if impurity[best] >= parent - 1e-12:
-        return float(y.mean())
-    t = thresholds[valid][best]
-    mask = x <= t
-    left = _fit_tree(x[mask], y[mask], thresholds[thresholds < t], depth - 1, min_rows)
-    right = _fit_tree(x[~mask], y[~mask], thresholds[thresholds > t], depth - 1, min_rows)
-    return (float(t), left, right)
+def _fit_tree(ys: np.ndarray, thresholds: np.ndarray, cuts: np.ndarray, depth: int):
+    """Regression tree over rows sorted by the feature; returns (nodes, leaf value per row).
+
+    ``nodes`` is a nested (threshold, left, right) structure with leaf means at the bottom.
+    """
+    s1 = np.concatenate(([0.0], np.cumsum(ys)))
+    s2 = np.concatenate(([0.0], np.cumsum(ys * ys)))
+    fitted = np.empty_like(ys)
+
+    def sse(lo, hi):
+        n = hi - lo
+        return s2[hi] - s2[lo] - (s1[hi] - s1[lo]) ** 2 / n
+
+    def grow(lo, hi, d):
+        mean = (s1[hi] - s1[lo]) / (hi - lo)
+        inside = (cuts > lo) & (cuts < hi)
+        if d == 0 or hi - lo <= 1 or not inside.any():
+            fitted[lo:hi] = mean
+            return float(mean)
+        c = cuts[inside]
+        left_n, right_n = c - lo, hi - c
+        left = s2[c] - s2[lo] - (s1[c] - s1[lo]) ** 2 / left_n
+        right = s2[hi] - s2[c] - (s1[hi] - s1[c]) ** 2 / right_n
+        total = left + right
+        best = int(np.argmin(total))
+        if total[best] >= sse(lo, hi) - 1e-12:
+            fitted[lo:hi] = mean
+            return float(mean)
+        cut = int(c[best])
+        return (float(thresholds[inside][best]), grow(lo, cut, d - 1), grow(cut, hi, d - 1))
+
+    return grow(0, ys.size, depth), fitted
 
 
 def _predict_tree(tree, x: np.ndarray) -> np.ndarray:
@@ -124,25 +135,31 @@ def boost(
     max_bins: int = 32,
     step_size: float = 0.1,
 ):
-    """Train boosted trees on one feature; returns (trees, weights)."""
-    thresholds = _thresholds(x, max_bins)
-    trees = [_fit_tree(x, y, thresholds, max_depth)]
-    weights = [1.0]
-    pred = _predict_tree(trees[0], x)
+    """Train boosted trees on one feature; returns (trees, weights).
+
+    The first tree fits the label with weight 1; every later tree fits the negative gradient of the
+    loss at the current prediction (the residual's sign for absolute loss, the residual for squared
+    loss) and is added with the step size.
+    """
+    order = np.argsort(x, kind="stable")
+    xs, ys = x[order], y[order].astype(float)
+    thresholds, cuts = _cut_positions(xs, max_bins)
+    tree, pred = _fit_tree(ys, thresholds, cuts, max_depth)
+    trees, weights = [tree], [1.0]
     for _ in range(1, max_iter):
-        residual = y - pred
+        residual = ys - pred
         target = np.sign(residual) if loss == "absolute" else residual
-        tree = _fit_tree(x, target, thresholds, max_depth)
+        tree, step = _fit_tree(target, thresholds, cuts, max_depth)
         trees.append(tree)
         weights.append(step_size)
-        pred = pred + step_size * _predict_tree(tree, x)
+        pred = pred + step_size * step
     return trees, weights
 
 
 def predict_boosted(trees, weights, x: np.ndarray) -> np.ndarray:
-    out = np.zeros(x.shape, dtype=float)
+    out = np.zeros(np.shape(x), dtype=float)
     for tree, w in zip(trees, weights):
-        out += w * _predict_tree(tree, x)
+        out += w * _predict_tree(tree, np.asarray(x, dtype=float))
     return out
 
 
@@ -182,4 +199,8 @@ def grouped_forecast(
         out["training_rmse"] = err
         return out[keys + ["day", "prediction", "training_rows", "training_rmse"]]
 
-    return series.select(*keys, x, y).groupBy(*keys).applyInPandas(fit_group, schema)
+    # Training is CPU work on a few hundred rows per group, so the groups are hashed over a fixed
+    # number of partitions (which adaptive execution leaves as they are) rather than over the
+    # few partitions their small byte size would be coalesced into.
+    spread = series.select(*keys, x, y).repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.groupBy(*keys).applyInPandas(fit_group, schema)

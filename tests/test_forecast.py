@@ -14,7 +14,8 @@ def test_single_split_is_the_best_split():
     rng = np.random.default_rng(7)
     x = np.arange(1, 41, dtype=float)
     y = np.where(x < 17, 2.0, 9.0) + rng.normal(0, 0.1, x.size)
-    tree = T._fit_tree(x, y, T._thresholds(x, 32), depth=1)
+    thresholds, cuts = T._cut_positions(x, 64)
+    tree, _ = T._fit_tree(y, thresholds, cuts, depth=1)
     best = min(
         ((t, ((y[x <= t] - y[x <= t].mean()) ** 2).sum() + ((y[x > t] - y[x > t].mean()) ** 2).sum()) for t in (x[:-1] + 0.5)),
         key=lambda p: p[1],
@@ -55,3 +56,33 @@ def test_mllib_trees_fit_and_forecast(spark, medium_dir):
     scored = model.transform(train).select("new", "prediction").collect()
     assert len(scored) == series.count() + 20
     train.unpersist()
+
+
+def test_tree_matches_greedy_brute_force_on_random_data():
+    rng = np.random.default_rng(11)
+
+    def sse(v):
+        return ((v - v.mean()) ** 2).sum() if v.size else 0.0
+
+    def best_split(xs, ys, thresholds):
+        best_t, best = None, sse(ys)
+        for t in thresholds:
+            l, r = ys[xs <= t], ys[xs > t]
+            if l.size and r.size and sse(l) + sse(r) < best - 1e-12:
+                best_t, best = t, sse(l) + sse(r)
+        return best_t
+
+    def greedy_sse(xs, ys, thresholds, depth):
+        t = best_split(xs, ys, thresholds) if depth and ys.size > 1 else None
+        if t is None:
+            return sse(ys)
+        return greedy_sse(xs[xs <= t], ys[xs <= t], thresholds, depth - 1) + greedy_sse(
+            xs[xs > t], ys[xs > t], thresholds, depth - 1
+        )
+
+    for _ in range(20):
+        x = np.sort(rng.integers(0, 30, 25).astype(float))
+        y = rng.normal(0, 1, x.size)
+        thresholds, cuts = T._cut_positions(x, 64)
+        _, fitted = T._fit_tree(y, thresholds, cuts, depth=3)
+        assert np.isclose(((y - fitted) ** 2).sum(), greedy_sse(x, y, thresholds, 3))
