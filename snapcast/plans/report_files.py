@@ -72,16 +72,25 @@ def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The clean report table -----------------------------------------------------------------------
 
 
-def clean_rows(lines: DataFrame) -> DataFrame:
+def clean_rows(lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Ingested and cleaned rows with their source version: the clean columns, then path, arrived."""
-    return clean_reports(ingest_lines(lines, with_source=True)).select(*CLEAN_COLUMNS, *LINEAGE)
+    ingested = ingest_lines(lines, with_source=True, versions=versions)
+    return clean_reports(ingested).select(*CLEAN_COLUMNS, *LINEAGE)
 
 
 def write_clean_table(lines: DataFrame, table_path: str, skipped_path: str | None = None) -> None:
-    """Ingest, clean and write the report table; optionally write the skipped-file report too."""
-    clean_rows(lines).write.mode("errorifexists").parquet(table_path)
-    if skipped_path:
-        skipped_files(lines).write.mode("errorifexists").parquet(skipped_path)
+    """Ingest, clean and write the report table; optionally write the skipped-file report too.
+
+    The file-version table (one row per file version) is computed once and cached for both
+    outputs; it is small next to the lines, and released when the writes are done.
+    """
+    versions = file_versions(lines).persist()
+    try:
+        clean_rows(lines, versions).write.mode("errorifexists").parquet(table_path)
+        if skipped_path:
+            skipped_files(lines, versions=versions).write.mode("errorifexists").parquet(skipped_path)
+    finally:
+        versions.unpersist()
 
 
 def read_clean_table(spark: SparkSession, table_path: str, with_lineage: bool = False) -> DataFrame:

@@ -107,24 +107,30 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.join(newest, ["path", "arrived"], "left_semi")
 
 
-def ingested_versions(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def ingested_versions(
+    lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS, versions: DataFrame | None = None
+) -> DataFrame:
     """The file versions the ingest reads: latest per path, CSV name, known header.
 
     Columns: path, arrived, ingester, reportedDate, records (rows the version contributes).
+    ``versions`` may pass in an already computed :func:`file_versions` table of the same lines.
     """
-    latest = latest_versions(file_versions(lines, layouts))
+    latest = latest_versions(versions if versions is not None else file_versions(lines, layouts))
     return latest.where(F.col("ingester").isNotNull()).select(
         "path", "arrived", "ingester", file_date(F.col("name")).alias("reportedDate"), "records"
     )
 
 
-def skipped_files(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def skipped_files(
+    lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS, versions: DataFrame | None = None
+) -> DataFrame:
     """Every path whose latest version the ingest leaves out, with the reason.
 
     reason is 'not csv', else 'empty' (no line 1), else 'unknown header'. Columns:
-    path, reason, header, length.
+    path, reason, header, length. ``versions`` may pass in a computed :func:`file_versions` table.
     """
-    latest = latest_versions(file_versions(lines, layouts)).where(F.col("ingester").isNull())
+    table = versions if versions is not None else file_versions(lines, layouts)
+    latest = latest_versions(table).where(F.col("ingester").isNull())
     reason = (
         F.when(~F.col("is_csv"), F.lit("not csv"))
         .when(F.col("header").isNull(), F.lit("empty"))
@@ -179,14 +185,16 @@ def ingest_lines(
     lines: DataFrame,
     layouts: Sequence[Layout] = LAYOUTS,
     with_source: bool = False,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
     """Read report lines into the common typed schema, tagged with ingester and reportedDate.
 
     Only the latest version of each path is read, and only CSV files with a known header. Repeated
     lines and copied files stay. With ``with_source`` the result also carries the ``path`` and
-    ``arrived`` of the version each row came from.
+    ``arrived`` of the version each row came from. ``versions`` may pass in a computed
+    :func:`file_versions` table of the same lines.
     """
-    versions = ingested_versions(lines, layouts)
+    versions = ingested_versions(lines, layouts, versions)
     data = lines.where(F.col("line_no") > 1).select("path", "arrived", "line")
     rows = data.join(versions.drop("records"), ["path", "arrived"], "inner")
     out = parse_lines(rows, layouts)
