@@ -171,7 +171,7 @@ def catering_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference statements -------------------------------------------------------------------------
+# The same results stated in DuckDB SQL ----------------------------------------------------------
 
 MINIMUM_RULE_SQL = """
 SELECT check_id, guest, price,

@@ -17,6 +17,12 @@ from snapcast.operators import files as FS
 from snapcast.operators import profiling
 from snapcast.operators.cleaning import clean_reports
 from snapcast.operators.series import daily_series
+from snapcast.plans.report_sql import (
+    CLEAN_TABLE_SERIES_SQL,
+    CLEAN_TABLE_SQL,
+    CLEAN_TABLE_TOTALS_SQL,
+    INGESTED_REPORTS_SQL,
+)
 from snapcast.schema import CLEAN_COLUMNS, CLEAN_FIELDS, struct_of
 from snapcast.session import scratch_path
 from snapcast.sources.report_lines import file_versions, ingest_lines, ingested_versions, latest_versions, skipped_files
@@ -152,7 +158,7 @@ def merged_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_clean_table(spark, f"{base_dir}/merged")
 
 
-# Reference statements -------------------------------------------------------------------------
+# The same results stated in DuckDB SQL ----------------------------------------------------------
 
 _VERSIONS_SQL = """
 SELECT path, arrived,
@@ -229,3 +235,28 @@ d AS (SELECT coalesce(a.path, b.path) AS path, count(*) FILTER (WHERE a.line IS
 SELECT p.path, p.versions, p.first_arrived, p.last_arrived, coalesce(d.changed, 0) AS changed_lines
 FROM p LEFT JOIN d USING (path)
 """
+
+INGESTED_SQL = INGESTED_REPORTS_SQL
+
+CLEAN_TABLE_FROM_LINES_SQL = CLEAN_TABLE_SQL
+
+SERIES_FROM_LINES_SQL = CLEAN_TABLE_SERIES_SQL
+
+TOTALS_FROM_LINES_SQL = CLEAN_TABLE_TOTALS_SQL
+
+PROFILE_FROM_LINES_SQL = f"""
+WITH c AS ({CLEAN_TABLE_SQL}),
+v AS (SELECT 'state' AS column_name, state AS value, count(state) AS occurrences FROM c GROUP BY state
+      UNION ALL
+      SELECT 'country', country, count(country) FROM c GROUP BY country),
+r AS (SELECT *,
+             row_number() OVER (PARTITION BY column_name ORDER BY occurrences DESC, value ASC NULLS FIRST) AS t,
+             row_number() OVER (PARTITION BY column_name ORDER BY occurrences ASC, value ASC NULLS FIRST) AS b,
+             count(*) OVER (PARTITION BY column_name) AS d
+      FROM v)
+SELECT column_name, value, occurrences,
+       CAST(CASE WHEN t <= 20 THEN t END AS INTEGER) AS top_rank,
+       CAST(CASE WHEN b <= 5 THEN b END AS INTEGER) AS bottom_rank,
+       d AS distinct_values
+FROM r
+"""

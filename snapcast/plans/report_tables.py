@@ -90,7 +90,7 @@ def report_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.table_profile(_reports(spark, tables_dir))
 
 
-# Reference statements -------------------------------------------------------------------------
+# The same results stated in DuckDB SQL ----------------------------------------------------------
 
 CLEANED_TABLE_SQL = CLEAN_REPORTS_SQL
 

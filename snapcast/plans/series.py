@@ -115,7 +115,7 @@ def increment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_quantiles(country_series(spark, tables_dir), ["country"], "new")
 
 
-# Reference statements -------------------------------------------------------------------------
+# The same results stated in DuckDB SQL ----------------------------------------------------------
 
 COUNTRY_SERIES_SQL = DAILY_SERIES_SQL
 

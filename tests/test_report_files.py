@@ -18,6 +18,11 @@ SQL_JOBS = [
     (plans.records_per_file, plans.RECORDS_PER_FILE_SQL),
     (plans.arrival_lag, plans.ARRIVAL_LAG_SQL),
     (plans.revision_changes, plans.REVISION_CHANGES_SQL),
+    (plans.ingested_reports, plans.INGESTED_SQL),
+    (plans.clean_table, plans.CLEAN_TABLE_FROM_LINES_SQL),
+    (plans.country_series_from_files, plans.SERIES_FROM_LINES_SQL),
+    (plans.merged_revisions, plans.CLEAN_TABLE_FROM_LINES_SQL),
+    (plans.column_profile_from_files, plans.PROFILE_FROM_LINES_SQL),
 ]
 
 
