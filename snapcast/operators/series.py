@@ -202,3 +202,22 @@ def layout_lists(
     pairs = F.sort_array(F.collect_list(F.struct(layout_col, "_n")))
     expanded = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p[layout_col], p["_n"].cast("int"))))
     return per_layout.groupBy(*keys, date_col).agg(expanded.alias(f"{layout_col}s"))
+
+
+def series_gaps(series: DataFrame, keys: Sequence[str] | str = ("country",), date_col: str = "reportedDate") -> DataFrame:
+    """Runs of report dates missing inside each key's series: gap_start, gap_end, missing_days.
+
+    A gap lies between two consecutive kept dates more than one day apart; the increment after a
+    gap spans all its missing days.
+    """
+    keys = _keys(keys)
+    w = series_window(keys, date_col)
+    prev = F.lag(F.col(date_col)).over(w)
+    with_prev = series.select(*keys, F.col(date_col), prev.alias("_prev"))
+    missing = (F.datediff(F.col(date_col), F.col("_prev")) - F.lit(1)).cast("int")
+    return with_prev.where(missing > 0).select(
+        *keys,
+        F.date_add(F.col("_prev"), 1).alias("gap_start"),
+        F.date_sub(F.col(date_col), 1).alias("gap_end"),
+        missing.alias("missing_days"),
+    )

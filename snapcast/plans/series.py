@@ -89,6 +89,11 @@ def location_start_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.series_starts(location_series(spark, tables_dir), keys=("combinedKey",))
 
 
+def gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing report dates inside each country's series."""
+    return S.series_gaps(country_series(spark, tables_dir))
+
+
 def corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a country's cumulative total fell."""
     return S.downward_corrections(country_series(spark, tables_dir))
@@ -187,6 +192,14 @@ SELECT combinedKey, min(reportedDate) AS start_date, max(reportedDate) AS last_d
 FROM s GROUP BY combinedKey
 """
 
+GAPS_SQL = f"""
+WITH s AS ({DAILY_SERIES_SQL}),
+p AS (SELECT country, reportedDate, lag(reportedDate) OVER (PARTITION BY country ORDER BY reportedDate) AS prev FROM s)
+SELECT country, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(reportedDate - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date_diff('day', prev, reportedDate) - 1 AS INTEGER) AS missing_days
+FROM p WHERE date_diff('day', prev, reportedDate) > 1
+"""
+
 CORRECTIONS_SQL = f"""
 WITH s AS ({DAILY_SERIES_SQL})
 SELECT country, reportedDate, confirmed, confirmed - new AS previous_confirmed, new

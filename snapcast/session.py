@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -30,6 +32,13 @@ def build_session(master: str | None = None, app_name: str = "snapcast", conf: d
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """A starting shuffle partition count for an input size: about ``target_bytes`` of input per
+    partition, never fewer than two per core. Adaptive execution coalesces what turns out small,
+    so erring high costs little while erring low makes tasks spill."""
+    return max(2 * cores, -(-int(input_bytes) // int(target_bytes)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written intermediate tables.
 

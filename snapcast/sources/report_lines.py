@@ -14,8 +14,9 @@ The ingest follows the layout rules of the report files:
   lacks are NULL, text that does not parse as a number or timestamp is NULL;
 * each row is tagged with its layout number (``ingester``) and the date in its file name.
 
-Plan shape: the per-version header table is an aggregate with map-side combining, so it is one
-small row per file version. The line rows join it on ``(path, arrived)``; adaptive execution turns
+Plan shape: the per-version table comes from two small aggregates (line counts over
+``(path, arrived, line_no)`` with map-side combining, and the header text of the line-1 rows), so
+it is one small row per file version. The line rows join it on ``(path, arrived)``; adaptive execution turns
 that join into a broadcast when the version table is small and otherwise splits skewed paths.
 Every line is parsed once with ``from_csv`` on the JVM; there is no Python in the plan.
 """
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from snapcast.functions.timestamps import file_date, file_name, is_csv_name, parse_timestamp
 from snapcast.schema import INGESTED_COLUMNS, LAYOUTS, MAX_LAYOUT_WIDTH, REPORT_FIELDS, Layout
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 # CSV dialect of the report files: comma separated, double quotes, quotes doubled inside quotes,
 # empty field is NULL, no trimming.

@@ -84,7 +84,7 @@ def ingest(lines):
         if not first:
             continue
         header = first[0]
-        if header.startswith("﻿"):
+        if header.startswith("\ufeff"):
             header = header[1:]
         layout = headers.get(_strip_cr(header))
         if layout is None:

@@ -12,7 +12,7 @@ H3 = "FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,
 # Made-up report files: a byte-order mark, CR-only line ends, an upper-case suffix, a space in a
 # name, an unknown header, a header-only file, an empty file and a non-CSV file.
 FILES = {
-    "02-15-2020.csv": "﻿" + H2 + "\n" + ",South Korea,2020-02-14T06:08:27,85,0,0,11.5,-165.8\n",
+    "02-15-2020.csv": "\ufeff" + H2 + "\n" + ",South Korea,2020-02-14T06:08:27,85,0,0,11.5,-165.8\n",
     "04-15-2020.csv": H3 + "\r" + '1002,Ormi,Losol,US,4/14/20 5:08,8.2,118.1,49,0,0,49,"Ormi, Losol, US"\r',
     "04-16-2020.CSV": H3 + "\n" + ",,,Saint-Élise,4/15/20 9:47,-45.1,-128.9,395,14,86,295,Saint-Élise\n",
     "04-16-2020 (1).csv": H3 + "\n" + ",,,Italy ,4/15/20 9:47,,,7,,,,\n",

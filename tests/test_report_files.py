@@ -77,7 +77,7 @@ def test_odd_files(spark):
     h3 = "FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,Combined_Key"
     h1 = "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered"
     lines = [
-        ("m/03-22-2020.csv", 1, "﻿" + h3 + "\r", t1),
+        ("m/03-22-2020.csv", 1, "\ufeff" + h3 + "\r", t1),
         ("m/03-22-2020.csv", 2, '1,"Ad, min",S,Italy ,3/22/20 23:45,1.5,2.5,10,1,0,9,\r', t1),
         ("m/03-22-2020.csv", 1, h3, t2),  # a later revision replaces the first version
         ("m/03-22-2020.csv", 2, ",,S,Italy,3/22/20 23:45,,,12,x,,,", t2),

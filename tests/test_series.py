@@ -17,6 +17,7 @@ SERIES_JOBS = [
     (plans.layout_lists, plans.LAYOUT_LISTS_SQL),
     (plans.location_series, plans.LOCATION_SERIES_SQL),
     (plans.location_start_dates, plans.LOCATION_START_DATES_SQL),
+    (plans.gaps, plans.GAPS_SQL),
     (plans.corrections, plans.CORRECTIONS_SQL),
     (plans.weekly_new_cases, plans.WEEKLY_NEW_CASES_SQL),
     (plans.latest_country_totals, plans.LATEST_COUNTRY_TOTALS_SQL),
