@@ -22,6 +22,7 @@ from snapcast.plans.report_sql import (
     CLEAN_TABLE_SQL,
     CLEAN_TABLE_TOTALS_SQL,
     INGESTED_REPORTS_SQL,
+    as_utc_wall_clock,
 )
 from snapcast.schema import CLEAN_COLUMNS, CLEAN_FIELDS, struct_of
 from snapcast.session import scratch_path
@@ -174,7 +175,8 @@ CASE WHEN first_line IS NULL THEN NULL ELSE
 """
 
 CSV_HEADERS_SQL = f"""
-SELECT path, arrived, {_CLEAN_HEADER} AS header, starts_with(first_line, chr(65279)) AS had_bom
+SELECT path, timezone('UTC', arrived) AS arrived, {_CLEAN_HEADER} AS header,
+       starts_with(first_line, chr(65279)) AS had_bom
 FROM ({_VERSIONS_SQL}) WHERE lower(name) LIKE '%.csv'
 """
 
@@ -220,7 +222,7 @@ ARRIVAL_LAG_SQL = """
 WITH p AS (SELECT path, min(arrived) AS first_arrived, count(DISTINCT arrived) AS versions,
                   try_strptime(substr(regexp_extract(path, '([^/]*)$', 1), 1, 10), '%m-%d-%Y')::DATE AS reportedDate
            FROM report_lines GROUP BY path)
-SELECT path, reportedDate, first_arrived, versions,
+SELECT path, reportedDate, timezone('UTC', first_arrived) AS first_arrived, versions,
        CAST(date_diff('day', reportedDate, CAST(timezone('UTC', first_arrived) AS DATE)) AS INTEGER) AS lag_days
 FROM p WHERE reportedDate IS NOT NULL AND length(regexp_extract(path, '([^/]*)$', 1)) >= 10
 """
@@ -232,13 +234,14 @@ a AS (SELECT l.path, l.line_no, l.line FROM report_lines l JOIN p ON l.path = p.
 b AS (SELECT l.path, l.line_no, l.line FROM report_lines l JOIN p ON l.path = p.path AND l.arrived = p.last_arrived),
 d AS (SELECT coalesce(a.path, b.path) AS path, count(*) FILTER (WHERE a.line IS DISTINCT FROM b.line) AS changed
       FROM a FULL OUTER JOIN b ON a.path = b.path AND a.line_no = b.line_no GROUP BY 1)
-SELECT p.path, p.versions, p.first_arrived, p.last_arrived, coalesce(d.changed, 0) AS changed_lines
+SELECT p.path, p.versions, timezone('UTC', p.first_arrived) AS first_arrived,
+       timezone('UTC', p.last_arrived) AS last_arrived, coalesce(d.changed, 0) AS changed_lines
 FROM p LEFT JOIN d USING (path)
 """
 
-INGESTED_SQL = INGESTED_REPORTS_SQL
+INGESTED_SQL = as_utc_wall_clock(INGESTED_REPORTS_SQL, "lastUpdate")
 
-CLEAN_TABLE_FROM_LINES_SQL = CLEAN_TABLE_SQL
+CLEAN_TABLE_FROM_LINES_SQL = as_utc_wall_clock(CLEAN_TABLE_SQL, "lastUpdate")
 
 SERIES_FROM_LINES_SQL = CLEAN_TABLE_SERIES_SQL
 

@@ -2,6 +2,13 @@
 
 from snapcast.schema import LAYOUTS, REPORT_FIELDS
 
+
+def as_utc_wall_clock(sql: str, *columns: str) -> str:
+    """Wrap a statement so the named time-zone-aware timestamp columns come out as UTC wall-clock
+    timestamps, the form Spark returns them in under a UTC session."""
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql})"
+
 # The cleaned report table: country aliases folded, then any country containing 'China' becomes
 # 'China'; a NULL location key built from state and cleaned country; the UTC date of lastUpdate.
 _CLEAN_TEMPLATE = """

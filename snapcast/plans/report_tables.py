@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapcast.operators import audit, profiling
 from snapcast.operators.cleaning import clean_reports
-from snapcast.plans.report_sql import CLEAN_REPORTS_SQL
+from snapcast.plans.report_sql import CLEAN_REPORTS_SQL, as_utc_wall_clock
 from snapcast.schema import CLEAN_COLUMNS, INGESTED_COLUMNS, INGESTED_FIELDS
 from snapcast.sources.tables import read_table
 
@@ -92,7 +92,7 @@ def report_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The same results stated in DuckDB SQL ----------------------------------------------------------
 
-CLEANED_TABLE_SQL = CLEAN_REPORTS_SQL
+CLEANED_TABLE_SQL = as_utc_wall_clock(CLEAN_REPORTS_SQL, "lastUpdate")
 
 COUNTRY_ALIAS_AUDIT_SQL = """
 WITH r AS (SELECT country AS raw_country, count(*) AS row_count FROM case_reports GROUP BY country),
@@ -103,9 +103,9 @@ SELECT raw_country, clean_country, row_count FROM c
 WHERE raw_country IS NOT NULL AND raw_country <> clean_country
 """
 
-REPEATED_REPORTS_SQL = """
-SELECT *, count(*) AS copies FROM case_reports GROUP BY ALL HAVING count(*) >= 2
-"""
+REPEATED_REPORTS_SQL = as_utc_wall_clock(
+    "SELECT *, count(*) AS copies FROM case_reports GROUP BY ALL HAVING count(*) >= 2", "lastUpdate"
+)
 
 LAG_HISTOGRAM_SQL = """
 SELECT CAST(date_diff('day', CAST(timezone('UTC', lastUpdate) AS DATE), reportedDate) AS INTEGER) AS lag_days,
@@ -113,11 +113,14 @@ SELECT CAST(date_diff('day', CAST(timezone('UTC', lastUpdate) AS DATE), reported
 FROM case_reports GROUP BY 1
 """
 
-STALE_REPORTS_SQL = """
+STALE_REPORTS_SQL = as_utc_wall_clock(
+    """
 SELECT *, CAST(date_diff('day', CAST(timezone('UTC', lastUpdate) AS DATE), reportedDate) AS INTEGER) AS lag_days
 FROM case_reports
 WHERE date_diff('day', CAST(timezone('UTC', lastUpdate) AS DATE), reportedDate) > 2
-"""
+""",
+    "lastUpdate",
+)
 
 LAYOUT_COUNTS_SQL = """
 SELECT ingester, count(*) AS row_count, count(DISTINCT reportedDate) AS report_dates,
