@@ -17,6 +17,10 @@ Delivery: the stream's checkpoint records which input was committed. A micro-bat
 after a failure writes the same content to the same ``batch_id`` folder with overwrite, so a
 replay neither loses nor duplicates a version. The totals and the series are recomputed from the
 contribution log, which holds one row per version, country and date rather than raw rows.
+
+Compaction (``compact``) writes the current state up to the newest logged batch as a snapshot;
+later reads take the newest complete snapshot plus only the batch folders after it (the
+``batch_id`` partition filter prunes the rest), so reads stop growing with superseded versions.
 """
 
 from __future__ import annotations
@@ -82,27 +86,61 @@ class ReportStore:
 
     # reading --------------------------------------------------------------------------------
 
-    def _exists(self, spark: SparkSession, log: str) -> bool:
+    def _fs(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(log))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _exists(self, spark: SparkSession, path: str) -> bool:
+        fs, hpath = self._fs(spark, path)
+        return bool(fs.exists(hpath))
+
+    def _snapshot(self, spark: SparkSession) -> int | None:
+        """Newest complete snapshot: the last batch id it covers, or None."""
+        base = os.path.join(self.root, "snapshots")
+        if not self._exists(spark, base):
+            return None
+        fs, hpath = self._fs(spark, base)
+        done = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and self._exists(spark, os.path.join(base, name, "versions", "_SUCCESS")):
+                done.append(int(name[len("upto="):]))
+        return max(done) if done else None
+
+    def _log(self, spark: SparkSession, log: str) -> DataFrame | None:
+        """A log's rows: the newest snapshot's copy plus the batch folders after it."""
+        upto = self._snapshot(spark)
+        parts = []
+        if upto is not None:
+            parts.append(spark.read.parquet(os.path.join(self.root, "snapshots", f"upto={upto}", log)))
+        if self._exists(spark, self._path(log)):
+            batches = spark.read.parquet(self._path(log))
+            if upto is not None:
+                batches = batches.where(F.col("batch_id") > F.lit(upto))
+            parts.append(batches.drop("batch_id"))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def _newest(self, spark: SparkSession) -> DataFrame:
-        versions = spark.read.parquet(self._path("versions"))
+        versions = self._log(spark, "versions")
         return versions.groupBy("path").agg(F.max("arrived").alias("arrived"))
 
     def current_rows(self, spark: SparkSession, with_lineage: bool = False) -> DataFrame:
         """The ingested report table: rows of the newest version of every path."""
-        if not self._exists(spark, "rows"):
+        rows = self._log(spark, "rows")
+        if rows is None:
             return _empty(spark, INGESTED_COLUMNS)
-        rows = spark.read.parquet(self._path("rows"))
         current = rows.join(self._newest(spark), ["path", "arrived"], "left_semi")
         cols = INGESTED_COLUMNS + (["path", "arrived"] if with_lineage else [])
         return current.select(*cols)
 
     def current_contributions(self, spark: SparkSession) -> DataFrame:
-        contrib = spark.read.parquet(self._path("contrib"))
+        contrib = self._log(spark, "contrib")
         return contrib.join(self._newest(spark), ["path", "arrived"], "left_semi")
 
     def current_totals(self, spark: SparkSession) -> DataFrame:
@@ -124,6 +162,31 @@ class ReportStore:
     def current_clean_rows(self, spark: SparkSession) -> DataFrame:
         return clean_reports(self.current_rows(spark)).select(*CLEAN_COLUMNS)
 
+    # compaction -----------------------------------------------------------------------------
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current state up to the newest logged batch as a snapshot; returns its batch id.
+
+        Rows and contributions keep only the newest version of each path; the version log keeps
+        one row per path. The version log is written last, so its ``_SUCCESS`` marks the snapshot
+        complete; an unfinished snapshot is ignored by readers.
+        """
+        if not self._exists(spark, self._path("versions")):
+            return None
+        upto = spark.read.parquet(self._path("versions")).agg(F.max("batch_id")).first()[0]
+        target = os.path.join(self.root, "snapshots", f"upto={upto}")
+        if self._exists(spark, os.path.join(target, "versions", "_SUCCESS")):
+            return upto
+        newest = self._newest(spark)
+        for log in ("rows", "contrib"):
+            data = self._log(spark, log)
+            data.join(newest, ["path", "arrived"], "left_semi").write.mode("overwrite").parquet(
+                os.path.join(target, log)
+            )
+        versions = self._log(spark, "versions").join(newest, ["path", "arrived"], "left_semi")
+        versions.dropDuplicates(["path", "arrived"]).write.mode("overwrite").parquet(os.path.join(target, "versions"))
+        return upto
+
 
 def _empty(spark: SparkSession, cols) -> DataFrame:
     fields = [f for f in INGESTED_FIELDS if f[0] in cols]

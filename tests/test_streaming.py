@@ -76,3 +76,17 @@ def test_replayed_batch_changes_nothing(spark):
     once = _sorted(store.current_rows(spark))
     store.apply_batch(batch, 0)
     assert _sorted(store.current_rows(spark)) == once
+
+
+def test_compaction_keeps_the_current_state(spark):
+    base = tempfile.mkdtemp(prefix="snapcast-compact-")
+    store = ReportStore(os.path.join(base, "store"))
+    for i, rows in enumerate(LANDINGS[:2]):
+        store.apply_batch(spark.createDataFrame(rows, LINES_DDL), i)
+    before = (_sorted(store.current_rows(spark)), _sorted(store.current_series(spark)), _sorted(store.current_totals(spark)))
+    assert store.compact(spark) == 1
+    after = (_sorted(store.current_rows(spark)), _sorted(store.current_series(spark)), _sorted(store.current_totals(spark)))
+    assert after == before
+    store.apply_batch(spark.createDataFrame(LANDINGS[2], LINES_DDL), 2)
+    all_lines = spark.createDataFrame([r for rows in LANDINGS for r in rows], LINES_DDL)
+    assert _sorted(store.current_rows(spark)) == _sorted(ingest_lines(all_lines))
