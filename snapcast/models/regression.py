@@ -38,16 +38,18 @@ class LinearFit:
     """Coefficients and training summary of a one-feature linear fit."""
 
     row_count: int
-    slope: float
-    intercept: float
+    slope: float | None
+    intercept: float | None
     reg_param: float
     elastic_net: float
     tol: float
     max_iter: int
 
     def predict(self, x) -> Column:
-        """The prediction as a Column expression of the feature column."""
+        """The prediction as a Column expression of the feature column (NULL without a fit)."""
         c = F.col(x) if isinstance(x, str) else x
+        if self.slope is None or self.intercept is None:
+            return F.lit(None).cast("double")
         return F.lit(self.intercept) + F.lit(self.slope) * c.cast("double")
 
 
@@ -59,7 +61,10 @@ def lasso_1d(
     tol: float = 1e-6,
     max_iter: int = 40,
 ) -> LinearFit:
-    """Exact one-feature lasso with intercept (elastic-net mix 1.0) from one aggregate pass."""
+    """Exact one-feature lasso with intercept (elastic-net mix 1.0) from one aggregate pass.
+
+    Without training rows there is no fit: slope and intercept are None.
+    """
     xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
@@ -70,7 +75,7 @@ def lasso_1d(
     ).first()
     n, c, sx, mx, my = row["n"], row["c"], row["sx"], row["mx"], row["my"]
     if not n:
-        raise ValueError("no training rows")
+        return LinearFit(0, None, None, float(reg_param), 1.0, float(tol), int(max_iter))
     if not sx:
         slope = 0.0
     else:
@@ -110,8 +115,8 @@ def fit_summary(fit: LinearFit, scored: DataFrame, label: str, prediction: str =
     )
     return metrics.select(
         "row_count",
-        F.lit(fit.slope).alias("slope"),
-        F.lit(fit.intercept).alias("intercept"),
+        F.lit(fit.slope).cast("double").alias("slope"),
+        F.lit(fit.intercept).cast("double").alias("intercept"),
         F.lit(fit.reg_param).alias("reg_param"),
         F.lit(fit.elastic_net).alias("elastic_net"),
         F.lit(fit.tol).alias("tol"),

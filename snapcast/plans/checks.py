@@ -163,7 +163,7 @@ def catering_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         by_rule["cross_column"].rows_out,
         fit.slope,
         fit.intercept,
-        fit.intercept + CATERING_PARTY * fit.slope,
+        None if fit.slope is None else fit.intercept + CATERING_PARTY * fit.slope,
     )
     return spark.createDataFrame(
         [row],

@@ -42,15 +42,26 @@ def training_set(series: DataFrame) -> DataFrame:
     return features_of(with_anchors(series)).coalesce(1).persist()
 
 
+def _fit(train: DataFrame):
+    """Boosted trees on a training set, or None when the entity has no series (nothing to fit)."""
+    if train.isEmpty():
+        return None
+    return T.fit_gbt(train, max_iter=TREES, loss=LOSS)
+
+
 def _fit_italy(spark: SparkSession, tables_dir: str):
     train = training_set(focus_country_series(spark, tables_dir, FOCUS_COUNTRY))
-    model = T.fit_gbt(train, max_iter=TREES, loss=LOSS)
-    return train, model
+    return train, _fit(train)
 
 
 def italy_fit_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit 150 absolute-loss boosted trees to Italy's anchored series; score the training rows."""
+    """Fit 150 absolute-loss boosted trees to Italy's anchored series; score the training rows.
+
+    A country that never reaches five cases has no series, so no rows are scored.
+    """
     train, model = _fit_italy(spark, tables_dir)
+    if model is None:
+        return train.drop("features", "label").withColumn("prediction", F.lit(None).cast("double"))
     return model.transform(train).drop("features", "label")
 
 
@@ -63,13 +74,20 @@ def _day_table(spark: SparkSession, days) -> DataFrame:
     return spark.createDataFrame([(int(d),) for d in days], "day int")
 
 
-def italy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast new cases for days 200, 300, 400 and 500 from Italy's boosted trees."""
-    train, model = _fit_italy(spark, tables_dir)
+def _forecast(spark: SparkSession, train: DataFrame, model) -> DataFrame:
     train.unpersist()
+    if model is None:
+        return spark.createDataFrame([], "day int, prediction double")
     return T.forecast_days(model, _day_table(spark, FORECAST_DAYS))
 
 
+def italy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast new cases for days 200, 300, 400 and 500 from Italy's boosted trees (no rows when
+    the country has no series)."""
+    train, model = _fit_italy(spark, tables_dir)
+    return _forecast(spark, train, model)
+
+
 def country_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One boosted-tree model per country on its anchored series, forecasting days 200 to 500."""
     anchored = with_anchors(country_series(spark, tables_dir))
@@ -82,6 +100,4 @@ def forecast_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = report_files.clean_table(spark, tables_dir)
     series = daily_series(clean.where(F.col("country") == F.lit(FOCUS_COUNTRY)))
     train = training_set(series)
-    model = T.fit_gbt(train, max_iter=TREES, loss=LOSS)
-    train.unpersist()
-    return T.forecast_days(model, _day_table(spark, FORECAST_DAYS))
+    return _forecast(spark, train, _fit(train))

@@ -126,3 +126,11 @@ def test_quarantine_and_kept_hold_every_check_once(spark, medium_dir):
     rejected = [r.check_id for r in spark.read.parquet(rejected_path).collect()]
     assert sorted(kept + rejected) == sorted(r.check_id for r in checks.collect())
     assert sorted(kept) == sorted(r.check_id for r in enforce_rules(checks).collect())
+
+
+def test_lasso_without_training_rows(spark):
+    empty = spark.createDataFrame([(1, 5.0)], "guest int, price double").where("price > 100")
+    fit = R.lasso_1d(empty, "guest", "price")
+    assert fit.row_count == 0 and fit.slope is None
+    scored = spark.createDataFrame([(3,)], "guest int").select(fit.predict("guest").alias("p")).first()
+    assert scored.p is None
