@@ -182,19 +182,31 @@ def parse_lines(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
     )
 
 
+class SkippedFilesError(ValueError):
+    """Raised by a strict ingest when some file is left out."""
+
+
 def ingest_lines(
     lines: DataFrame,
     layouts: Sequence[Layout] = LAYOUTS,
     with_source: bool = False,
     versions: DataFrame | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read report lines into the common typed schema, tagged with ingester and reportedDate.
 
     Only the latest version of each path is read, and only CSV files with a known header. Repeated
     lines and copied files stay. With ``with_source`` the result also carries the ``path`` and
     ``arrived`` of the version each row came from. ``versions`` may pass in a computed
-    :func:`file_versions` table of the same lines.
+    :func:`file_versions` table of the same lines. With ``strict`` a file the ingest would leave
+    out raises :class:`SkippedFilesError` (this runs one small job over the version table);
+    otherwise such files are only reported by :func:`skipped_files`.
     """
+    if strict:
+        sample = skipped_files(lines, layouts, versions).limit(5).collect()
+        if sample:
+            listed = ", ".join(f"{r.path} ({r.reason})" for r in sample)
+            raise SkippedFilesError(f"files left out of the ingest, for example: {listed}")
     versions = ingested_versions(lines, layouts, versions)
     data = lines.where(F.col("line_no") > 1).select("path", "arrived", "line")
     rows = data.join(versions.drop("records"), ["path", "arrived"], "inner")
