@@ -50,3 +50,24 @@ def test_rules_through_sql_equal_column_rules(spark, medium_dir):
     via_sql = sorted(tuple(r) for r in enforce_with_sql(spark, checks).collect())
     via_columns = sorted(tuple(r) for r in enforce_rules(checks).collect())
     assert via_sql == via_columns
+
+
+def test_file_stream_matches_folder_read_across_restart(spark):
+    import shutil
+
+    from snapcast.streaming import ReportStore, start_report_file_stream
+
+    source = _write_folder()
+    names = sorted(FILES)
+    base = tempfile.mkdtemp(prefix="snapcast-file-stream-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    store = ReportStore(os.path.join(base, "store"))
+    checkpoint = os.path.join(base, "checkpoint")
+    for part in (names[:4], names[4:]):
+        for name in part:
+            shutil.copy(os.path.join(source, name), os.path.join(landing, name))
+        start_report_file_stream(spark, landing, store, checkpoint, max_files_per_trigger=2).awaitTermination()
+    want = sorted((tuple(r) for r in ingest_lines(read_report_files(spark, landing)).collect()), key=str)
+    got = sorted((tuple(r) for r in store.current_rows(spark).collect()), key=str)
+    assert got == want and len(got) == 4
