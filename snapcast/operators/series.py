@@ -81,6 +81,7 @@ def daily_series(
     threshold: int = 5,
     first_date_col: str | None = "date",
     increments: bool = False,
+    drop_null_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Daily series of new cases for every key at once, from the day each key reaches ``threshold``.
 
@@ -89,10 +90,13 @@ def daily_series(
     (day 1), so gaps stay; ``new`` is the total minus the previous kept total, or the total on the
     first kept date, and is negative after a downward correction. A key without a kept date has
     no rows. With ``increments`` the result also has ``new_<measure>`` for every measure, NULLs
-    taken as 0.
+    taken as 0. Rows with a NULL in one of ``drop_null_keys`` (by default all keys) are left out;
+    a NULL in another key column forms its own group.
     """
     keys = _keys(keys)
-    totals = snapshot_totals(df, keys, date_col, measures, first_date_col, with_reports=False)
+    totals = snapshot_totals(
+        df, keys, date_col, measures, first_date_col, with_reports=False, drop_null_keys=drop_null_keys
+    )
     kept = totals.where(F.col(value) >= F.lit(threshold))
     w = series_window(keys, date_col)
     cols = {"day": day_index(date_col, w), "new": delta(value, w)}

@@ -15,7 +15,7 @@ from snapcast.models import regression as R
 from snapcast.models import trees as T
 from snapcast.operators.series import daily_series, with_anchors
 from snapcast.plans import report_files
-from snapcast.plans.series import FOCUS_COUNTRY, country_series, focus_country_series
+from snapcast.plans.series import FOCUS_COUNTRY, country_series, focus_country_series, location_series
 
 FORECAST_DAYS = (200, 300, 400, 500)
 TREES = 150
@@ -94,6 +94,14 @@ def country_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.grouped_forecast(anchored, ["country"], FORECAST_DAYS, max_iter=TREES, loss=LOSS)
 
 
+def location_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One boosted-tree model per location key on its anchored series, forecasting days 200 to 500."""
+    anchored = with_anchors(
+        location_series(spark, tables_dir), keys=("combinedKey",), zero_cols=("confirmed", "new"), null_cols=("reportedDate",)
+    )
+    return T.grouped_forecast(anchored, ["combinedKey"], FORECAST_DAYS, max_iter=TREES, loss=LOSS)
+
+
 def forecast_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: raw report lines to the cleaned table, Italy's anchored series, boosted trees and
     the forecasts for days 200, 300, 400 and 500."""

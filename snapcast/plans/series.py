@@ -104,6 +104,18 @@ def weekly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.weekly_totals(country_series(spark, tables_dir))
 
 
+def state_weekly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases per calendar week (from Monday) one level below countries.
+
+    Each (country, state) pair has its own daily series from the day it reaches five cases; rows
+    without a state form the country-level series of their country.
+    """
+    series = S.daily_series(
+        cleaned_reports(spark, tables_dir), keys=("country", "state"), drop_null_keys=("country",)
+    )
+    return S.weekly_totals(series, keys=("country", "state"))
+
+
 def latest_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's totals on its latest report date."""
     return S.latest_totals(country_totals(spark, tables_dir))
@@ -213,6 +225,19 @@ SELECT country, CAST(date_trunc('week', reportedDate) AS DATE) AS week_start,
 FROM s GROUP BY 1, 2
 """
 
+STATE_WEEKLY_NEW_CASES_SQL = f"""
+WITH c AS ({CLEAN_REPORTS_SQL}),
+t AS (SELECT country, state, reportedDate, CAST(sum(confirmed) AS BIGINT) AS confirmed
+      FROM c WHERE country IS NOT NULL AND reportedDate IS NOT NULL GROUP BY country, state, reportedDate),
+k AS (SELECT * FROM t WHERE confirmed >= 5),
+s AS (SELECT country, state, reportedDate,
+             confirmed - coalesce(lag(confirmed) OVER (PARTITION BY country, state ORDER BY reportedDate), 0) AS new
+      FROM k)
+SELECT country, state, CAST(date_trunc('week', reportedDate) AS DATE) AS week_start,
+       CAST(sum(new) AS BIGINT) AS new, count(*) AS days
+FROM s GROUP BY 1, 2, 3
+"""
+
 LATEST_COUNTRY_TOTALS_SQL = f"""
 WITH t AS ({SNAPSHOT_TOTALS_SQL})
 SELECT country, reportedDate, confirmed, deaths, recovered, active

@@ -86,3 +86,10 @@ def test_tree_matches_greedy_brute_force_on_random_data():
         thresholds, cuts = T._cut_positions(x, 64)
         _, fitted = T._fit_tree(y, thresholds, cuts, depth=3)
         assert np.isclose(((y - fitted) ** 2).sum(), greedy_sse(x, y, thresholds, 3))
+
+
+def test_location_forecasts_cover_every_location(spark, medium_dir):
+    out = forecast.location_forecasts(spark, medium_dir)
+    keys = series_plans.location_series(spark, medium_dir).select("combinedKey").distinct().count()
+    assert out.count() == 4 * keys
+    assert out.where("prediction IS NULL OR isnan(prediction)").count() == 0
