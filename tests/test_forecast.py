@@ -1,11 +1,9 @@
-import itertools
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
 from snapcast.models import trees as T
-from snapcast.operators.series import with_anchors
 from snapcast.plans import forecast
 from snapcast.plans import series as series_plans
 
