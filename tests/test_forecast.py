@@ -1,4 +1,3 @@
-
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
