@@ -63,3 +63,28 @@ def test_rule_plans_stay_on_the_jvm(spark, medium_dir):
         df = job(spark, medium_dir)
         plan = _physical(df)
         assert "Python" not in plan, job.__name__
+
+
+def test_hot_country_is_summed_before_the_shuffle(spark):
+    import datetime as dt
+
+    # Made-up rows: one country holds a third of all rows, spread over many tasks.
+    rows = []
+    for i in range(3000):
+        country = "Hot" if i % 3 == 0 else f"C{i % 50}"
+        day = dt.date(2020, 3, 1) + dt.timedelta(days=i % 30)
+        rows.append((country, f"s{i % 7}", day, day, 1 + i % 4, 0, 0, 0))
+    df = spark.createDataFrame(
+        rows, "country string, state string, reportedDate date, date date, confirmed int, deaths int, recovered int, active int"
+    ).repartition(24)
+    from snapcast.operators.series import daily_series
+
+    out = daily_series(df)
+    hot = {r.reportedDate: r.confirmed for r in out.where("country = 'Hot'").collect()}
+    expected = {}
+    for c, _, d, _, v, *_ in rows:
+        if c == "Hot":
+            expected[d] = expected.get(d, 0) + v
+    assert hot == {d: v for d, v in expected.items() if v >= 5}
+    plan = _physical(out)
+    assert "partial_sum" in plan
