@@ -19,36 +19,36 @@ from snapcast.sources.tables import read_table
 CATERING_PARTY = 40
 
 
-def _checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _restaurant_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "restaurant_checks")
 
 
 def kept_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks kept by the minimum-price rule and then the party-size rule."""
-    return quality.enforce_rules(_checks(spark, tables_dir)).select("check_id", "guest", "price")
+    return quality.enforce_rules(_restaurant_checks(spark, tables_dir)).select("check_id", "guest", "price")
 
 
 def minimum_rule_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every check with the minimum-price rule's value (the price, or -1.0)."""
-    return quality.rule_values(_checks(spark, tables_dir), minimum_rule("price"), ["check_id", "guest", "price"])
+    return quality.rule_values(_restaurant_checks(spark, tables_dir), minimum_rule("price"), ["check_id", "guest", "price"])
 
 
 def cross_column_rule_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every check with the party-size plausibility rule's value (the price, or -1.0)."""
     return quality.rule_values(
-        _checks(spark, tables_dir), plausibility_rule("price", "guest"), ["check_id", "guest", "price"]
+        _restaurant_checks(spark, tables_dir), plausibility_rule("price", "guest"), ["check_id", "guest", "price"]
     )
 
 
 def quarantine_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write kept and rejected checks to separate folders; return the rejected ones with their rule."""
-    _, rejected_path = quality.split_by_rules(_checks(spark, tables_dir), scratch_path(spark, "quarantine_checks"))
+    _, rejected_path = quality.split_by_rules(_restaurant_checks(spark, tables_dir), scratch_path(spark, "quarantine_checks"))
     return spark.read.parquet(rejected_path).select("check_id", "guest", "price", "rule")
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks entering, removed by and leaving each rule."""
-    return quality.rejection_summary(_checks(spark, tables_dir))
+    return quality.rejection_summary(_restaurant_checks(spark, tables_dir))
 
 
 def price_by_party_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,23 +63,23 @@ def price_by_party_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty checks with the smallest ids, in id order."""
-    return profiling.preview(_checks(spark, tables_dir), ["check_id"], 20)
+    return profiling.preview(_restaurant_checks(spark, tables_dir), ["check_id"], 20)
 
 
 def sample_tenth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable Bernoulli sample of about a tenth of the checks."""
-    return profiling.sample_rows(_checks(spark, tables_dir), 0.1, seed=42)
+    return profiling.sample_rows(_restaurant_checks(spark, tables_dir), 0.1, seed=42)
 
 
 def id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every check tagged with its id range, ranges a tenth of the row count wide."""
-    return chunks.with_chunk(_checks(spark, tables_dir), "check_id", 10)
+    return chunks.with_chunk(_restaurant_checks(spark, tables_dir), "check_id", 10)
 
 
 def export_id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every id range to its own folder and summarise the written folders per chunk."""
     path = scratch_path(spark, "export_id_ranges")
-    chunks.write_chunks(_checks(spark, tables_dir), "check_id", path, 10)
+    chunks.write_chunks(_restaurant_checks(spark, tables_dir), "check_id", path, 10)
     written = spark.read.parquet(path)
     return chunks.chunk_summary(written, "check_id").select(
         F.col("chunk").cast("bigint").alias("chunk"), "row_count", "min_id", "max_id"
@@ -127,7 +127,7 @@ def lasso_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lasso_guest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted price for every party size in the table, and for the 40-guest question."""
     train, fit = fit_price_lasso(spark, tables_dir)
-    seen = _checks(spark, tables_dir).where(F.col("guest").isNotNull()).select("guest")
+    seen = _restaurant_checks(spark, tables_dir).where(F.col("guest").isNotNull()).select("guest")
     asked = spark.range(1).select(F.lit(CATERING_PARTY).cast("int").alias("guest"))
     guests = seen.unionByName(asked).distinct()
     return guests.select("guest", fit.predict("guest").alias("prediction"))
@@ -153,7 +153,7 @@ def catering_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row: rows_in, rows_after_minimum, rows_kept, slope, intercept, prediction_40.
     """
-    checks = _checks(spark, tables_dir)
+    checks = _restaurant_checks(spark, tables_dir)
     summary = quality.rejection_summary(checks).collect()
     _, fit = fit_price_lasso(spark, tables_dir)
     by_rule = {r.rule: r for r in summary}
