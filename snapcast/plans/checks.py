@@ -90,6 +90,7 @@ def export_id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lasso's training rows: the checks both rules keep, repeated checks counted separately."""
     return kept_checks(spark, tables_dir)
 
 
@@ -101,6 +102,7 @@ def check_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_price_lasso(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, R.LinearFit]:
+    """The training rows and the lasso of price on party size fitted to them (penalty 1.0)."""
     train = training_checks(spark, tables_dir)
     return train, R.lasso_1d(train, "guest", "price", reg_param=1.0)
 

@@ -20,6 +20,7 @@ FOCUS_COUNTRY = "Italy"
 
 
 def cleaned_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report table cleaned: aliases folded, location keys filled, update date added."""
     return clean_reports(read_table(spark, tables_dir, "case_reports"))
 
 
@@ -37,7 +38,7 @@ def focus_country_series(spark: SparkSession, tables_dir: str, country: str = FO
 
 
 def italy_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Italy's daily series, the country the catering-free forecast models."""
+    """Italy's daily series, the country the forecast jobs model."""
     return focus_country_series(spark, tables_dir, FOCUS_COUNTRY).drop("country")
 
 
