@@ -204,3 +204,60 @@ def grouped_forecast(
     # few partitions their small byte size would be coalesced into.
     spread = series.select(*keys, x, y).repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
     return spread.groupBy(*keys).applyInPandas(fit_group, schema)
+
+
+def grouped_backtest(
+    series: DataFrame,
+    keys: Sequence[str],
+    holdout: int = 28,
+    x: str = "day",
+    y: str = "new",
+    anchor_count: int = 20,
+    anchor_offset: int = 365,
+    max_iter: int = 150,
+    loss: str = "absolute",
+    max_depth: int = 5,
+    max_bins: int = 32,
+    step_size: float = 0.1,
+) -> DataFrame:
+    """Held-out accuracy of per-key boosted trees: train on all but the last ``holdout`` rows of
+    each key's series (plus zero anchors after the training rows, as for forecasting) and score
+    the held-out rows.
+
+    Output per key with more than ``holdout`` rows: train_rows, test_rows, mae, rmse and
+    naive_mae, the error of repeating the last training value, for comparison.
+    """
+    keys = list(keys)
+    key_types = dict(series.dtypes)
+    schema = ", ".join(
+        [f"`{k}` {key_types[k]}" for k in keys]
+        + ["train_rows bigint", "test_rows bigint", "mae double", "rmse double", "naive_mae double"]
+    )
+
+    def score_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(x, kind="stable")
+        if len(pdf) <= holdout:
+            return pd.DataFrame(columns=keys + ["train_rows", "test_rows", "mae", "rmse", "naive_mae"])
+        train, test = pdf.iloc[:-holdout], pdf.iloc[-holdout:]
+        xs = train[x].to_numpy(dtype=float)
+        ys = train[y].to_numpy(dtype=float)
+        if anchor_count > 0:
+            anchors = len(train) + anchor_offset + np.arange(anchor_count, dtype=float)
+            xs = np.concatenate([xs, anchors])
+            ys = np.concatenate([ys, np.zeros(anchor_count)])
+        trees, weights = boost(xs, ys, max_iter, loss, max_depth, max_bins, step_size)
+        actual = test[y].to_numpy(dtype=float)
+        err = actual - predict_boosted(trees, weights, test[x].to_numpy(dtype=float))
+        naive = actual - float(train[y].iloc[-1])
+        row = {k: [pdf[k].iloc[0]] for k in keys}
+        row.update(
+            train_rows=[len(train)],
+            test_rows=[len(test)],
+            mae=[float(np.mean(np.abs(err)))],
+            rmse=[float(np.sqrt(np.mean(err**2)))],
+            naive_mae=[float(np.mean(np.abs(naive)))],
+        )
+        return pd.DataFrame(row)
+
+    spread = series.select(*keys, x, y).repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.groupBy(*keys).applyInPandas(score_group, schema)

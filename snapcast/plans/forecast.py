@@ -102,6 +102,15 @@ def location_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.grouped_forecast(anchored, ["combinedKey"], FORECAST_DAYS, max_iter=TREES, loss=LOSS)
 
 
+BACKTEST_DAYS = 28
+
+
+def country_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the per-country trees: the last 28 series days of every country are
+    forecast from the days before them and compared with what was reported."""
+    return T.grouped_backtest(country_series(spark, tables_dir), ["country"], BACKTEST_DAYS, max_iter=TREES, loss=LOSS)
+
+
 def forecast_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: raw report lines to the cleaned table, Italy's anchored series, boosted trees and
     the forecasts for days 200, 300, 400 and 500."""

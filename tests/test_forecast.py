@@ -90,3 +90,24 @@ def test_location_forecasts_cover_every_location(spark, medium_dir):
     keys = series_plans.location_series(spark, medium_dir).select("combinedKey").distinct().count()
     assert out.count() == 4 * keys
     assert out.where("prediction IS NULL OR isnan(prediction)").count() == 0
+
+
+def test_backtest_scores_held_out_days(spark):
+    import pandas as pd
+
+    # Made-up series: a smooth wave per country, long enough to hold out 28 days.
+    rows = []
+    for c, scale in (("A", 10.0), ("B", 50.0)):
+        for d in range(1, 121):
+            rows.append((c, d, int(scale * np.sin(d / 20.0) ** 2)))
+    rows.append(("C", 1, 5))  # too short to back-test
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["country", "day", "new"]))
+    out = {r.country: r for r in T.grouped_backtest(df, ["country"], holdout=28, max_iter=40).collect()}
+    assert set(out) == {"A", "B"}
+    assert all(r.train_rows == 92 and r.test_rows == 28 for r in out.values())
+    assert all(r.mae >= 0 and r.rmse >= r.mae - 1e-9 for r in out.values())
+
+
+def test_country_backtest_runs(spark, medium_dir):
+    out = forecast.country_backtest(spark, medium_dir).collect()
+    assert out and all(r.test_rows == 28 for r in out)
