@@ -122,6 +122,26 @@ def latest_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.latest_totals(country_totals(spark, tables_dir))
 
 
+def latest_fatality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths per 100 confirmed cases on each country's latest report date, next to the mean
+    case-fatality ratio the layout-4 rows of that date carry, to check the files' own ratios.
+
+    One scan: daily sums and the mean reported ratio in one aggregate, then the latest date per
+    country as the maximum of a struct led by the date.
+    """
+    cleaned = cleaned_reports(spark, tables_dir).where(F.col("country").isNotNull() & F.col("reportedDate").isNotNull())
+    per_day = cleaned.groupBy("country", "reportedDate").agg(
+        F.sum("confirmed").alias("confirmed"),
+        F.sum("deaths").alias("deaths"),
+        F.avg("caseFatalityRatio").alias("reported_ratio_mean"),
+    )
+    latest = S.latest_totals(per_day, measures=("confirmed", "deaths", "reported_ratio_mean"))
+    pct = F.try_divide(F.col("deaths") * F.lit(100.0), F.col("confirmed"))
+    return latest.select(
+        "country", "reportedDate", "confirmed", "deaths", pct.alias("fatality_pct"), "reported_ratio_mean"
+    )
+
+
 def distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct location keys per country (HyperLogLog++, well within 10%)."""
     cleaned = cleaned_reports(spark, tables_dir).where(F.col("country").isNotNull())
@@ -226,6 +246,17 @@ SELECT country, CAST(date_trunc('week', reportedDate) AS DATE) AS week_start,
 FROM s GROUP BY 1, 2
 """
 
+LATEST_FATALITY_SQL = f"""
+WITH c AS ({CLEAN_REPORTS_SQL}),
+t AS (SELECT country, reportedDate, CAST(sum(confirmed) AS BIGINT) AS confirmed, CAST(sum(deaths) AS BIGINT) AS deaths,
+             avg(caseFatalityRatio) AS reported_ratio_mean
+      FROM c WHERE country IS NOT NULL AND reportedDate IS NOT NULL GROUP BY country, reportedDate
+      QUALIFY row_number() OVER (PARTITION BY country ORDER BY reportedDate DESC) = 1)
+SELECT country, reportedDate, confirmed, deaths,
+       CASE WHEN confirmed <> 0 THEN deaths * 100.0 / confirmed END AS fatality_pct, reported_ratio_mean
+FROM t
+"""
+
 STATE_WEEKLY_NEW_CASES_SQL = f"""
 WITH c AS ({CLEAN_REPORTS_SQL}),
 t AS (SELECT country, state, reportedDate, CAST(sum(confirmed) AS BIGINT) AS confirmed
