@@ -163,6 +163,17 @@ def predict_boosted(trees, weights, x: np.ndarray) -> np.ndarray:
     return out
 
 
+def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash the groups over as many partitions as the cluster has cores.
+
+    Training is CPU work on a few hundred rows per group, so the partition count is fixed (adaptive
+    execution leaves an explicit count as it is) rather than derived from the small byte size,
+    which would coalesce all groups into a few tasks. One partition per core keeps every core busy
+    in one wave without starting more Python workers than cores.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def grouped_forecast(
     series: DataFrame,
     keys: Sequence[str],
@@ -199,11 +210,7 @@ def grouped_forecast(
         out["training_rmse"] = err
         return out[keys + ["day", "prediction", "training_rows", "training_rmse"]]
 
-    # Training is CPU work on a few hundred rows per group, so the groups are hashed over a fixed
-    # number of partitions (which adaptive execution leaves as they are) rather than over the
-    # few partitions their small byte size would be coalesced into.
-    spread = series.select(*keys, x, y).repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
-    return spread.groupBy(*keys).applyInPandas(fit_group, schema)
+    return _spread(series.select(*keys, x, y), keys).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
 def grouped_backtest(
@@ -259,5 +266,4 @@ def grouped_backtest(
         )
         return pd.DataFrame(row)
 
-    spread = series.select(*keys, x, y).repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
-    return spread.groupBy(*keys).applyInPandas(score_group, schema)
+    return _spread(series.select(*keys, x, y), keys).groupBy(*keys).applyInPandas(score_group, schema)
