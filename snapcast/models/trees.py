@@ -164,14 +164,17 @@ def predict_boosted(trees, weights, x: np.ndarray) -> np.ndarray:
 
 
 def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash the groups over as many partitions as the cluster has cores.
-
-    Training is CPU work on a few hundred rows per group, so the partition count is fixed (adaptive
-    execution leaves an explicit count as it is) rather than derived from the small byte size,
-    which would coalesce all groups into a few tasks. One partition per core keeps every core busy
-    in one wave without starting more Python workers than cores.
+    """Spread the groups over as many partitions as the cluster has cores, by ranges of the keys.
+
+    Training is CPU work on a few hundred rows per group, so the partition count is fixed rather
+    than derived from the small byte size, which adaptive execution would coalesce into a task or
+    two. A range partitioning by the keys still clusters each group in one partition, balances
+    the groups by sampled key ranges, and is kept even when the input is already hash-partitioned
+    by the same keys (a hash repartition would then be dropped as redundant, leaving the
+    coalescible shuffle below it). One partition per core keeps every core busy in one wave
+    without starting more Python workers than cores.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    return df.repartitionByRange(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def grouped_forecast(
