@@ -8,14 +8,22 @@ bounded group per country.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import snapcast
+
 from snapcast.models import regression as R
 from snapcast.models import trees as T
 from snapcast.operators.series import daily_series, with_anchors
 from snapcast.plans import report_files
 from snapcast.plans.series import FOCUS_COUNTRY, country_series, focus_country_series, location_series
+from snapcast.session import checkpoint_root
+from snapcast.sources.tables import read_table
 
 FORECAST_DAYS = (200, 300, 400, 500)
 TREES = 150
@@ -49,9 +57,39 @@ def _fit(train: DataFrame):
     return T.fit_gbt(train, max_iter=TREES, loss=LOSS)
 
 
+def input_fingerprint(spark: SparkSession, source: DataFrame) -> str:
+    """A digest of the files behind a scan: their paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in sorted(source.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:16]
+
+
+def _saved_fit(spark: SparkSession, train: DataFrame, key: str):
+    """Fit once per input: the model is saved under the checkpoint folder, keyed by the input's
+    fingerprint, the library version and the tree settings, and loaded by later jobs on the same
+    input (scoring, training error, forecasts)."""
+    settings = f"{snapcast.__version__}|{TREES}|{LOSS}|{key}"
+    name = hashlib.sha256(settings.encode()).hexdigest()[:16]
+    path = os.path.join(checkpoint_root(spark), "snapcast", "models", f"gbt-{name}")
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "metadata", "_SUCCESS"))
+    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        return GBTRegressionModel.load(path)
+    model = _fit(train)
+    if model is not None:
+        model.write().overwrite().save(path)
+    return model
+
+
 def _fit_italy(spark: SparkSession, tables_dir: str):
     train = training_set(focus_country_series(spark, tables_dir, FOCUS_COUNTRY))
-    return train, _fit(train)
+    key = f"{FOCUS_COUNTRY}|{input_fingerprint(spark, read_table(spark, tables_dir, 'case_reports'))}"
+    return train, _saved_fit(spark, train, key)
 
 
 def italy_fit_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,4 +155,5 @@ def forecast_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = report_files.clean_table(spark, tables_dir)
     series = daily_series(clean.where(F.col("country") == F.lit(FOCUS_COUNTRY)))
     train = training_set(series)
-    return _forecast(spark, train, _fit(train))
+    key = f"lines|{FOCUS_COUNTRY}|{input_fingerprint(spark, read_table(spark, tables_dir, 'report_lines'))}"
+    return _forecast(spark, train, _saved_fit(spark, train, key))

@@ -111,3 +111,25 @@ def test_backtest_scores_held_out_days(spark):
 def test_country_backtest_runs(spark, medium_dir):
     out = forecast.country_backtest(spark, medium_dir).collect()
     assert out and all(r.test_rows == 28 for r in out)
+
+
+def test_saved_fit_is_reused(spark, medium_dir, monkeypatch):
+    import uuid
+
+    monkeypatch.setattr(forecast, "TREES", 3)
+    series = series_plans.focus_country_series(spark, medium_dir, "Italy")
+    train = forecast.training_set(series)
+    key = f"test|{uuid.uuid4().hex}"
+    first = forecast._saved_fit(spark, train, key)
+    again = forecast._saved_fit(spark, train, key)
+    days = spark.createDataFrame([(200,), (300,)], "day int")
+    a = [r.prediction for r in T.forecast_days(first, days).collect()]
+    b = [r.prediction for r in T.forecast_days(again, days).collect()]
+    assert a == b and again.getNumTrees == 3
+    train.unpersist()
+
+
+def test_fingerprint_follows_the_files(spark, medium_dir, small_dir):
+    a = forecast.input_fingerprint(spark, spark.read.parquet(f"{medium_dir}/case_reports.parquet"))
+    b = forecast.input_fingerprint(spark, spark.read.parquet(f"{small_dir}/case_reports.parquet"))
+    assert a != b and a == forecast.input_fingerprint(spark, spark.read.parquet(f"{medium_dir}/case_reports.parquet"))
