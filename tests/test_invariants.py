@@ -88,3 +88,24 @@ def test_hot_country_is_summed_before_the_shuffle(spark):
     assert hot == {d: v for d, v in expected.items() if v >= 5}
     plan = _physical(out)
     assert "partial_sum" in plan
+
+
+def test_ingest_without_broadcast_gives_the_same_rows(spark, medium_dir):
+    lines = _lines(spark, medium_dir)
+    expected = normalise(ingest_lines(lines).collect())
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = ingest_lines(lines)
+        got = normalise(df.collect())
+        plan = _physical(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert got == expected
