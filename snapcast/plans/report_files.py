@@ -26,7 +26,7 @@ from snapcast.plans.report_sql import (
 )
 from snapcast.schema import CLEAN_COLUMNS, CLEAN_FIELDS, struct_of
 from snapcast.session import scratch_path
-from snapcast.sources.report_lines import file_versions, ingest_lines, ingested_versions, latest_versions, skipped_files
+from snapcast.sources.report_lines import file_versions, ingest_lines, ingested_versions, skipped_files
 from snapcast.sources.tables import read_table
 
 LINEAGE = ["path", "arrived"]
@@ -140,7 +140,7 @@ def merge_versions(base: DataFrame, later_lines: DataFrame) -> DataFrame:
     adds its rows when the ingest reads it. Only the later lines are parsed; the base rows are
     filtered by an anti-join against the table of changed paths, one row per path.
     """
-    changed = latest_versions(file_versions(later_lines)).select("path")
+    changed = later_lines.select("path").distinct()
     kept = base.join(changed, "path", "left_anti")
     fresh = clean_rows(later_lines)
     return kept.select(*CLEAN_COLUMNS, *LINEAGE).unionByName(fresh)
