@@ -41,10 +41,16 @@ _VERSION_COLS = ["path", "arrived", "ingester"]
 
 
 class ReportStore:
-    """A folder holding the version, row and contribution logs of a report stream."""
+    """A folder holding the version, row and contribution logs of a report stream.
 
-    def __init__(self, root: str):
+    With ``keep_series`` every micro-batch also writes the complete current daily series (one row
+    per country and kept date, a size the date span bounds) under its batch id, so readers of
+    :meth:`published_series` get a finished table that already reflects late and revised files.
+    """
+
+    def __init__(self, root: str, keep_series: bool = False):
         self.root = root
+        self.keep_series = keep_series
 
     def _path(self, log: str, batch_id: int | None = None) -> str:
         base = os.path.join(self.root, log)
@@ -73,6 +79,9 @@ class ReportStore:
                 rows.unpersist()
         finally:
             batch.unpersist()
+        if self.keep_series:
+            spark = batch.sparkSession
+            self.current_series(spark).write.mode("overwrite").parquet(self._path("series", batch_id))
 
     @staticmethod
     def _contributions(rows: DataFrame) -> DataFrame:
@@ -159,6 +168,17 @@ class ReportStore:
         """
         return daily_series(self.current_contributions(spark))
 
+    def published_series(self, spark: SparkSession) -> DataFrame:
+        """The series written by the newest batch (requires ``keep_series``)."""
+        fs, hpath = self._fs(spark, self._path("series"))
+        done = [
+            int(st.getPath().getName()[len("batch_id="):])
+            for st in fs.listStatus(hpath)
+            if st.getPath().getName().startswith("batch_id=")
+            and fs.exists(self._fs(spark, os.path.join(st.getPath().toString(), "_SUCCESS"))[1])
+        ]
+        return spark.read.parquet(self._path("series", max(done)))
+
     def current_clean_rows(self, spark: SparkSession) -> DataFrame:
         return clean_reports(self.current_rows(spark)).select(*CLEAN_COLUMNS)
 

@@ -37,7 +37,7 @@ LANDINGS = [
 
 def _run(spark, landings, base, restart_after):
     landing, checkpoint = os.path.join(base, "landing"), os.path.join(base, "checkpoint")
-    store = ReportStore(os.path.join(base, "store"))
+    store = ReportStore(os.path.join(base, "store"), keep_series=True)
     for group in (landings[:restart_after], landings[restart_after:]):
         for rows in group:
             n = landings.index(rows)
@@ -64,6 +64,7 @@ def test_stream_equals_batch_and_survives_restart(spark):
         (dt.date(2020, 7, 2), 9, -1),
     }
     assert _sorted(store.current_series(spark)) == _sorted(daily_series(store.current_clean_rows(spark)))
+    assert _sorted(store.published_series(spark)) == _sorted(store.current_series(spark))
     totals = {(r.reportedDate, r.confirmed, r.reports) for r in store.current_totals(spark).collect()}
     assert (dt.date(2020, 7, 1), 10, 2) in totals
 
