@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapcast.session import checkpoint_root
+
 
 def value_counts(df: DataFrame, column: str, count_nulls: bool = False) -> DataFrame:
     """Occurrences of every distinct value of a column, NULL included.
@@ -86,29 +88,30 @@ def column_report(df: DataFrame, columns: Sequence[str], top: int = 20, bottom:
     """Every distinct value of each column with its occurrences, top and bottom rank and cardinality.
 
     Columns: column_name, value, occurrences, top_rank (1..top else NULL), bottom_rank (1..bottom
-    else NULL), distinct_values. The rank lists hold at most ``top`` and ``bottom`` rows and the
-    cardinality one row per column, so attaching them is a broadcast of tables of known small size;
-    the three uses of the counts share one shuffle through exchange reuse.
+    else NULL), distinct_values. Each column's counts are materialised once with ``checkpoint()``
+    (written to the session's checkpoint folder, cutting the lineage); the rank lists of at most
+    ``top`` and ``bottom`` rows are broadcast and joined on the value, and the number of distinct
+    values is counted from the materialised counts.
     """
+    checkpoint_root(df.sparkSession)
     parts = []
     for c in columns:
-        counts = value_counts(df, c, count_nulls).withColumn("column_name", F.lit(c))
+        counts = value_counts(df, c, count_nulls).checkpoint(eager=True)
+        distinct = counts.count()
         tops = ranked_values(counts, top, True).select(F.col("value").alias("_tv"), F.col("value_rank").alias("top_rank"))
         bottoms = ranked_values(counts, bottom, False).select(
             F.col("value").alias("_bv"), F.col("value_rank").alias("bottom_rank")
         )
-        distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
         part = (
             counts.join(F.broadcast(tops), F.col("value").eqNullSafe(F.col("_tv")), "left")
             .join(F.broadcast(bottoms), F.col("value").eqNullSafe(F.col("_bv")), "left")
-            .join(F.broadcast(distinct), "column_name")
             .select(
-                "column_name",
+                F.lit(c).alias("column_name"),
                 F.col("value").cast("string").alias("value"),
                 "occurrences",
                 "top_rank",
                 "bottom_rank",
-                "distinct_values",
+                F.lit(distinct).cast("bigint").alias("distinct_values"),
             )
         )
         parts.append(part)
