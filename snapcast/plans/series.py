@@ -105,16 +105,24 @@ def weekly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.weekly_totals(country_series(spark, tables_dir))
 
 
+def state_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily series per country and state from the day each reaches five cases; rows without a
+    state form the country-level series of their country."""
+    return S.daily_series(cleaned_reports(spark, tables_dir), keys=("country", "state"), drop_null_keys=("country",))
+
+
+def state_start_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and state: first day with five cases, last report date, series length, last total."""
+    return S.series_starts(state_series(spark, tables_dir), keys=("country", "state"))
+
+
 def state_weekly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New cases per calendar week (from Monday) one level below countries.
 
     Each (country, state) pair has its own daily series from the day it reaches five cases; rows
     without a state form the country-level series of their country.
     """
-    series = S.daily_series(
-        cleaned_reports(spark, tables_dir), keys=("country", "state"), drop_null_keys=("country",)
-    )
-    return S.weekly_totals(series, keys=("country", "state"))
+    return S.weekly_totals(state_series(spark, tables_dir), keys=("country", "state"))
 
 
 def latest_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,6 +254,15 @@ SELECT country, CAST(date_trunc('week', reportedDate) AS DATE) AS week_start,
 FROM s GROUP BY 1, 2
 """
 
+STATE_START_DATES_SQL = f"""
+WITH c AS ({CLEAN_REPORTS_SQL}),
+t AS (SELECT country, state, reportedDate, CAST(sum(confirmed) AS BIGINT) AS confirmed
+      FROM c WHERE country IS NOT NULL AND reportedDate IS NOT NULL GROUP BY country, state, reportedDate)
+SELECT country, state, min(reportedDate) AS start_date, max(reportedDate) AS last_date, count(*) AS days,
+       arg_max(confirmed, reportedDate) AS last_confirmed
+FROM t WHERE confirmed >= 5 GROUP BY country, state
+"""
+
 LATEST_FATALITY_SQL = f"""
 WITH c AS ({CLEAN_REPORTS_SQL}),
 t AS (SELECT country, reportedDate, CAST(sum(confirmed) AS BIGINT) AS confirmed, CAST(sum(deaths) AS BIGINT) AS deaths,

@@ -23,6 +23,7 @@ SERIES_JOBS = [
     (plans.latest_country_totals, plans.LATEST_COUNTRY_TOTALS_SQL),
     (plans.state_weekly_new_cases, plans.STATE_WEEKLY_NEW_CASES_SQL),
     (plans.latest_fatality, plans.LATEST_FATALITY_SQL),
+    (plans.state_start_dates, plans.STATE_START_DATES_SQL),
 ]
 
 
