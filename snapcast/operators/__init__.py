@@ -1,6 +1,6 @@
 """DataFrame operators. Each takes and returns DataFrames and adds only built-in Spark expressions."""
 
-from snapcast.operators.audit import alias_audit, duplicate_rows, layout_row_counts, report_lag_histogram
+from snapcast.operators.audit import alias_audit, duplicate_rows, layout_row_counts, report_lag_histogram, stale_rows
 from snapcast.operators.chunks import chunk_summary, with_chunk, write_chunks
 from snapcast.operators.cleaning import clean_country, clean_reports, raw_country_candidates
 from snapcast.operators.estimates import approx_distinct, approx_quantiles
@@ -18,6 +18,7 @@ from snapcast.operators.profiling import (
 )
 from snapcast.operators.quality import (
     enforce_rules,
+    enforce_with_sql,
     price_rules,
     rejected_rows,
     rejection_summary,
@@ -30,6 +31,7 @@ from snapcast.operators.series import (
     downward_corrections,
     latest_totals,
     layout_lists,
+    series_gaps,
     series_starts,
     snapshot_totals,
     weekly_totals,
@@ -41,6 +43,7 @@ __all__ = [
     "duplicate_rows",
     "layout_row_counts",
     "report_lag_histogram",
+    "stale_rows",
     "chunk_summary",
     "with_chunk",
     "write_chunks",
@@ -63,6 +66,7 @@ __all__ = [
     "table_profile",
     "value_counts",
     "enforce_rules",
+    "enforce_with_sql",
     "price_rules",
     "rejected_rows",
     "rejection_summary",
@@ -73,6 +77,7 @@ __all__ = [
     "downward_corrections",
     "latest_totals",
     "layout_lists",
+    "series_gaps",
     "series_starts",
     "snapshot_totals",
     "weekly_totals",
