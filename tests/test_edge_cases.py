@@ -64,3 +64,16 @@ def test_ties_are_broken_by_value_with_null_first(spark):
 def test_chunks_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "check_id bigint")
     assert with_chunk(empty, "check_id", 10).count() == 0
+
+
+def test_column_report_ranks_both_ways(spark):
+    from snapcast.operators.profiling import column_report
+
+    df = spark.createDataFrame([("a",), ("a",), ("a",), ("c",), ("b",), (None,), (None,)], "v string")
+    got = {r.value: (r.occurrences, r.top_rank, r.bottom_rank, r.distinct_values) for r in column_report(df, ["v"], top=3, bottom=2).collect()}
+    assert got == {
+        "a": (3, 1, None, 4),
+        "b": (1, 2, 2, 4),
+        "c": (1, 3, None, 4),
+        None: (0, None, 1, 4),
+    }
