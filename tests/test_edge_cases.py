@@ -77,3 +77,24 @@ def test_column_report_ranks_both_ways(spark):
         "c": (1, 3, None, 4),
         None: (0, None, 1, 4),
     }
+
+
+def test_layout_lists_keep_duplicates_in_order(spark):
+    from snapcast.operators.series import layout_lists
+
+    d = dt.date(2020, 4, 1)
+    rows = [("A", d, 4), ("A", d, 3), ("A", d, 4), ("A", d, 3), ("A", d, 3), ("B", d, 1), (None, d, 2), ("A", None, 1)]
+    df = spark.createDataFrame(rows, "country string, reportedDate date, ingester int")
+    got = {(r.country, r.reportedDate): r.ingesters for r in layout_lists(df).collect()}
+    assert got == {("A", d): [3, 3, 3, 4, 4], ("B", d): [1]}
+
+
+def test_custom_rule_from_its_value(spark):
+    from pyspark.sql import functions as F
+
+    from snapcast.operators.quality import Rule, enforce_rules, rejection_summary
+
+    df = spark.createDataFrame([(1, 5.0), (2, -3.0), (3, None)], "id int, price double")
+    positive = Rule.from_value("positive", F.when(F.col("price") > 0, F.col("price")).otherwise(F.lit(-1.0)))
+    assert [r.id for r in enforce_rules(df, [positive]).collect()] == [1]
+    assert [tuple(r) for r in rejection_summary(df, [positive]).collect()] == [(1, "positive", 3, 2, 1)]
