@@ -98,3 +98,22 @@ def test_custom_rule_from_its_value(spark):
     positive = Rule.from_value("positive", F.when(F.col("price") > 0, F.col("price")).otherwise(F.lit(-1.0)))
     assert [r.id for r in enforce_rules(df, [positive]).collect()] == [1]
     assert [tuple(r) for r in rejection_summary(df, [positive]).collect()] == [(1, "positive", 3, 2, 1)]
+
+
+def test_revision_changes_compare_first_and_latest(spark):
+    from snapcast.operators.files import arrival_lag, revision_changes
+
+    t1, t2, t3 = (dt.datetime(2020, 3, d, 6) for d in (2, 9, 20))
+    # Made-up file versions: three versions of one file, one file that arrived once.
+    lines = [
+        ("m/03-01-2020.csv", 1, "h", t1), ("m/03-01-2020.csv", 2, "a", t1), ("m/03-01-2020.csv", 3, "b", t1),
+        ("m/03-01-2020.csv", 1, "h", t2), ("m/03-01-2020.csv", 2, "x", t2),
+        ("m/03-01-2020.csv", 1, "h", t3), ("m/03-01-2020.csv", 2, "a2", t3), ("m/03-01-2020.csv", 3, "b", t3),
+        ("m/03-01-2020.csv", 4, "c", t3),
+        ("m/03-02-2020.csv", 1, "h", t1),
+    ]
+    df = spark.createDataFrame(lines, "path string, line_no int, line string, arrived timestamp")
+    got = [tuple(r) for r in revision_changes(df).collect()]
+    assert got == [("m/03-01-2020.csv", 3, t1, t3, 2)]
+    lags = {r.path: (r.versions, r.lag_days) for r in arrival_lag(df).collect()}
+    assert lags == {"m/03-01-2020.csv": (3, 1), "m/03-02-2020.csv": (1, 0)}
