@@ -117,3 +117,23 @@ def test_revision_changes_compare_first_and_latest(spark):
     assert got == [("m/03-01-2020.csv", 3, t1, t3, 2)]
     lags = {r.path: (r.versions, r.lag_days) for r in arrival_lag(df).collect()}
     assert lags == {"m/03-01-2020.csv": (3, 1), "m/03-02-2020.csv": (1, 0)}
+
+
+def test_audits_on_small_cases(spark):
+    from snapcast.operators.audit import alias_audit, duplicate_rows, report_lag_histogram
+
+    d = dt.date(2020, 4, 2)
+    rows = [
+        ("Korea, South", None, dt.datetime(2020, 4, 1, 23, 0), d),
+        ("Korea, South", None, dt.datetime(2020, 4, 1, 23, 0), d),
+        ("Mainland China", "x", dt.datetime(2020, 4, 3, 1, 0), d),
+        ("china", None, None, d),
+        (None, None, dt.datetime(2020, 3, 20, 0, 0), d),
+    ]
+    df = spark.createDataFrame(rows, "country string, state string, lastUpdate timestamp, reportedDate date")
+    dups = [tuple(r) for r in duplicate_rows(df).collect()]
+    assert dups == [("Korea, South", None, dt.datetime(2020, 4, 1, 23, 0), d, 2)]
+    lags = {r.lag_days: r.row_count for r in report_lag_histogram(df).collect()}
+    assert lags == {1: 2, -1: 1, None: 1, 13: 1}
+    audit = {r.raw_country: (r.clean_country, r.row_count) for r in alias_audit(df).collect()}
+    assert audit == {"Korea, South": ("South Korea", 2), "Mainland China": ("China", 1)}
