@@ -137,3 +137,20 @@ def test_audits_on_small_cases(spark):
     assert lags == {1: 2, -1: 1, None: 1, 13: 1}
     audit = {r.raw_country: (r.clean_country, r.row_count) for r in alias_audit(df).collect()}
     assert audit == {"Korea, South": ("South Korea", 2), "Mainland China": ("China", 1)}
+
+
+def test_weeks_start_on_monday_and_latest_totals(spark):
+    from snapcast.operators.series import latest_totals, weekly_totals
+
+    # 2021-03-07 is a Sunday, 2021-03-08 a Monday.
+    series = spark.createDataFrame(
+        [("A", dt.date(2021, 3, 7), 5), ("A", dt.date(2021, 3, 8), 2), ("A", dt.date(2021, 3, 14), -1)],
+        "country string, reportedDate date, new bigint",
+    )
+    weeks = {r.week_start: (r.new, r.days) for r in weekly_totals(series).collect()}
+    assert weeks == {dt.date(2021, 3, 1): (5, 1), dt.date(2021, 3, 8): (1, 2)}
+    totals = spark.createDataFrame(
+        [("A", dt.date(2021, 3, 7), 10, 1, None, 9), ("A", dt.date(2021, 3, 9), 12, 1, 2, None)],
+        "country string, reportedDate date, confirmed bigint, deaths bigint, recovered bigint, active bigint",
+    )
+    assert [tuple(r) for r in latest_totals(totals).collect()] == [("A", dt.date(2021, 3, 9), 12, 1, 2, None)]
