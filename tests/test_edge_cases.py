@@ -154,3 +154,23 @@ def test_weeks_start_on_monday_and_latest_totals(spark):
         "country string, reportedDate date, confirmed bigint, deaths bigint, recovered bigint, active bigint",
     )
     assert [tuple(r) for r in latest_totals(totals).collect()] == [("A", dt.date(2021, 3, 9), 12, 1, 2, None)]
+
+
+def test_measure_increments_and_gaps(spark):
+    from snapcast.operators.series import daily_series, series_gaps
+
+    # Made-up totals: deaths missing on the middle day; a two-day gap before the last day.
+    rows = [
+        ("A", dt.date(2021, 3, 1), 5, 1),
+        ("A", dt.date(2021, 3, 2), 8, None),
+        ("A", dt.date(2021, 3, 5), 9, 3),
+    ]
+    df = spark.createDataFrame(
+        [(c, d, d, v, x, None, None) for c, d, v, x in rows],
+        "country string, reportedDate date, date date, confirmed int, deaths int, recovered int, active int",
+    )
+    series = daily_series(df, increments=True)
+    got = [(r.day, r.new, r.new_confirmed, r.new_deaths, r.new_recovered) for r in series.orderBy("reportedDate").collect()]
+    assert got == [(1, 5, 5, 1, 0), (2, 3, 3, -1, 0), (5, 1, 1, 3, 0)]
+    gaps = [tuple(r) for r in series_gaps(series).collect()]
+    assert gaps == [("A", dt.date(2021, 3, 3), dt.date(2021, 3, 4), 2)]
