@@ -174,3 +174,16 @@ def test_measure_increments_and_gaps(spark):
     assert got == [(1, 5, 5, 1, 0), (2, 3, 3, -1, 0), (5, 1, 1, 3, 0)]
     gaps = [tuple(r) for r in series_gaps(series).collect()]
     assert gaps == [("A", dt.date(2021, 3, 3), dt.date(2021, 3, 4), 2)]
+
+
+def test_totals_of_all_null_values_are_null(spark):
+    from snapcast.operators.series import snapshot_totals
+
+    d = dt.date(2020, 4, 2)
+    rows = [("A", d, d, None, 1), ("A", d, dt.date(2020, 4, 1), None, None), ("A", None, d, 5, 5), (None, d, d, 7, 7)]
+    df = spark.createDataFrame(
+        [(c, r, x, v, w, None, None) for c, r, x, v, w in rows],
+        "country string, reportedDate date, date date, confirmed int, deaths int, recovered int, active int",
+    )
+    got = [tuple(r) for r in snapshot_totals(df).collect()]
+    assert got == [("A", d, dt.date(2020, 4, 1), None, 1, None, None, 2)]
