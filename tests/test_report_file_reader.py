@@ -71,3 +71,25 @@ def test_file_stream_matches_folder_read_across_restart(spark):
     want = sorted((tuple(r) for r in ingest_lines(read_report_files(spark, landing)).collect()), key=str)
     got = sorted((tuple(r) for r in store.current_rows(spark).collect()), key=str)
     assert got == want and len(got) == 4
+
+
+def test_first_line_found_when_files_split_into_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="snapcast-split-")
+    # Made-up report file long enough to be cut into many splits.
+    body = "".join(f",,S{i},Italy,4/15/20 9:47,,,{i},0,0,{i},\n" for i in range(400))
+    with open(os.path.join(folder, "04-15-2020.csv"), "w", newline="") as fh:
+        fh.write(H3 + "\n" + body)
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        lines = read_report_files(spark, folder)
+        assert lines.rdd.getNumPartitions() > 10
+        headers = [r.line for r in lines.where("line_no = 1").collect()]
+        rows = ingest_lines(lines).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert headers == [H3]
+    assert len(rows) == 400 and sorted(r.confirmed for r in rows) == list(range(400))
