@@ -134,3 +134,25 @@ def test_lasso_without_training_rows(spark):
     assert fit.row_count == 0 and fit.slope is None
     scored = spark.createDataFrame([(3,)], "guest int").select(fit.predict("guest").alias("p")).first()
     assert scored.p is None
+
+
+def test_lasso_closed_form_minimises_its_objective(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    for scale in (5.0, 0.01):
+        # Made-up checks: price roughly linear in party size; a tiny slope is shrunk to zero.
+        x = rng.integers(1, 30, 200).astype(float)
+        y = 20 + scale * x + rng.normal(0, 1, x.size)
+        df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(x, y)], "guest int, price double")
+        fit = R.lasso_1d(df, "guest", "price", reg_param=1.0)
+        sx = x.std()
+
+        def objective(slope):
+            intercept = y.mean() - slope * x.mean()
+            return ((y - intercept - slope * x) ** 2).mean() / 2 + 1.0 * sx * abs(slope)
+
+        grid = np.linspace(fit.slope - 1, fit.slope + 1, 2001)
+        assert objective(fit.slope) <= min(objective(s) for s in grid) + 1e-9
+        if scale < 0.1:
+            assert fit.slope == 0.0 and fit.intercept == pytest.approx(y.mean())
