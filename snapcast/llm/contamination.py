@@ -8,6 +8,8 @@ surrounding text. ASCII letter case and the kind of white space do not count as
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,33 +125,46 @@ def passages_in(pieces: Pieces, text: Column) -> Column:
     return search(text)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold a benchmark passage, one per passage, with the added columns
-    item_id, start, end (characters, end exclusive) and edits. A column of that name in ``docs`` keeps
-    it, and the added one gets an underscore.
+def item_blocks(items: DataFrame) -> Iterator[Pieces]:
+    """The usable items (item_id, text) in blocks of at most about 16 MB.
 
-    ``items`` has item_id and text. Items that are null or shorter than 32 bytes match nothing, as they
-    would by chance. Equal items are reported each. Items are taken in blocks of at most 16 MB, each
-    block being sent to the workers for one scan of the documents, so any number of items works and
-    memory stays bounded.
+    Items that are null or shorter than 32 bytes are left out, as they would match by chance.
     """
     usable = items.where(F.octet_length(F.trim("text")) >= SHORTEST_ITEM).select("item_id", F.trim("text").alias("text"))
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + 2 * size // ITEM_BYTES_AT_ONCE
-    names = {c: free_name(docs, c) for c in ("item_id", "start", "end", "edits")}
-    passage = free_name(docs, "passage")
-    out = None
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        pieces = Pieces([(r.item_id, SAME[np.frombuffer(r.text.encode(), np.uint8)].tobytes()) for r in rows])
+        if rows:
+            yield Pieces([(r.item_id, SAME[np.frombuffer(r.text.encode(), np.uint8)].tobytes()) for r in rows])
+
+
+def find_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold a benchmark passage, one per passage, with the added columns
+    item_id, start, end (characters, end exclusive) and edits. Where ``docs`` has a column of that name,
+    the added one gets an underscore.
 
+    Equal items are reported each. Each block of items is sent to the workers for one scan of the documents,
+    so any number of items works and memory stays bounded. A null or empty text holds no passage.
+    """
+    names = {c: free_name(docs, c) for c in ("item_id", "start", "end", "edits")}
+    passage = free_name(docs, "passage")
+    added = [F.col(passage)[c].alias(name) for c, name in names.items()]
+    out = docs.withColumn(passage, F.lit(None).cast(HIT)).select("*", F.explode(passage).alias(f"{passage}_")).drop(passage)
+    out = out.withColumnRenamed(f"{passage}_", passage).select(*docs.columns, *added)
+    for pieces in item_blocks(items):
         found = docs.withColumn(passage, passages_in(pieces, F.col(text))).where(F.size(passage) > 0)
-        found = found.withColumn(passage, F.explode(passage))
-        found = found.select(*docs.columns, *(F.col(passage)[c].alias(name) for c, name in names.items()))
-        out = found if out is None else out.unionByName(found)
+        out = out.unionByName(found.withColumn(passage, F.explode(passage)).select(*docs.columns, *added))
     return out
 
 
+def without_passages(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, unchanged."""
+    for pieces in item_blocks(items):
+        docs = docs.where(F.size(passages_in(pieces, F.col(text))) == 0)
+    return docs
+
+
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage found in a document: doc_id, item_id, start, end, edits."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

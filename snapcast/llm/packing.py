@@ -85,12 +85,12 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length: str = "length", sal
     from 0. All other columns pass through; of an own column with such a name the new one replaces it.
 
     Lengths must be whole numbers from 0 to ``capacity``; a null or empty item gets no place (both columns null).
-    Equal rows each get a place of their own. The items are written to the checkpoint folder once, as they are
-    read twice. Only the number of items by length reaches the driver, at
+    Equal rows each get a place of their own. Only the number of items by length reaches the driver, at
     most ``capacity`` rows. Ranks are counted within ``salts`` shares of each length, so a length that
-    most items have is spread out.
+    most items have is spread out. The items are read twice; where they are costly to make, pass a
+    written table.
     """
-    items = kept(items.drop(*(c for c in items.columns if c.lower() in ("sequence_id", "offset"))))
+    items = items.drop(*(c for c in items.columns if c.lower() in ("sequence_id", "offset")))
     share, rank, before, place = (free_name(items, c) for c in ("share", "rank", "before", "place"))
     mark = F.xxhash64(*items.columns)
     dealt = items.withColumn(share, F.pmod(mark, F.lit(salts)))
@@ -222,9 +222,8 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
 
     ``tokenizer`` is the tokenizer's file, by default the 50,000-token byte-level one in TOKENIZER_DIR.
     """
-    return pack(document_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
-    ))
+    pieces = document_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    return pack(kept(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
 
 
 def document_pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
