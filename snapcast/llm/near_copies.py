@@ -1,16 +1,17 @@
 """Near-duplicate documents by order MinHash, checked by banded alignment.
 
-A document is its sequence of five-word runs, letter case and white space aside. Each sketch takes the
-two runs with the smallest hashes, a repeated run counting anew each time, and keeps them in text
-order, so texts agree in a sketch if they share runs in the same order. Two sketches make a band.
-Texts that agree in a band are candidates. Of a pair of candidates, an alignment within a
-band of diagonals counts the runs they share in order; the pair is linked if these are at least 0.8 of
-all runs that either text has.
+A document is its sequence of five-word runs, letter case and white space aside. Hashes deal the runs
+into 128 shares, a repeated run counting anew each time, and the smallest hash of each share is sampled; an
+empty share takes the next one's. Each band picks ten of the samples and keeps them in text order, so
+texts agree in a band if they share these runs in the same order. Of two texts that share 0.8 of their runs, all but
+about one in a thousand agree in one of the 64 bands; of texts that share half, few do. Texts that agree are candidates. An
+alignment within a band of diagonals counts the runs that both have in order; the pair is linked if
+these are at least 0.8 of all runs that either text has.
 
 Exact copies are reduced to one representative first. In a bucket of candidates every text is compared
-with the bucket's first text only; those unlike it are compared with two more, then four, and so on,
-until each is linked or has been compared with every other text left. So a bucket of alike texts costs one comparison per text,
-and no bucket is expanded into all its pairs at once.
+with the first text; then, where the bucket still holds texts of different groups, with the next two,
+but never with a text of its own group. So comparisons grow with the number of texts, not with its square. Buckets of up
+to four texts are compared in full. Two alike texts are missed if all the buckets they share are larger and led by texts unlike them.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ from snapcast.sources.tables import read_table
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 16
-SKETCHES_IN_BAND = 2
+SHARES = 128
+BANDS = 64
+RUNS_IN_BAND = 10
+# How many more texts of a bucket the others are compared with in each round.
+ROUND_HEADS = (1, 2)
 
 
 def word_runs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,26 +63,30 @@ def labelled_occurrences(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(again > 0, mixed(runs + again), runs)
 
 
-def sketch_bands(runs: np.ndarray, starts: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    """One row per text that has runs and one column per band: the hash of the band's sketches."""
-    first, lengths = starts[:-1], np.diff(starts)
-    out = np.empty((len(first), bands), np.uint64)
-    top = np.uint64(2**64 - 1)
-    for band in range(bands):
-        joined = np.full(len(first), band + 1, np.uint64)
-        for part in range(SKETCHES_IN_BAND):
-            order = (runs ^ np.uint64(0xA24BAED4963EE407 * (band * SKETCHES_IN_BAND + part + 1) % 2**64)) * np.uint64(0x9FB21C651E98DF25)
-            order ^= order >> np.uint64(29)
-            order *= np.uint64(0xD6E8FEB86659FD93)
-            place = []
-            for _ in range(2):
-                least = np.minimum.reduceat(order, first)
-                hits = np.flatnonzero(order == np.repeat(least, lengths))
-                at = hits[np.searchsorted(hits, first)]
-                place.append(at)
-                order[at] = top
-            for at in (np.minimum(*place), np.maximum(*place)):
-                joined = mixed(joined ^ runs[at])
+def sketch_bands(runs: np.ndarray, labelled: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One row per text and one column per band: the hash of the band's runs in text order. Each text
+    must have runs."""
+    texts = len(starts) - 1
+    row = np.repeat(np.arange(texts), np.diff(starts))
+    hashes = mixed(labelled)
+    width = max(1, texts.bit_length())
+    order = np.argsort((row.astype(np.uint64) << np.uint64(64 - width)) | (hashes >> np.uint64(width)), kind="stable")
+    cell = row * SHARES + (hashes >> np.uint64(64 - SHARES.bit_length() + 1)).astype(np.int64)
+    least = order[np.flatnonzero(np.diff(cell[order], prepend=-1))]
+    place = np.full(texts * SHARES, -1)
+    place[cell[least]] = least
+    place = place.reshape(texts, SHARES)
+    full = np.where(np.hstack([place, place]) >= 0, np.arange(2 * SHARES), 4 * SHARES)
+    after = np.minimum.accumulate(full[:, ::-1], axis=1)[:, ::-1][:, :SHARES] % SHARES
+    place = np.take_along_axis(place, after, 1)
+    choice = np.random.default_rng(1)
+    out = np.empty((texts, BANDS), np.uint64)
+    for band in range(BANDS):
+        chosen = np.sort(place[:, choice.choice(SHARES, RUNS_IN_BAND, replace=False)], axis=1)
+        joined = np.full(texts, band + 1, np.uint64)
+        for k in range(RUNS_IN_BAND):
+            joined = (joined ^ runs[chosen[:, k]]) * np.uint64(0x9E3779B97F4A7C15)
+            joined ^= joined >> np.uint64(32)
         out[:, band] = joined
     return out
 
@@ -93,7 +101,7 @@ def bands_of(texts: pa.Array) -> pa.Array:
     values = np.zeros(0, np.int64)
     if len(full):
         filled = np.append(starts[:-1][full], starts[-1])
-        values = sketch_bands(labelled_occurrences(runs, filled), filled).ravel().view(np.int64)
+        values = sketch_bands(runs, labelled_occurrences(runs, filled), filled).ravel().view(np.int64)
     return pa.ListArray.from_arrays(pa.array(edges), pa.array(values))
 
 
@@ -149,30 +157,29 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([aligned_similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
 
-def alike_links(buckets: DataFrame, words: DataFrame) -> DataFrame:
-    """Links (a, b) between texts that share a bucket and are alike. ``buckets`` has bucket and id,
+def alike_groups(buckets: DataFrame, words: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all texts linked with another. ``buckets`` has bucket and id,
     ``words`` has id and the text's packed words."""
-    found, leaders = [], 1
-    while True:
+    buckets, links = buckets.withColumn("group", F.col("id")), None
+    done = 0
+    for heads in ROUND_HEADS:
         ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
-        heads = ranked.where(F.col("rank") <= leaders).select("bucket", F.col("id").alias("head"))
-        tried = kept(buckets.join(heads, "bucket").where("id > head"))
-        pairs = tried.select("id", "head").distinct()
+        first = ranked.where(F.col("rank") <= done + heads).where(F.col("rank") > done)
+        first = first.select("bucket", F.col("id").alias("head"), F.col("group").alias("head_group"))
+        pairs = buckets.join(first, "bucket").where("id > head and group != head_group").select("id", "head").distinct()
         pairs = pairs.join(words, "id").join(words.select(F.col("id").alias("head"), F.col("words").alias("others")), "head")
         alike = kept(pairs.where(similarity("words", "others") >= SIMILARITY).select(F.col("id").alias("a"), F.col("head").alias("b")))
-        found.append(alike)
-        settled = tried.join(alike, (F.col("id") == F.col("a")) & (F.col("head") == F.col("b"))).select("bucket", "id")
-        settled = settled.unionByName(heads.select("bucket", F.col("head").alias("id"))).distinct()
-        left = buckets.join(settled, ["bucket", "id"], "left_anti")
-        several = left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        buckets = kept(left.join(several.select("bucket"), "bucket"))
+        links = alike if links is None else links.unionByName(alike)
+        groups = connected_components(links)
+        done += heads
+        own = buckets.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+        own = own.select("bucket", "id", F.coalesce("component", "id").alias("group"))
+        mixed_ones = own.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n"))
+        mixed_ones = mixed_ones.where((F.col("least") != F.col("most")) & (F.col("n") > done + 1)).select("bucket")
+        buckets = kept(own.join(mixed_ones, "bucket"))
         if buckets.isEmpty():
             break
-        leaders *= 2
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return links
+    return groups
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,7 +198,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     buckets = kept(buckets.join(several.select("bucket"), "bucket"))
     involved = buckets.select("id").distinct()
     words = kept(rows.join(involved, "id").select("id", packed_words("text").alias("words")).dropDuplicates(["id"]))
-    groups = connected_components(alike_links(buckets, words))
+    groups = alike_groups(buckets, words)
     classes = texts.join(groups, texts["id"] == groups["node"], "left")
     classes = classes.select("p", "q", F.coalesce("component", "id").alias("group_id"))
     return prints.join(classes, ["p", "q"]).select(F.col("id").alias(key), "group_id")
