@@ -60,16 +60,14 @@ def train(samples: DataFrame, text: str = "text", label: str = "label", parts: i
     zero, so every score is one half.
     """
 
-    def fit(batches):
-        rows = pa.Table.from_batches(batches)
-        if rows.num_rows:
-            wanted = rows["label"].to_numpy().astype(float)
-            fitted = train_part(rows["text"].combine_chunks(), wanted, epochs)
-            yield pa.RecordBatch.from_pydict({"weights": [fitted.astype("<f4").tobytes()]})
+    def fit(share: pa.Table) -> pa.Table:
+        wanted = share["label"].to_numpy().astype(float)
+        fitted = train_part(share["text"].combine_chunks(), wanted, epochs)
+        return pa.table({"weights": [fitted.astype("<f4").tobytes()]})
 
     rows = samples.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("label is not null").repartition(parts, F.xxhash64("text"))
-    fitted = [np.frombuffer(r.weights, "<f4") for r in rows.mapInArrow(fit, "weights binary").collect()]
+    rows = rows.where("label is not null").withColumn("share", F.pmod(F.xxhash64("text"), F.lit(parts)))
+    fitted = [np.frombuffer(r.weights, "<f4") for r in rows.groupBy("share").applyInArrow(fit, "weights binary").collect()]
     return np.mean(fitted, axis=0) if fitted else np.zeros(BUCKETS, np.float32)
 
 
