@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from snapcast.models.regression import assemble
 
@@ -65,19 +66,13 @@ def forecast_days(model: GBTRegressionModel, days: DataFrame, day_col: str = "da
 # inside its range.
 
 
-def _cut_positions(xs: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+def _cut_positions(xs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Candidate splits of sorted values: (threshold, number of rows at or below it).
 
-    Thresholds are midpoints between consecutive distinct values, thinned to at most
-    ``max_bins - 1`` evenly spaced ones when there are more.
+    Thresholds are the midpoints between all consecutive distinct values.
     """
     distinct = np.unique(xs)
-    if distinct.size <= 1:
-        return np.empty(0), np.empty(0, dtype=int)
     mids = (distinct[:-1] + distinct[1:]) / 2.0
-    if mids.size > max_bins - 1:
-        idx = np.unique(np.linspace(0, mids.size - 1, max_bins - 1).round().astype(int))
-        mids = mids[idx]
     return mids, np.searchsorted(xs, mids, side="right")
 
 
@@ -132,7 +127,6 @@ def boost(
     max_iter: int = 150,
     loss: str = "absolute",
     max_depth: int = 5,
-    max_bins: int = 32,
     step_size: float = 0.1,
 ):
     """Train boosted trees on one feature; returns (trees, weights).
@@ -143,7 +137,7 @@ def boost(
     """
     order = np.argsort(x, kind="stable")
     xs, ys = x[order], y[order].astype(float)
-    thresholds, cuts = _cut_positions(xs, max_bins)
+    thresholds, cuts = _cut_positions(xs)
     tree, pred = _fit_tree(ys, thresholds, cuts, max_depth)
     trees, weights = [tree], [1.0]
     for _ in range(1, max_iter):
@@ -186,7 +180,6 @@ def grouped_forecast(
     max_iter: int = 150,
     loss: str = "absolute",
     max_depth: int = 5,
-    max_bins: int = 32,
     step_size: float = 0.1,
 ) -> DataFrame:
     """Fit one boosted-tree model per key on (x, y) and forecast the given future x values.
@@ -203,7 +196,7 @@ def grouped_forecast(
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         xs = pdf[x].to_numpy(dtype=float)
         ys = pdf[y].to_numpy(dtype=float)
-        trees, weights = boost(xs, ys, max_iter, loss, max_depth, max_bins, step_size)
+        trees, weights = boost(xs, ys, max_iter, loss, max_depth, step_size)
         fitted = predict_boosted(trees, weights, xs)
         err = float(np.sqrt(np.mean((ys - fitted) ** 2)))
         out = pd.DataFrame({"day": days.astype("int32"), "prediction": predict_boosted(trees, weights, days)})
@@ -216,6 +209,27 @@ def grouped_forecast(
     return _spread(series.select(*keys, x, y), keys).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
+def grouped_scores(
+    series: DataFrame,
+    keys: Sequence[str],
+    x: str = "day",
+    y: str = "new",
+    max_iter: int = 150,
+    loss: str = "absolute",
+    max_depth: int = 5,
+    step_size: float = 0.1,
+) -> DataFrame:
+    """The rows of ``series`` with the prediction of boosted trees fitted to their key's rows."""
+
+    def score_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        xs, ys = pdf[x].to_numpy(dtype=float), pdf[y].to_numpy(dtype=float)
+        trees, weights = boost(xs, ys, max_iter, loss, max_depth, step_size)
+        return pdf.assign(prediction=predict_boosted(trees, weights, xs))
+
+    schema = StructType([*series.schema.fields, StructField("prediction", DoubleType())])
+    return _spread(series, keys).groupBy(*keys).applyInPandas(score_group, schema)
+
+
 def grouped_backtest(
     series: DataFrame,
     keys: Sequence[str],
@@ -227,15 +241,15 @@ def grouped_backtest(
     max_iter: int = 150,
     loss: str = "absolute",
     max_depth: int = 5,
-    max_bins: int = 32,
     step_size: float = 0.1,
 ) -> DataFrame:
     """Held-out accuracy of per-key boosted trees: train on all but the last ``holdout`` rows of
     each key's series (plus zero anchors after the training rows, as for forecasting) and score
     the held-out rows.
 
-    Output per key with more than ``holdout`` rows: train_rows, test_rows, mae, rmse and
-    naive_mae, the error of repeating the last training value, for comparison.
+    Output per key: train_rows, test_rows, mae, rmse and naive_mae, the error of repeating the last
+    training value, for comparison. A key with no more than ``holdout`` rows has no test rows and
+    NULL errors.
     """
     keys = list(keys)
     key_types = dict(series.dtypes)
@@ -247,7 +261,8 @@ def grouped_backtest(
     def score_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(x, kind="stable")
         if len(pdf) <= holdout:
-            return pd.DataFrame(columns=keys + ["train_rows", "test_rows", "mae", "rmse", "naive_mae"])
+            unscored = {"train_rows": len(pdf), "test_rows": 0, "mae": None, "rmse": None, "naive_mae": None}
+            return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, **unscored}])
         train, test = pdf.iloc[:-holdout], pdf.iloc[-holdout:]
         xs = train[x].to_numpy(dtype=float)
         ys = train[y].to_numpy(dtype=float)
@@ -255,7 +270,7 @@ def grouped_backtest(
             anchors = len(train) + anchor_offset + np.arange(anchor_count, dtype=float)
             xs = np.concatenate([xs, anchors])
             ys = np.concatenate([ys, np.zeros(anchor_count)])
-        trees, weights = boost(xs, ys, max_iter, loss, max_depth, max_bins, step_size)
+        trees, weights = boost(xs, ys, max_iter, loss, max_depth, step_size)
         actual = test[y].to_numpy(dtype=float)
         err = actual - predict_boosted(trees, weights, test[x].to_numpy(dtype=float))
         naive = actual - float(train[y].iloc[-1])

@@ -67,7 +67,7 @@ def least_frequent(df: DataFrame, column: str, k: int = 5, count_nulls: bool = F
 def cardinality(df: DataFrame, column: str) -> Column:
     """Aggregate expression: distinct values of a column, NULL counting as one value when present."""
     c = F.col(column)
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def column_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:

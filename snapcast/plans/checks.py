@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from snapcast.functions.rules import minimum_rule, plausibility_rule
 from snapcast.models import regression as R
@@ -42,8 +43,11 @@ def cross_column_rule_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write kept and rejected checks to separate folders; return the rejected ones with their rule."""
-    _, rejected_path = quality.split_by_rules(_restaurant_checks(spark, tables_dir), scratch_path(spark, "quarantine_checks"))
-    return spark.read.parquet(rejected_path).select("check_id", "guest", "price", "rule")
+    checks, path = _restaurant_checks(spark, tables_dir), scratch_path(spark, "quarantine_checks")
+    quality.split_by_rules(checks, path)
+    schema = StructType([*checks.schema.fields, StructField("rule", StringType()), StructField("status", StringType())])
+    written = spark.read.schema(schema).parquet(path)
+    return written.where("status = 'rejected'").select("check_id", "guest", "price", "rule")
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +83,9 @@ def id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every id range to its own folder and summarise the written folders per chunk."""
     path = scratch_path(spark, "export_id_ranges")
-    chunks.write_chunks(_restaurant_checks(spark, tables_dir), "check_id", path, 10)
-    written = spark.read.parquet(path)
+    checks = _restaurant_checks(spark, tables_dir)
+    chunks.write_chunks(checks, "check_id", path, 10)
+    written = spark.read.schema(StructType([*checks.schema.fields, StructField("chunk", LongType())])).parquet(path)
     return chunks.chunk_summary(written, "check_id").select(
         F.col("chunk").cast("bigint").alias("chunk"), "row_count", "min_id", "max_id"
     )

@@ -1,29 +1,20 @@
 """Forecast jobs: boosted trees of daily new cases on the day number, fit to anchored series.
 
 A series is extended with twenty zero-valued anchor rows past its end so the trees learn that
-the tail returns to zero; day is the single feature and new cases the label. One country is fit
-with MLlib's ``GBTRegressor``; all countries at once are fit by a grouped pandas trainer, one
-bounded group per country.
+the tail returns to zero; day is the single feature and new cases the label. A grouped pandas trainer
+fits every series, one bounded group per country or location.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import snapcast
-
 from snapcast.models import regression as R
 from snapcast.models import trees as T
 from snapcast.operators.series import daily_series, with_anchors
 from snapcast.plans import report_files
 from snapcast.plans.series import FOCUS_COUNTRY, country_series, focus_country_series, location_series
-from snapcast.session import checkpoint_root
-from snapcast.sources.tables import read_table
 
 FORECAST_DAYS = (200, 300, 400, 500)
 TREES = 150
@@ -50,57 +41,13 @@ def training_set(series: DataFrame) -> DataFrame:
     return features_of(with_anchors(series)).coalesce(1).persist()
 
 
-def _fit(train: DataFrame):
-    """Boosted trees on a training set, or None when the entity has no series (nothing to fit)."""
-    if train.isEmpty():
-        return None
-    return T.fit_gbt(train, max_iter=TREES, loss=LOSS)
-
-
-def input_fingerprint(spark: SparkSession, source: DataFrame) -> str:
-    """A digest of the files behind a scan: their paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256()
-    for name in sorted(source.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
-    return digest.hexdigest()[:16]
-
-
-def _saved_fit(spark: SparkSession, train: DataFrame, key: str):
-    """Fit once per input: the model is saved under the checkpoint folder, keyed by the input's
-    fingerprint, the library version and the tree settings, and loaded by later jobs on the same
-    input (scoring, training error, forecasts)."""
-    settings = f"{snapcast.__version__}|{TREES}|{LOSS}|{key}"
-    name = hashlib.sha256(settings.encode()).hexdigest()[:16]
-    path = os.path.join(checkpoint_root(spark), "snapcast", "models", f"gbt-{name}")
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "metadata", "_SUCCESS"))
-    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
-        return GBTRegressionModel.load(path)
-    model = _fit(train)
-    if model is not None:
-        model.write().overwrite().save(path)
-    return model
-
-
-def _fit_italy(spark: SparkSession, tables_dir: str):
-    train = training_set(focus_country_series(spark, tables_dir, FOCUS_COUNTRY))
-    key = f"{FOCUS_COUNTRY}|{input_fingerprint(spark, read_table(spark, tables_dir, 'case_reports'))}"
-    return train, _saved_fit(spark, train, key)
-
-
 def italy_fit_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit 150 absolute-loss boosted trees to Italy's anchored series; score the training rows.
 
     A country that never reaches five cases has no series, so no rows are scored.
     """
-    train, model = _fit_italy(spark, tables_dir)
-    if model is None:
-        return train.drop("features", "label").withColumn("prediction", F.lit(None).cast("double"))
-    return model.transform(train).drop("features", "label")
+    anchored = with_anchors(focus_country_series(spark, tables_dir, FOCUS_COUNTRY))
+    return T.grouped_scores(anchored, ["country"], max_iter=TREES, loss=LOSS)
 
 
 def italy_training_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,22 +55,16 @@ def italy_training_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rmse(italy_fit_scores(spark, tables_dir), "new")
 
 
-def _day_table(spark: SparkSession, days) -> DataFrame:
-    return spark.createDataFrame([(int(d),) for d in days], "day int")
-
-
-def _forecast(spark: SparkSession, train: DataFrame, model) -> DataFrame:
-    train.unpersist()
-    if model is None:
-        return spark.createDataFrame([], "day int, prediction double")
-    return T.forecast_days(model, _day_table(spark, FORECAST_DAYS))
+def _forecast(series: DataFrame) -> DataFrame:
+    """Forecasts for one country's series; no rows when there is none."""
+    forecasts = T.grouped_forecast(with_anchors(series), ["country"], FORECAST_DAYS, max_iter=TREES, loss=LOSS)
+    return forecasts.select("day", "prediction")
 
 
 def italy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast new cases for days 200, 300, 400 and 500 from Italy's boosted trees (no rows when
     the country has no series)."""
-    train, model = _fit_italy(spark, tables_dir)
-    return _forecast(spark, train, model)
+    return _forecast(focus_country_series(spark, tables_dir, FOCUS_COUNTRY))
 
 
 def country_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +94,4 @@ def forecast_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: raw report lines to the cleaned table, Italy's anchored series, boosted trees and
     the forecasts for days 200, 300, 400 and 500."""
     clean = report_files.clean_table(spark, tables_dir)
-    series = daily_series(clean.where(F.col("country") == F.lit(FOCUS_COUNTRY)))
-    train = training_set(series)
-    key = f"lines|{FOCUS_COUNTRY}|{input_fingerprint(spark, read_table(spark, tables_dir, 'report_lines'))}"
-    return _forecast(spark, train, _saved_fit(spark, train, key))
+    return _forecast(daily_series(clean.where(F.col("country") == F.lit(FOCUS_COUNTRY))))

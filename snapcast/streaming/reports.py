@@ -59,7 +59,11 @@ class ReportStore:
     # writing --------------------------------------------------------------------------------
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Log one micro-batch of report lines; idempotent per batch id."""
+        """Log one micro-batch of report lines; idempotent per batch id.
+
+        The version log is written last. It marks the batch as complete: readers and compaction
+        ignore the rows of a batch without it, and a restart writes such a batch again.
+        """
         batch = batch.persist()
         try:
             versions = file_versions(batch)
@@ -72,9 +76,9 @@ class ReportStore:
             )
             rows = parse_lines(tagged).persist()
             try:
-                versions.select(*_VERSION_COLS).write.mode("overwrite").parquet(self._path("versions", batch_id))
                 rows.write.mode("overwrite").parquet(self._path("rows", batch_id))
                 self._contributions(rows).write.mode("overwrite").parquet(self._path("contrib", batch_id))
+                versions.select(*_VERSION_COLS).write.mode("overwrite").parquet(self._path("versions", batch_id))
             finally:
                 rows.unpersist()
         finally:

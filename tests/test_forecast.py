@@ -11,7 +11,7 @@ def test_single_split_is_the_best_split():
     rng = np.random.default_rng(7)
     x = np.arange(1, 41, dtype=float)
     y = np.where(x < 17, 2.0, 9.0) + rng.normal(0, 0.1, x.size)
-    thresholds, cuts = T._cut_positions(x, 64)
+    thresholds, cuts = T._cut_positions(x)
     tree, _ = T._fit_tree(y, thresholds, cuts, depth=1)
     best = min(
         ((t, ((y[x <= t] - y[x <= t].mean()) ** 2).sum() + ((y[x > t] - y[x > t].mean()) ** 2).sum()) for t in (x[:-1] + 0.5)),
@@ -80,7 +80,7 @@ def test_tree_matches_greedy_brute_force_on_random_data():
     for _ in range(20):
         x = np.sort(rng.integers(0, 30, 25).astype(float))
         y = rng.normal(0, 1, x.size)
-        thresholds, cuts = T._cut_positions(x, 64)
+        thresholds, cuts = T._cut_positions(x)
         _, fitted = T._fit_tree(y, thresholds, cuts, depth=3)
         assert np.isclose(((y - fitted) ** 2).sum(), greedy_sse(x, y, thresholds, 3))
 
@@ -103,33 +103,18 @@ def test_backtest_scores_held_out_days(spark):
     rows.append(("C", 1, 5))  # too short to back-test
     df = spark.createDataFrame(pd.DataFrame(rows, columns=["country", "day", "new"]))
     out = {r.country: r for r in T.grouped_backtest(df, ["country"], holdout=28, max_iter=40).collect()}
-    assert set(out) == {"A", "B"}
+    assert set(out) == {"A", "B", "C"} and out.pop("C").mae is None
     assert all(r.train_rows == 92 and r.test_rows == 28 for r in out.values())
     assert all(r.mae >= 0 and r.rmse >= r.mae - 1e-9 for r in out.values())
 
 
 def test_country_backtest_runs(spark, medium_dir):
     out = forecast.country_backtest(spark, medium_dir).collect()
-    assert out and all(r.test_rows == 28 for r in out)
+    assert len(out) == series_plans.start_dates(spark, medium_dir).count()
+    assert all(r.test_rows == 28 or r.mae is None for r in out)
 
 
-def test_saved_fit_is_reused(spark, medium_dir, monkeypatch):
-    import uuid
-
-    monkeypatch.setattr(forecast, "TREES", 3)
-    series = series_plans.focus_country_series(spark, medium_dir, "Italy")
-    train = forecast.training_set(series)
-    key = f"test|{uuid.uuid4().hex}"
-    first = forecast._saved_fit(spark, train, key)
-    again = forecast._saved_fit(spark, train, key)
-    days = spark.createDataFrame([(200,), (300,)], "day int")
-    a = [r.prediction for r in T.forecast_days(first, days).collect()]
-    b = [r.prediction for r in T.forecast_days(again, days).collect()]
-    assert a == b and again.getNumTrees == 3
-    train.unpersist()
-
-
-def test_fingerprint_follows_the_files(spark, medium_dir, small_dir):
-    a = forecast.input_fingerprint(spark, spark.read.parquet(f"{medium_dir}/case_reports.parquet"))
-    b = forecast.input_fingerprint(spark, spark.read.parquet(f"{small_dir}/case_reports.parquet"))
-    assert a != b and a == forecast.input_fingerprint(spark, spark.read.parquet(f"{medium_dir}/case_reports.parquet"))
+def test_short_series_are_reported_without_errors(spark):
+    df = spark.createDataFrame([("A", d, d) for d in range(5)], "country string, day int, new int")
+    row = T.grouped_backtest(df, ["country"], holdout=28).first()
+    assert (row.country, row.train_rows, row.test_rows, row.mae) == ("A", 5, 0, None)
