@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from snapcast.functions.rules import minimum_rule, plausibility_rule
+from snapcast.functions.rules import minimum_rule, plausibility_rule, register_rule_functions
 from snapcast.models import regression as R
 from snapcast.operators import chunks, profiling, quality
 from snapcast.session import scratch_path
@@ -55,6 +55,29 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rejection_summary(_restaurant_checks(spark, tables_dir))
 
 
+PRICE_RULE_REPORT = """
+SELECT guest,
+       count(*) AS checks,
+       count_if(minimumPriceRule(price) > 0) AS passed_minimum,
+       count_if(minimumPriceRule(price) > 0 AND priceCorrelationRule(price, CAST(guest AS INT)) > 0) AS passed_both,
+       sum(CASE WHEN minimumPriceRule(price) > 0 AND priceCorrelationRule(price, CAST(guest AS INT)) > 0 THEN price END)
+           AS kept_total
+FROM price
+GROUP BY guest
+ORDER BY guest ASC NULLS LAST
+"""
+
+
+def rule_report_in_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What both price rules keep per party size, reported by SQL text that calls the rules by name.
+
+    Leaves the rules registered and the checks in the view ``price``, for further queries.
+    """
+    register_rule_functions(spark)
+    _restaurant_checks(spark, tables_dir).createOrReplaceTempView("price")
+    return spark.sql(PRICE_RULE_REPORT)
+
+
 def price_by_party_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, min and max price of kept checks per party size."""
     return kept_checks(spark, tables_dir).groupBy("guest").agg(
