@@ -10,8 +10,10 @@ these are at least 0.8 of all runs that either text has.
 
 Exact copies are reduced to one representative first. In a bucket of candidates every text is compared
 with the first text; then, where the bucket still holds texts of different groups, with the next two,
-but never with a text of its own group. So comparisons grow with the number of texts, not with its square. Buckets of up
-to four texts are compared in full. Two alike texts are missed if all the buckets they share are larger and led by texts unlike them.
+but never with a text of its own group. Buckets of up to four texts are compared in full that way. Larger ones that still
+hold several groups are crowded by texts that share a frequent passage and little else. Their texts are compared
+if they share one of their rarest runs: texts that share 0.8 of their runs must share one of the rarest fifth of them, in
+any common order of runs, so no pair is lost there.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ SIMILARITY = 0.8
 SHARES = 128
 BANDS = 64
 RUNS_IN_BAND = 10
-# How many more texts of a bucket the others are compared with in each round.
+# How many more texts of a bucket the others are compared with in each round, before rare runs decide.
 ROUND_HEADS = (1, 2)
 
 
@@ -157,6 +159,34 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([aligned_similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def runs_of(words: pa.Array) -> pa.Array:
+    """All runs of each text given as packed words, repeated ones numbered."""
+    packed = [np.frombuffer(x, "<u4").astype(np.uint64) for x in words.to_pylist()]
+    runs, starts = word_runs(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(labelled_occurrences(runs, starts).view(np.int64)))
+
+
+def pairs_by_rare_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``id`` and ``head``: all pairs of ``texts`` (id, group) from different groups that can share 0.8 of their runs."""
+    runs = texts.join(words, "id").select("id", "group", runs_of("words").alias("runs"))
+    runs = kept(runs.select("id", "group", F.size("runs").alias("size"), F.explode("runs").alias("run")))
+    shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("id")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "run"))
+    rare = runs.join(shared, "run").withColumn("place", place)
+    rare = kept(rare.where(F.col("place") <= F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1).select("run", "id", "group", "size"))
+    others = rare.select("run", F.col("id").alias("head"), F.col("group").alias("head_group"), F.col("size").alias("head_size"))
+    fits = F.least("size", "head_size") >= F.greatest("size", "head_size") * SIMILARITY - 1e-6
+    return rare.join(others, "run").where("id > head and group != head_group").where(fits).select("id", "head").distinct()
+
+
+def alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The links (a, b) among ``pairs`` (id, head): those whose alignment reaches the limit."""
+    pairs = pairs.join(words, "id").join(words.select(F.col("id").alias("head"), F.col("words").alias("others")), "head")
+    return kept(pairs.where(similarity("words", "others") >= SIMILARITY).select(F.col("id").alias("a"), F.col("head").alias("b")))
+
+
 def alike_groups(buckets: DataFrame, words: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all texts linked with another. ``buckets`` has bucket and id,
     ``words`` has id and the text's packed words."""
@@ -166,10 +196,8 @@ def alike_groups(buckets: DataFrame, words: DataFrame) -> DataFrame:
         ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
         first = ranked.where(F.col("rank") <= done + heads).where(F.col("rank") > done)
         first = first.select("bucket", F.col("id").alias("head"), F.col("group").alias("head_group"))
-        pairs = buckets.join(first, "bucket").where("id > head and group != head_group").select("id", "head").distinct()
-        pairs = pairs.join(words, "id").join(words.select(F.col("id").alias("head"), F.col("words").alias("others")), "head")
-        alike = kept(pairs.where(similarity("words", "others") >= SIMILARITY).select(F.col("id").alias("a"), F.col("head").alias("b")))
-        links = alike if links is None else links.unionByName(alike)
+        found = alike(buckets.join(first, "bucket").where("id > head and group != head_group").select("id", "head").distinct(), words)
+        links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
         done += heads
         own = buckets.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -178,8 +206,9 @@ def alike_groups(buckets: DataFrame, words: DataFrame) -> DataFrame:
         mixed_ones = mixed_ones.where((F.col("least") != F.col("most")) & (F.col("n") > done + 1)).select("bucket")
         buckets = kept(own.join(mixed_ones, "bucket"))
         if buckets.isEmpty():
-            break
-    return groups
+            return groups
+    crowded = buckets.select("id", "group").distinct()
+    return connected_components(links.unionByName(alike(pairs_by_rare_runs(crowded, words), words)))
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

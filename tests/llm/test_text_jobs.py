@@ -37,6 +37,25 @@ def test_near_copies_share_a_group_and_others_do_not(spark):
     assert [groups[75 + k] for k in range(5)] == [75, 75, 77, 78, 78]
 
 
+def test_copies_are_found_among_many_texts_with_one_passage(spark):
+    passage, ends = texts(21, 1, 140)[0], texts(22, 60, 60)
+    rows = [f"{passage} {end}" for end in ends]
+    rows += [" ".join(t.split()[:-12]) + " " + " ".join(["new"] * 12) for t in rows[20:50]]
+    packed = near_copies.packed_words.func(pa.array(rows)).to_pylist()
+    whole = list(range(len(rows)))
+    for k in range(len(rows)):
+        for j in range(k):
+            if whole[j] != whole[k] and near_copies.aligned_similarity(packed[j], packed[k]) >= 0.8:
+                low, high = sorted((whole[j], whole[k]))
+                whole = [low if x == high else x for x in whole]
+    assert len(set(whole)) == 60
+    ids = spark.createDataFrame([(k, k) for k in range(len(rows))], "id bigint, `group` bigint")
+    words = spark.createDataFrame(list(enumerate(packed)), "id bigint, words binary")
+    one_bucket = ids.select(near_copies.F.lit(1).alias("bucket"), "id")
+    groups = {r.node: r.component for r in near_copies.alike_groups(one_bucket, words).collect()}
+    assert [groups.get(k, k) for k in range(len(rows))] == whole
+
+
 def test_alignment_counts_the_longest_common_subsequence():
     some = random.Random(2)
     for _ in range(50):
