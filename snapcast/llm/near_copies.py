@@ -9,11 +9,10 @@ alignment within a band of diagonals counts the runs that both have in order; th
 these are at least 0.8 of all runs that either text has.
 
 Exact copies are reduced to one representative first. In a bucket of candidates every text is compared
-with the first text; then, where the bucket still holds texts of different groups, with the next two,
-but never with a text of its own group. Buckets of up to four texts are compared in full that way. Larger ones that still
-hold several groups are crowded by texts that share a frequent passage and little else. Their texts are compared
-if they share one of their rarest runs: texts that share 0.8 of their runs must share one of the rarest fifth of them, in
-any common order of runs, so no pair is lost there.
+with the first one. Buckets that then still hold several groups are crowded, by variants of one text or by a frequent passage.
+Their texts are compared if they share one of their rarest runs: texts that share 0.8 of their runs must
+share one of the rarest fifth of them, in any common order of runs, so no pair is lost there. Texts of
+one group are never compared.
 """
 
 from __future__ import annotations
@@ -34,8 +33,7 @@ SIMILARITY = 0.8
 SHARES = 128
 BANDS = 64
 RUNS_IN_BAND = 10
-# How many more texts of a bucket the others are compared with in each round, before rare runs decide.
-ROUND_HEADS = (1, 2)
+PARITY_BITS = 512
 
 
 def word_runs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,18 +165,46 @@ def runs_of(words: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(labelled_occurrences(runs, starts).view(np.int64)))
 
 
-def pairs_by_rare_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """``id`` and ``head``: all pairs of ``texts`` (id, group) from different groups that can share 0.8 of their runs."""
-    runs = texts.join(words, "id").select("id", "group", runs_of("words").alias("runs"))
-    runs = kept(runs.select("id", "group", F.size("runs").alias("size"), F.explode("runs").alias("run")))
+@F.arrow_udf(ArrayType(LongType()))
+def parity_bits(words: pa.Array) -> pa.Array:
+    """For each text 512 bits, each telling if an odd number of its runs fall there by hash."""
+    packed = [np.frombuffer(x, "<u4").astype(np.uint64) for x in words.to_pylist()]
+    runs, starts = word_runs(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
+    row = np.repeat(np.arange(len(packed)), np.diff(starts))
+    cell = (mixed(labelled_occurrences(runs, starts)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(row * PARITY_BITS + cell, minlength=len(packed) * PARITY_BITS) % 2
+    values = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(packed) + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(values))
+
+
+def rare_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``run``, ``id`` and ``size`` (all its runs) for the rarest fifth of each text's runs that other texts have too.
+
+    Many runs occur in exactly the same texts; one of them stands for all, so a pair is not made once for each run it shares.
+    """
+    runs = texts.join(words, "id").select("id", runs_of("words").alias("runs"))
+    runs = runs.select("id", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("id")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "run"))
     rare = runs.join(shared, "run").withColumn("place", place)
-    rare = kept(rare.where(F.col("place") <= F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1).select("run", "id", "group", "size"))
-    others = rare.select("run", F.col("id").alias("head"), F.col("group").alias("head_group"), F.col("size").alias("head_size"))
-    fits = F.least("size", "head_size") >= F.greatest("size", "head_size") * SIMILARITY - 1e-6
-    return rare.join(others, "run").where("id > head and group != head_group").where(fits).select("id", "head").distinct()
+    rare = kept(rare.where(F.col("place") <= F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6) + 1).select("run", "id", "size"))
+    holders = rare.groupBy("run").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("p"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("q"))
+    return kept(rare.join(holders.where("n > 1").groupBy("n", "p", "q").agg(F.min("run").alias("run")).select("run"), "run"))
+
+
+def pairs_by_rare_runs(texts: DataFrame, groups: DataFrame, words: DataFrame) -> DataFrame:
+    """``id`` and ``head``: all pairs of ``texts`` (id) from different groups that have a rare run in common and can
+    share 0.8 of their runs. Then at most a ninth of both texts' runs belong to one of them only. Each such run
+    flips one bit, so texts whose bits differ in more places are left out within the join."""
+    details = texts.join(words, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    details = details.select("id", F.coalesce("component", "id").alias("group"), parity_bits("words").alias("bits"))
+    rare = kept(rare_runs(texts, words).join(details, "id"))
+    heads = rare.select("run", *(F.col(c).alias(f"head_{c}") for c in ("id", "group", "size", "bits")))
+    differing = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("head_bits")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    can_match = differing <= (F.col("size") + F.col("head_size")) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+    joined = rare.join(heads, (rare["run"] == heads["run"]) & F.expr("id > head_id and group != head_group") & can_match)
+    return joined.select("id", F.col("head_id").alias("head")).distinct()
 
 
 def alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -190,25 +216,16 @@ def alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
 def alike_groups(buckets: DataFrame, words: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all texts linked with another. ``buckets`` has bucket and id,
     ``words`` has id and the text's packed words."""
-    buckets, links = buckets.withColumn("group", F.col("id")), None
-    done = 0
-    for heads in ROUND_HEADS:
-        ranked = buckets.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
-        first = ranked.where(F.col("rank") <= done + heads).where(F.col("rank") > done)
-        first = first.select("bucket", F.col("id").alias("head"), F.col("group").alias("head_group"))
-        found = alike(buckets.join(first, "bucket").where("id > head and group != head_group").select("id", "head").distinct(), words)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
-        done += heads
-        own = buckets.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-        own = own.select("bucket", "id", F.coalesce("component", "id").alias("group"))
-        mixed_ones = own.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n"))
-        mixed_ones = mixed_ones.where((F.col("least") != F.col("most")) & (F.col("n") > done + 1)).select("bucket")
-        buckets = kept(own.join(mixed_ones, "bucket"))
-        if buckets.isEmpty():
-            return groups
-    crowded = buckets.select("id", "group").distinct()
-    return connected_components(links.unionByName(alike(pairs_by_rare_runs(crowded, words), words)))
+    first = buckets.groupBy("bucket").agg(F.min("id").alias("head"))
+    links = alike(buckets.join(first, "bucket").where("id > head").select("id", "head").distinct(), words)
+    groups = connected_components(links)
+    own = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
+    mixed_ones = own.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n"))
+    mixed_ones = mixed_ones.where("least != most and n > 2").select("bucket")
+    crowded = kept(buckets.join(mixed_ones, "bucket").select("id").distinct())
+    if crowded.isEmpty():
+        return groups
+    return connected_components(links.unionByName(alike(pairs_by_rare_runs(crowded, groups, words), words)))
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
