@@ -33,7 +33,7 @@ SIMILARITY = 0.8
 SHARES = 128
 BANDS = 64
 RUNS_IN_BAND = 10
-PARITY_BITS = 512
+PARITY_BITS = 2048
 
 
 def word_runs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +167,7 @@ def runs_of(words: pa.Array) -> pa.Array:
 
 @F.arrow_udf(ArrayType(LongType()))
 def parity_bits(words: pa.Array) -> pa.Array:
-    """For each text 512 bits, each telling if an odd number of its runs fall there by hash."""
+    """For each text a row of bits, each telling if an odd number of its runs fall there by hash."""
     packed = [np.frombuffer(x, "<u4").astype(np.uint64) for x in words.to_pylist()]
     runs, starts = word_runs(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
     row = np.repeat(np.arange(len(packed)), np.diff(starts))
