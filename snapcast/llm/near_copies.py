@@ -199,11 +199,13 @@ def pairs_by_rare_runs(texts: DataFrame, groups: DataFrame, words: DataFrame) ->
     flips one bit, so texts whose bits differ in more places are left out within the join."""
     details = texts.join(words, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     details = details.select("id", F.coalesce("component", "id").alias("group"), parity_bits("words").alias("bits"))
+    details = details.select("id", "group", *(F.coalesce(F.col("bits")[k], F.lit(0)).alias(f"bits_{k}") for k in range(PARITY_BITS // 64)))
     rare = kept(rare_runs(texts, words).join(details, "id"))
-    heads = rare.select("run", *(F.col(c).alias(f"head_{c}") for c in ("id", "group", "size", "bits")))
-    differing = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("head_bits")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
-    can_match = differing <= (F.col("size") + F.col("head_size")) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
-    joined = rare.join(heads, (rare["run"] == heads["run"]) & F.expr("id > head_id and group != head_group") & can_match)
+    heads = rare.select(*(F.col(c).alias(f"head_{c}") for c in rare.columns))
+    flips = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"head_{c}"))) for c in rare.columns if c.startswith("bits_")]
+    most = (F.col("size") + F.col("head_size")) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+    can_match = (sum(flips[1:8], flips[0]) <= most) & (sum(flips[1:], flips[0]) <= most)
+    joined = rare.join(heads, (F.col("run") == F.col("head_run")) & F.expr("id > head_id and group != head_group") & can_match)
     return joined.select("id", F.col("head_id").alias("head")).distinct()
 
 
