@@ -141,3 +141,67 @@ def objective_history(spark: SparkSession, model: LinearRegressionModel) -> Data
     hist = list(summary.objectiveHistory)
     rows = [(i, float(v), int(summary.totalIterations)) for i, v in enumerate(hist)]
     return spark.createDataFrame(rows, "iteration int, objective double, total_iterations int")
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Count, means and sums of squared deviations of x and y. Those of separate rows add up."""
+
+    n: int = 0
+    mx: float = 0.0
+    my: float = 0.0
+    sxx: float = 0.0
+    sxy: float = 0.0
+    syy: float = 0.0
+
+    def __add__(self, other: Moments) -> Moments:
+        n = self.n + other.n
+        if not n:
+            return self
+        dx, dy, weight = other.mx - self.mx, other.my - self.my, self.n * other.n / n
+        return Moments(
+            n,
+            self.mx + dx * other.n / n,
+            self.my + dy * other.n / n,
+            self.sxx + other.sxx + dx * dx * weight,
+            self.sxy + other.sxy + dx * dy * weight,
+            self.syy + other.syy + dy * dy * weight,
+        )
+
+    def lasso(self, penalty: float) -> tuple[float, float]:
+        """Slope and intercept of the lasso over these rows."""
+        sx = math.sqrt(self.sxx / self.n)
+        c = self.sxy / self.n
+        slope = math.copysign(max(abs(c) / sx - penalty, 0.0), c) / sx if sx else 0.0
+        return slope, self.my - slope * self.mx
+
+    def squared_error(self, slope: float, intercept: float) -> float:
+        """Sum of squared errors of a line over these rows."""
+        off = self.my - intercept - slope * self.mx
+        return max(0.0, self.syy - 2 * slope * self.sxy + slope * slope * self.sxx) + self.n * off * off
+
+
+def lasso_search(df: DataFrame, x: str, y: str, fold: Column, penalties: Sequence[float], at: float) -> DataFrame:
+    """Cross-validated error of each penalty, its fit on all rows, the prediction at ``at``, and the choice.
+
+    One aggregate pass gives each fold's moments; all fits and errors follow from these few numbers. Of
+    equally good penalties the largest is chosen. Where no fold can be predicted from others, the error
+    is NULL and nothing is chosen; without rows the fit is NULL too.
+    """
+    xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
+    n = F.count(F.lit(1))
+    sums = [n, F.avg(xv), F.avg(yv), F.var_pop(xv) * n, F.covar_pop(xv, yv) * n, F.var_pop(yv) * n]
+    rows = df.groupBy(fold.alias("fold")).agg(*(s.alias(f"m{k}") for k, s in enumerate(sums))).orderBy("fold").collect()
+    folds = [Moments(*row[1:]) for row in rows]
+    total = sum(folds, Moments())
+    results = []
+    for penalty in penalties:
+        error = None
+        if len(folds) > 1:
+            others = [sum(folds[:k] + folds[k + 1 :], Moments()) for k in range(len(folds))]
+            error = math.sqrt(sum(f.squared_error(*o.lasso(penalty)) for f, o in zip(folds, others)) / total.n)
+        slope, intercept = total.lasso(penalty) if total.n else (None, None)
+        results.append((float(penalty), error, slope, intercept, intercept + at * slope if total.n else None))
+    best = min((r for r in results if r[1] is not None), key=lambda r: (r[1], -r[0]), default=None)
+    schema = f"penalty double, cv_rmse double, slope double, intercept double, prediction_{at:g} double, chosen boolean"
+    return df.sparkSession.createDataFrame([(*r, r is best) for r in results], schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapcast.functions.timestamps import utc_date
@@ -58,3 +58,29 @@ def alias_audit(
     cleaned = counts.withColumn("clean_country", clean_country("raw_country", aliases, contains))
     differs = F.col("raw_country").isNotNull() & (F.col("raw_country") != F.col("clean_country"))
     return cleaned.where(differs).select("raw_country", "clean_country", "row_count")
+
+
+COPIES_IN_BLOCK = 10_000
+
+
+def first_fault() -> Column:
+    """Why a cleaned report row is unfit for totals on its own: no country, or more outcomes than cases. NULL if fit."""
+    outcomes = sum((F.coalesce(F.col(c).cast("bigint"), F.lit(0)) for c in ("deaths", "recovered")), F.lit(0))
+    return F.when(F.col("country").isNull(), F.lit("no country")).when(outcomes > F.col("confirmed"), F.lit("counts"))
+
+
+def judged_reports(reports: DataFrame) -> DataFrame:
+    """All rows with ``reason``: why a row is unfit for totals, NULL for the accepted ones.
+
+    Of equal rows that are fit by themselves one is accepted and the others are 'repeated'. Copies are
+    counted, not gathered: the further copies of a row are written out again from its count, in
+    blocks that spread over the tasks.
+    """
+    judged = reports.withColumn("reason", first_fault())
+    counted = judged.where("reason is null").groupBy(*reports.columns).agg(F.count("*").alias("copies"))
+    blocks = F.explode(F.sequence(F.lit(2).cast("bigint"), "copies", F.lit(COPIES_IN_BLOCK).cast("bigint")))
+    further = counted.where("copies > 1").withColumn("first", blocks).repartition("first", *reports.columns)
+    in_block = F.least(F.col("copies") - F.col("first") + 1, F.lit(COPIES_IN_BLOCK)).cast("int")
+    further = further.select(*reports.columns, F.explode(F.array_repeat(F.lit("repeated"), in_block)).alias("reason"))
+    accepted = counted.select(*reports.columns, F.lit(None).cast("string").alias("reason"))
+    return judged.where("reason is not null").unionByName(accepted).unionByName(further)

@@ -225,3 +225,34 @@ def series_gaps(series: DataFrame, keys: Sequence[str] | str = ("country",), dat
         F.date_sub(F.col(date_col), 1).alias("gap_end"),
         missing.alias("missing_days"),
     )
+
+
+def situation(series: DataFrame, keys: Sequence[str] | str = ("country",), date_col: str = "reportedDate") -> DataFrame:
+    """Where each key stands: its latest totals, its last week of new cases against the week before, and its worst week.
+
+    A week is the seven calendar days ending on a date; missing dates count as no new cases and
+    corrections as they are. ``change`` is NULL unless the week before had new cases. Of equally bad
+    weeks the earliest is the peak.
+    """
+    keys = _keys(keys)
+    by_day = Window.partitionBy(*keys).orderBy(F.unix_date(date_col))
+    weeks = series.select(
+        *keys,
+        date_col,
+        "confirmed",
+        "deaths",
+        F.sum("new").over(by_day.rangeBetween(-6, 0)).alias("new_7"),
+        F.coalesce(F.sum("new").over(by_day.rangeBetween(-13, -7)), F.lit(0)).alias("previous_7"),
+    )
+    last = F.max_by(F.struct("confirmed", "deaths", "new_7", "previous_7"), date_col)
+    peak = F.max(F.struct(F.col("new_7").alias("cases"), (-F.unix_date(date_col)).alias("earliness")))
+    ends = weeks.groupBy(*keys).agg(F.max(date_col).alias("last_date"), last.alias("last"), peak.alias("peak"))
+    change = F.when(F.col("last.previous_7") > 0, F.col("last.new_7") / F.col("last.previous_7") - 1)
+    return ends.select(
+        *keys,
+        "last_date",
+        "last.*",
+        change.alias("change"),
+        F.date_from_unix_date(-F.col("peak.earliness")).alias("peak_date"),
+        F.col("peak.cases").alias("peak_7"),
+    )

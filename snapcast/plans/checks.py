@@ -17,6 +17,7 @@ from snapcast.operators import chunks, profiling, quality
 from snapcast.session import scratch_path
 from snapcast.sources.tables import read_table
 
+PENALTIES = (0, 0.1, 1, 10, 100)
 CATERING_PARTY = 40
 
 
@@ -201,6 +202,12 @@ def catering_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lasso_penalty_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: the penalty of the catering regression chosen by five-fold cross-validation, with its forecast."""
+    kept = kept_checks(spark, tables_dir)
+    return R.lasso_search(kept, "guest", "price", F.pmod("check_id", F.lit(5)), PENALTIES, CATERING_PARTY)
+
+
 # The same results stated in DuckDB SQL ----------------------------------------------------------
 
 MINIMUM_RULE_SQL = """
@@ -303,3 +310,16 @@ SELECT (SELECT count(*) FROM restaurant_checks) AS rows_in,
        n AS rows_kept, slope, intercept, intercept + 40 * slope AS prediction_40
 FROM ({LASSO_FIT_SQL})
 """
+
+LASSO_PENALTY_SEARCH_SQL = f"""
+WITH k AS (SELECT *, ((check_id % 5) + 5) % 5 AS fold FROM ({KEPT_CHECKS_SQL})),
+p AS (SELECT unnest([0, 0.1, 1, 10, 100])::DOUBLE AS penalty),
+m AS (SELECT f.fold, covar_pop(guest, price) AS c, stddev_pop(guest) AS sx, avg(guest) AS mx, avg(price) AS my
+      FROM (SELECT DISTINCT fold FROM k UNION ALL SELECT -1) f JOIN k ON k.fold != f.fold GROUP BY f.fold),
+s AS (SELECT *, CASE WHEN sx = 0 THEN 0 ELSE sign(c) * greatest(abs(c) / sx - penalty, 0) / sx END AS slope FROM m, p),
+e AS (SELECT penalty, sqrt(avg((price - (my - slope * mx) - slope * guest) ^ 2)) AS cv_rmse
+      FROM k JOIN s USING (fold) GROUP BY penalty)
+SELECT penalty, cv_rmse, slope, my - slope * mx AS intercept, my - slope * mx + 40 * slope AS prediction_40,
+       row_number() OVER (ORDER BY round(cv_rmse, 9), penalty DESC) = 1 AS chosen
+FROM e JOIN s USING (penalty) WHERE fold = -1
+"""

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapcast.operators import files as FS
 from snapcast.operators import profiling
 from snapcast.operators.cleaning import clean_reports
-from snapcast.operators.series import daily_series
+from snapcast.operators.series import daily_series, situation
 from snapcast.plans.report_sql import (
     CLEAN_TABLE_SERIES_SQL,
     CLEAN_TABLE_SQL,
@@ -159,6 +159,40 @@ def merged_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_clean_table(spark, f"{base_dir}/merged")
 
 
+def country_situation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: raw report lines to a written situation report per country."""
+    report = situation(country_series_from_files(spark, tables_dir))
+    path = scratch_path(spark, "country_situation")
+    report.write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def write_archive(reports: DataFrame, path: str) -> None:
+    """Write report rows so that the files, in name order, hold them by ascending report date, undated rows last.
+
+    Country and location order the rows of one date, so that a date with many rows spans several tasks.
+    """
+    reports.orderBy(F.col("reportedDate").asc_nulls_last(), "country", "combinedKey").write.parquet(path)
+
+
+def archive_contents(archive: DataFrame) -> DataFrame:
+    """Table of contents of an archive: per report date its position, row count and the rows before it.
+
+    The window runs over one row per date, not over the archive's rows.
+    """
+    dates = archive.groupBy("reportedDate").agg(F.count("*").alias("row_count"))
+    in_order = Window.orderBy(F.col("reportedDate").asc_nulls_last())
+    before = F.sum("row_count").over(in_order) - F.col("row_count")
+    return dates.select(F.row_number().over(in_order).alias("position"), "reportedDate", "row_count", before.alias("rows_before"))
+
+
+def report_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: the cleaned reports archived by report date; returns the archive's table of contents."""
+    path = scratch_path(spark, "report_archive")
+    write_archive(clean_table(spark, tables_dir), path)
+    return archive_contents(spark.read.schema(struct_of(CLEAN_FIELDS)).parquet(path))
+
+
 # The same results stated in DuckDB SQL ----------------------------------------------------------
 
 _VERSIONS_SQL = """
@@ -263,3 +297,25 @@ SELECT column_name, value, occurrences,
        d AS distinct_values
 FROM r
 """
+
+COUNTRY_SITUATION_SQL = f"""
+WITH s AS ({CLEAN_TABLE_SERIES_SQL}),
+w AS (SELECT country, reportedDate, confirmed, deaths,
+             (SELECT sum(b.new) FROM s b WHERE b.country = a.country
+                AND b.reportedDate BETWEEN a.reportedDate - 6 AND a.reportedDate)::BIGINT AS new_7,
+             coalesce((SELECT sum(b.new) FROM s b WHERE b.country = a.country
+                AND b.reportedDate BETWEEN a.reportedDate - 13 AND a.reportedDate - 7), 0)::BIGINT AS previous_7
+      FROM s a),
+p AS (SELECT country, reportedDate AS peak_date, new_7 AS peak_7 FROM w
+      QUALIFY row_number() OVER (PARTITION BY country ORDER BY new_7 DESC, reportedDate) = 1)
+SELECT country, reportedDate AS last_date, confirmed, deaths, new_7, previous_7,
+       CASE WHEN previous_7 > 0 THEN new_7 / previous_7 - 1 END AS change, peak_date, peak_7
+FROM w JOIN p USING (country) QUALIFY row_number() OVER (PARTITION BY country ORDER BY reportedDate DESC) = 1
+"""
+
+REPORT_ARCHIVE_SQL = f"""
+SELECT CAST(row_number() OVER o AS INTEGER) AS position, reportedDate, n AS row_count,
+       CAST(sum(n) OVER o - n AS BIGINT) AS rows_before
+FROM (SELECT reportedDate, count(*) AS n FROM ({CLEAN_TABLE_SQL}) GROUP BY reportedDate)
+WINDOW o AS (ORDER BY reportedDate NULLS LAST)
+"""

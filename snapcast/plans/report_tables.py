@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from snapcast.operators import audit, profiling
 from snapcast.operators.cleaning import clean_reports
 from snapcast.plans.report_sql import CLEAN_REPORTS_SQL, as_utc_wall_clock
 from snapcast.schema import CLEAN_COLUMNS, INGESTED_COLUMNS, INGESTED_FIELDS
+from snapcast.session import scratch_path
 from snapcast.sources.tables import read_table
 
 # Columns the profile jobs describe.
@@ -48,6 +50,19 @@ def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.stale_rows(_reports(spark, tables_dir), STALE_AFTER_DAYS)
 
 
+def quarantined_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: split the cleaned reports into rows fit for totals and a quarantine; returns the quarantine.
+
+    Both parts are written in one pass, under ``status=accepted`` and ``status=quarantined``.
+    """
+    judged = audit.judged_reports(cleaned_table(spark, tables_dir))
+    path = scratch_path(spark, "report_gate")
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    judged.withColumn("status", status).write.partitionBy("status").parquet(path)
+    schema = StructType([*judged.schema.fields, StructField("status", StringType())])
+    return spark.read.schema(schema).parquet(path).where("status = 'quarantined'").drop("status")
+
+
 def layout_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, report dates and date range per file layout."""
     return audit.layout_row_counts(_reports(spark, tables_dir))
@@ -159,3 +174,15 @@ REPORT_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count(*) - count({name}) AS nulls FROM case_reports"
     for i, (name, sql_type) in enumerate(INGESTED_FIELDS, start=1)
 )
+
+QUARANTINED_REPORTS_SQL = as_utc_wall_clock(
+    f"""
+SELECT * EXCLUDE (copy, reason), coalesce(reason, 'repeated') AS reason
+FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(CLEAN_COLUMNS)}) AS copy,
+             CASE WHEN country IS NULL THEN 'no country'
+                  WHEN coalesce(deaths, 0) + coalesce(recovered, 0) > confirmed THEN 'counts' END AS reason
+      FROM ({CLEAN_REPORTS_SQL}))
+WHERE reason IS NOT NULL OR copy > 1
+""",
+    "lastUpdate",
+)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("case_reports", "report_lines", "restaurant_checks", "books")
+TABLES = ("case_reports", "report_lines", "restaurant_checks", "books", "location_populations")
 
 
 def _norm(v, places: int):
