@@ -2,9 +2,10 @@
 
 A document is its sequence of five-word runs, letter case and white space aside. Hashes deal the runs
 into 128 shares, a repeated run counting anew each time, and the smallest hash of each share is sampled; an
-empty share takes the next one's. Each band picks ten of the samples and keeps them in text order, so
-texts agree in a band if they share these runs in the same order. Of two texts that share 0.8 of their runs, all but
-about one in a thousand agree in one of the 64 bands; of texts that share half, few do. Texts that agree are candidates. An
+empty share takes the next one's. Each band picks five of the samples and keeps them in text order, so
+texts agree in a band if they share these runs in the same order. Of two texts of 50 words or more that share 0.8 of their
+runs, all but about one in 10,000 agree in one of the 64 bands. Shorter texts differ more often: at 13 words one pair in 80
+is missed. Of texts that share half of their runs, most agree too. Texts that agree are candidates. An
 alignment within a band of diagonals counts the runs that both have in order; the pair is linked if
 these are at least 0.8 of all runs that either text has.
 
@@ -32,7 +33,7 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 SHARES = 128
 BANDS = 64
-RUNS_IN_BAND = 10
+RUNS_IN_BAND = 5
 PARITY_BITS = 2048
 
 

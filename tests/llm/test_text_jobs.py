@@ -203,3 +203,16 @@ def test_sketches_find_pairs_at_the_limit():
         a, b = (set(x) for x in bands.to_pylist())
         found += bool(a & b)
     assert found >= 59
+
+
+@pytest.mark.parametrize("size, changed", [(49, 5), (94, 10)])
+def test_sketches_find_shorter_pairs_at_exactly_the_limit(size, changed):
+    some = random.Random(13)
+    rows = []
+    for k in range(1000):
+        words = [f"{k}w{some.random()}" for _ in range(size)]
+        rows += [" ".join(words), " ".join(words[:-changed] + [f"{k}v{some.random()}" for _ in range(changed)])]
+    packed = near_copies.packed_words.func(pa.array(rows[:2])).to_pylist()
+    assert near_copies.aligned_similarity(*packed) == 0.8
+    bands = [set(x) for x in near_copies.bands_of.func(pa.array(rows)).to_pylist()]
+    assert sum(not a & b for a, b in zip(bands[::2], bands[1::2])) <= 2
