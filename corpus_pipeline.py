@@ -15,6 +15,7 @@ from snapcast.llm.near_copies import near_copy_groups
 from snapcast.llm.packing import document_pieces, pack
 from snapcast.llm.quality import quality_score, train_on_labels
 from snapcast.llm.secrets import find_secrets, labelled_strings, redacted, train
+from snapcast.llm.tables import free_name
 from snapcast.session import scratch_path
 from snapcast.sources.tables import read_table
 
@@ -26,9 +27,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of exact and near copies. Documents without an id stay."""
-    chosen = near_copy_groups(docs).where("doc_id = group_id").select("doc_id").distinct()
-    one_each = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of exact and near copies. Documents without an id stay.
+
+    Different texts with the same id are documents of their own."""
+    row = free_name(docs, "row")
+    keyed = docs.where("doc_id is not null").withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("print")))
+    chosen = near_copy_groups(keyed, row).where(F.col(row) == F.col("group_id")).select(row).distinct()
+    one_each = keyed.join(chosen, row, "left_semi").dropDuplicates([row])
     return one_each.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from snapcast.llm import contamination, language, near_copies, neighbours, ngram_model, packing, quality, secrets, tool_calls, url_rules
 
 WORDS = [a + b for a in "ba ce di fo gu ha ke li mo nu".split() for b in "ran sel tim vok zur pen lad".split()]
@@ -216,3 +217,12 @@ def test_sketches_find_shorter_pairs_at_exactly_the_limit(size, changed):
     assert near_copies.aligned_similarity(*packed) == 0.8
     bands = [set(x) for x in near_copies.bands_of.func(pa.array(rows)).to_pylist()]
     assert sum(not a & b for a, b in zip(bands[::2], bands[1::2])) <= 2
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    a, b, c = texts(14, 3, 120)
+    near = " ".join(c.split()[:60] + ["new"] + c.split()[61:])
+    rows = [(1, a), (1, b), (1, b), (2, c), (3, near), (3, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (1, b), (2, c), (None, a)], key=str)
