@@ -17,6 +17,7 @@ TRAIN_TEXTS = 6_000
 LONGEST_ENDING = 4
 LONGEST_WORD = 64
 LEAST_SEEN = 3
+POOLED = 0.05
 UNKNOWN = "und"
 
 
@@ -33,7 +34,8 @@ def ending(word: Column, size: int) -> Column:
 def train(samples: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], DataFrame]:
     """The languages in name order, and ``key`` (a word or an ending) with ``logs``, one log frequency
     by language. Samples without text or language are left out. The caller bounds the samples, which also bounds
-    the table; only the ``KNOWN_WORDS`` most frequent keys are kept, the others being judged by endings.
+    the table; keys seen less than three times are left out. Each frequency is mixed with the mean of all languages, so that
+    a language with few samples neither gains nor loses by the words it lacks.
     """
     words = samples.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.explode(letters_only(F.col(text))).alias("word"))
     words = words.where(F.length("word") <= LONGEST_WORD).groupBy("lang", "word").agg(F.count("*").alias("n"))
@@ -44,8 +46,10 @@ def train(samples: DataFrame, text: str = "text", lang: str = "lang") -> tuple[l
     languages = sorted(sizes)
     if not languages:
         return [], samples.sparkSession.createDataFrame([], "key string, logs array<double>")
-    logs = [F.log((F.coalesce(F.max(F.when(F.col("lang") == x, F.col("n"))), F.lit(0)) + 0.5) / (sizes[x] + 1.0)) for x in languages]
-    table = counts.groupBy("key").agg(F.array(*logs).alias("logs"), F.sum("n").alias("n"))
+    shares = F.array(*(F.coalesce(F.max(F.when(F.col("lang") == x, F.col("n"))), F.lit(0)) / sizes[x] for x in languages))
+    table = counts.groupBy("key").agg(shares.alias("shares"), F.sum("n").alias("n"))
+    mean = F.aggregate("shares", F.lit(0.0), lambda total, x: total + x) / len(languages)
+    table = table.withColumn("logs", F.transform("shares", lambda x: F.log((1 - POOLED) * x + POOLED * mean)))
     return languages, kept(table.where(F.col("n") >= LEAST_SEEN).select("key", "logs"))
 
 
@@ -86,12 +90,13 @@ def predict(docs: DataFrame, languages: list[str], table: DataFrame, text: str =
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, with the fold it belongs to.
 
-    Learned from about 6,000 documents with a language, chosen by id hash from those outside the held-out third (CRC-32 of
-    the id text leaves 1 when divided by 3).
+    Learned from about 6,000 documents of each language, or all if it has fewer, chosen by id hash from those outside the
+    held-out third (CRC-32 of the id text leaves 1 when divided by 3).
     """
     docs = read_table(spark, tables_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
     known = docs.where(~held_out & F.col("lang").isNotNull())
-    share = TRAIN_TEXTS / max(TRAIN_TEXTS, known.count())
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("texts") < TRAIN_TEXTS * 1_000_000
+    known = known.join(F.broadcast(sizes), "lang").where(chosen)
     return predict(docs.select("doc_id", held_out, "text"), *train(known))

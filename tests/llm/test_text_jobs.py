@@ -226,3 +226,15 @@ def test_different_texts_with_one_id_all_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = [(r.doc_id, r.text) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(1, a), (1, b), (2, c), (None, a)], key=str)
+
+
+def test_rare_languages_are_learned_beside_frequent_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language, "TRAIN_TEXTS", 50)
+    # Made-up texts: two frequent languages and one with 12 documents, its words those of the first, reversed.
+    some = random.Random(15)
+    rare = [w[::-1] for w in WORDS]
+    rows = [(k, " ".join(some.choices(WORDS[:35] if k % 2 else WORDS[35:], k=20)), "odd" if k % 2 else "even") for k in range(3000)]
+    rows += [(3000 + k, " ".join(some.choices(rare, k=20)), "rare") for k in range(12)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.lang_pred for r in language.document_languages(spark, str(tmp_path)).collect()}
+    assert all(got[k] == lang for k, _, lang in rows)
