@@ -238,3 +238,12 @@ def test_rare_languages_are_learned_beside_frequent_ones(spark, tmp_path, monkey
     spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r.lang_pred for r in language.document_languages(spark, str(tmp_path)).collect()}
     assert all(got[k] == lang for k, _, lang in rows)
+
+
+def test_unknown_words_are_read_in_full(spark):
+    # Made-up clauses without spaces; the last letters of the first two, and all of the third, are in no sample.
+    samples = [("abcabcabc abcab", "one")] * 3 + [("defdefdef", "two")] * 3
+    languages, table = language.train(spark.createDataFrame(samples, "text string, lang string"))
+    rows = ["abcabcxyzxyz", "defdefxyzxyz", "\u0436\u0437\u0438", "12"]
+    got = {r.doc_id: r.lang_pred for r in language.predict(documents(spark, rows), languages, table).collect()}
+    assert [got[k] for k in range(4)] == ["one", "two", "one", "und"]
