@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcast.llm.tables import kept
-from snapcast.llm.words import followed, mixed, word_hashes
+from snapcast.llm.words import chunks, mixed, slices, text_bytes, word_hashes
 from snapcast.sources.tables import read_table
 
 STEP = 1.5
 BITS_PER_ENTRY = 10
 PROBES = 5
 SEGMENT_TEXT_BYTES = 16 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 SLICE_BYTES = 256 << 20
 FREQUENT_WORDS = 500_000
 PAIR_WEIGHT = 200.0
@@ -90,16 +91,28 @@ class CountFilter:
         return found
 
 
+def counted(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The different words of ``texts`` and their different pairs, each with how often they occur."""
+    found = [[(np.zeros(0, np.uint64), np.zeros(0, np.int64))] for _ in range(2)]
+    for part in slices(texts, TEXT_BYTES_AT_ONCE):
+        for parts, grams in zip(found, tokens(part)):
+            parts.append(np.unique(grams, return_counts=True))
+    out = []
+    for parts in found:
+        grams, times = (np.concatenate(x) for x in zip(*parts))
+        grams, place = np.unique(grams, return_inverse=True)
+        out.append((grams, np.bincount(place, times, len(grams))))
+    return out
+
+
 def segment_counts(texts: DataFrame, segments: int) -> DataFrame:
     """``gram`` and ``n`` for each distinct token of ``texts`` (text), and one row per segment with its
     filter in ``bits`` that holds the counts of its words and word pairs."""
 
     def count(batches):
         for batch in batches:
-            words, pairs, _ = tokens(batch.column(0))
             parts = []
-            for grams in (words, pairs):
-                grams, times = np.unique(grams, return_counts=True)
+            for grams, times in counted(batch.column(0)):
                 segment = grams % np.uint64(segments)
                 order = np.argsort(segment, kind="stable")
                 edges = np.searchsorted(segment[order], np.arange(segments + 1))
@@ -179,7 +192,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     floor = float(np.log10(total + different + 1))
 
     def score(batches):
-        for batch in batches:
+        for batch in (b.slice(x, y - x) for b in batches for x, y in chunks(text_bytes(b.column(1))[1], TEXT_BYTES_AT_ONCE)):
             words, pairs, starts = tokens(batch.column(1))
             marks, grams = pd.factorize(words)
             sizes = np.diff(starts)

@@ -45,6 +45,12 @@ def chunks(starts: np.ndarray, size: int = CHUNK_BYTES):
         first = last
 
 
+def slices(texts: pa.Array, size: int = CHUNK_BYTES):
+    """``texts`` in parts of about ``size`` bytes, so that what is computed from a part stays small however long the texts are."""
+    for first, last in chunks(text_bytes(texts)[1], size):
+        yield texts.slice(first, last - first)
+
+
 def span_hashes(letters: np.ndarray, at: np.ndarray) -> np.ndarray:
     """A hash of each stretch of ``letters`` from one position in ``at`` to the next; zeros do not count."""
     lengths = np.diff(at, append=len(letters))
