@@ -119,10 +119,11 @@ class Encoder:
 
     Texts are cut before each space that a visible character follows and between a word and its comma
     or full stop, where such a tokenizer cuts as well. Most parts recur, so each different part is encoded once and remembered; the store starts
-    afresh when it holds ``REMEMBERED`` parts.
+    afresh when it takes more than about ``REMEMBERED_BYTES``.
     """
 
-    REMEMBERED = 1 << 20
+    REMEMBERED_BYTES = 48 << 20
+    ENTRY_BYTES = 120
 
     def __init__(self, definition: str, end: int):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -154,7 +155,7 @@ class Encoder:
         """All ids in a row, each text followed by the end id, and where each text starts."""
         data, starts = text_bytes(texts)
         ids, lengths = [np.zeros(0, "<u4")], []
-        for first, last in chunks(starts, 8 << 20):
+        for first, last in chunks(starts):
             part, edges = data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
             filled = edges[1:] > edges[:-1]
             cut = part == 32
@@ -166,7 +167,7 @@ class Encoder:
             codes = np.zeros(0, np.int64)
             if len(at):
                 marks, different = pd.factorize(span_hashes(part.astype(np.uint64) + np.uint64(1), at))
-                if len(self.known) > self.REMEMBERED:
+                if len(self.known) * self.ENTRY_BYTES + self.ids.nbytes > self.REMEMBERED_BYTES:
                     self.forget()
                 place = np.array([self.known.get(x, -1) for x in different.tolist()])
                 new = np.flatnonzero(place < 0)

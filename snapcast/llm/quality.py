@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcast.llm.words import followed, mixed, word_hashes
+from snapcast.llm.words import followed, mixed, slices, word_hashes
 from snapcast.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -35,10 +35,11 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def train_part(texts: pa.Array, wanted: np.ndarray, epochs: int, alpha=1.0, beta=1.0, l1=0.005, l2=0.1) -> np.ndarray:
     """Follow-the-regularised-leader over one part of the sample, text by text."""
-    grams, starts = features(texts)
-    z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    rows = [np.unique(grams[a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:])]
-    rows = [(at, times / times.sum() ** 0.5) for at, times in rows]
+    z, n, rows = np.zeros(BUCKETS), np.zeros(BUCKETS), []
+    for part in slices(texts):
+        grams, starts = features(part)
+        counts = (np.unique(grams[a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:]))
+        rows += [(at, times / times.sum() ** 0.5) for at, times in counts]
 
     def weights(z, n):
         return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((beta + np.sqrt(n)) / alpha + l2)
@@ -76,9 +77,11 @@ def quality_score(weights: np.ndarray, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        grams, starts = features(texts)
-        total = np.add.reduceat(weights[grams].astype(float), starts[:-1]) if len(texts) else np.zeros(0)
-        return pa.array(1 / (1 + np.exp(-np.clip(total / np.sqrt(np.diff(starts)), -30, 30))))
+        found = [np.zeros(0)]
+        for part in slices(texts):
+            grams, starts = features(part)
+            found.append(np.add.reduceat(weights[grams].astype(float), starts[:-1]) / np.sqrt(np.diff(starts)))
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(found), -30, 30))))
 
     return score(text)
 
