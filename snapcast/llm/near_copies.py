@@ -4,14 +4,14 @@ A document is its sequence of five-word runs, letter case and white space aside.
 into 128 shares, a repeated run counting anew each time, and the smallest hash of each share is sampled; an
 empty share takes the next one's. Each band picks five of the samples and keeps them in text order, so
 texts agree in a band if they share these runs in the same order. Of two texts of 50 words or more that share 0.8 of their
-runs, all but about one in 10,000 agree in one of the 64 bands. Shorter texts differ more often: at 13 words one pair in 80
-is missed. Of texts that share half of their runs, most agree too. Texts that agree are candidates. An
-alignment within a band of diagonals counts the runs that both have in order; the pair is linked if
+runs, all but about one in 10,000 agree in one of the 64 bands. Of texts that share half of their runs, most agree too.
+Texts that agree are candidates. An alignment within a band of diagonals counts the runs that both have in order; the pair is linked if
 these are at least 0.8 of all runs that either text has.
 
 Exact copies are reduced to one representative first. In a bucket of candidates every text is compared
-with the first one. Buckets that then still hold several groups are crowded, by variants of one text or by a frequent passage.
-Their texts are compared if they share one of their rarest runs: texts that share 0.8 of their runs must
+with the first one; the first bands do so for all texts, the others where a bucket still holds several groups. Buckets that
+then still do are crowded, by variants of one text or by a frequent passage. Their texts, and all texts of up to 50 words, for
+which sketches are less sure, are compared if they share one of their rarest runs: texts that share 0.8 of their runs must
 share one of the rarest fifth of them, in any common order of runs, so no pair is lost there. Texts of
 one group are never compared.
 """
@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from snapcast.llm.components import connected_components
 from snapcast.llm.tables import kept
-from snapcast.llm.words import followed, mixed, word_hashes
+from snapcast.llm.words import followed, mixed, slices, word_hashes
 from snapcast.sources.tables import read_table
 
 RUN_WORDS = 5
@@ -35,6 +35,11 @@ SHARES = 128
 BANDS = 64
 RUNS_IN_BAND = 5
 PARITY_BITS = 2048
+# Bands that join large groups of copies first, so that the other bands only bring together texts of different groups.
+FIRST_BANDS = 8
+# Texts of up to so many words are compared completely.
+SHORT_WORDS = 50
+LEAST_RUNS = 16
 
 
 def word_runs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,23 +100,26 @@ def sketch_bands(runs: np.ndarray, labelled: np.ndarray, starts: np.ndarray) ->
 @F.arrow_udf(ArrayType(LongType()))
 def bands_of(texts: pa.Array) -> pa.Array:
     """The band hashes of each text; none for a text without words."""
-    words, starts = word_hashes(texts)
-    runs, starts = word_runs(words, starts)
-    full = np.flatnonzero(np.diff(starts))
-    edges = np.concatenate([[0], np.cumsum(np.where(np.diff(starts) > 0, BANDS, 0))]).astype(np.int32)
-    values = np.zeros(0, np.int64)
-    if len(full):
-        filled = np.append(starts[:-1][full], starts[-1])
-        values = sketch_bands(runs, labelled_occurrences(runs, filled), filled).ravel().view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(edges), pa.array(values))
+    sizes, values = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+    for part in slices(texts):
+        runs, starts = word_runs(*word_hashes(part))
+        full = np.diff(starts) > 0
+        sizes.append(np.where(full, BANDS, 0))
+        if full.any():
+            filled = np.append(starts[:-1][full], starts[-1])
+            values.append(sketch_bands(runs, labelled_occurrences(runs, filled), filled).ravel().view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(values)))
 
 
 @F.arrow_udf(BinaryType())
 def packed_words(texts: pa.Array) -> pa.Array:
     """Each text's word hashes, shortened to 32 bits, as one value."""
-    words, starts = word_hashes(texts)
-    small = (words >> np.uint64(32)).astype("<u4")
-    return pa.array([small[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
+    found = []
+    for part in slices(texts):
+        words, starts = word_hashes(part)
+        small = (words >> np.uint64(32)).astype("<u4")
+        found += [small[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+    return pa.array(found, pa.binary())
 
 
 def shared_in_order(a: list, b: list, reach: int) -> int:
@@ -155,35 +163,44 @@ def aligned_similarity(a: bytes, b: bytes) -> float:
 
 @F.arrow_udf(DoubleType())
 def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([aligned_similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+    return pa.array([aligned_similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
+
+
+def unpacked(words: pa.Array, texts: int = 256):
+    """The runs of texts given as packed words, and where each text's start, for so many texts at a time."""
+    for k in range(0, len(words), texts):
+        packed = [np.frombuffer(x, "<u4").astype(np.uint64) for x in words.slice(k, texts).to_pylist()]
+        yield word_runs(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def runs_of(words: pa.Array) -> pa.Array:
     """All runs of each text given as packed words, repeated ones numbered."""
-    packed = [np.frombuffer(x, "<u4").astype(np.uint64) for x in words.to_pylist()]
-    runs, starts = word_runs(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
-    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(labelled_occurrences(runs, starts).view(np.int64)))
+    sizes, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+    for runs, starts in unpacked(words):
+        sizes.append(np.diff(starts))
+        found.append(labelled_occurrences(runs, starts).view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(found)))
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def parity_bits(words: pa.Array) -> pa.Array:
     """For each text a row of bits, each telling if an odd number of its runs fall there by hash."""
-    packed = [np.frombuffer(x, "<u4").astype(np.uint64) for x in words.to_pylist()]
-    runs, starts = word_runs(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
-    row = np.repeat(np.arange(len(packed)), np.diff(starts))
-    cell = (mixed(labelled_occurrences(runs, starts)) % np.uint64(PARITY_BITS)).astype(np.int64)
-    odd = np.bincount(row * PARITY_BITS + cell, minlength=len(packed) * PARITY_BITS) % 2
-    values = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(packed) + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(values))
+    values = [np.zeros(0, np.int64)]
+    for runs, starts in unpacked(words):
+        row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        cell = (mixed(labelled_occurrences(runs, starts)) % np.uint64(PARITY_BITS)).astype(np.int64)
+        odd = np.bincount(row * PARITY_BITS + cell, minlength=(len(starts) - 1) * PARITY_BITS) % 2
+        values.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(np.concatenate(values)))
 
 
-def rare_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
+def rare_runs(words: DataFrame) -> DataFrame:
     """``run``, ``id`` and ``size`` (all its runs) for the rarest fifth of each text's runs that other texts have too.
 
     Many runs occur in exactly the same texts; one of them stands for all, so a pair is not made once for each run it shares.
     """
-    runs = texts.join(words, "id").select("id", runs_of("words").alias("runs"))
+    runs = words.select("id", runs_of("words").alias("runs"))
     runs = runs.select("id", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("id")
@@ -194,41 +211,60 @@ def rare_runs(texts: DataFrame, words: DataFrame) -> DataFrame:
     return kept(rare.join(holders.where("n > 1").groupBy("n", "p", "q").agg(F.min("run").alias("run")).select("run"), "run"))
 
 
-def pairs_by_rare_runs(texts: DataFrame, groups: DataFrame, words: DataFrame) -> DataFrame:
-    """``id`` and ``head``: all pairs of ``texts`` (id) from different groups that have a rare run in common and can
+def pairs_by_rare_runs(words: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id`` and ``head``: all pairs of the texts in ``words`` from different groups that have a rare run in common and can
     share 0.8 of their runs. Then at most a ninth of both texts' runs belong to one of them only. Each such run
-    flips one bit, so texts whose bits differ in more places are left out within the join."""
-    details = texts.join(words, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    details = details.select("id", F.coalesce("component", "id").alias("group"), parity_bits("words").alias("bits"))
-    details = details.select("id", "group", *(F.coalesce(F.col("bits")[k], F.lit(0)).alias(f"bits_{k}") for k in range(PARITY_BITS // 64)))
-    rare = kept(rare_runs(texts, words).join(details, "id"))
-    heads = rare.select(*(F.col(c).alias(f"head_{c}") for c in rare.columns))
-    flips = [F.bit_count(F.col(c).bitwiseXOR(F.col(f"head_{c}"))) for c in rare.columns if c.startswith("bits_")]
-    most = (F.col("size") + F.col("head_size")) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+    flips one bit, so texts whose bits differ in more places are left out within the join. A pair with many rare runs in
+    common meets at each of them; only the smallest makes a row, as far as both texts' ``LEAST_RUNS`` smallest ones show it."""
+    rare = rare_runs(words)
+    place = F.row_number().over(Window.partitionBy("id").orderBy("run"))
+    least = rare.withColumn("place", place).where(F.col("place") <= LEAST_RUNS).groupBy("id").agg(F.collect_list("run").alias("least"))
+    details = words.join(least, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    details = details.select("id", F.coalesce("component", "id").alias("group"), "least", parity_bits("words").alias("bits"))
+    details = details.select("id", "group", "least", *(F.coalesce(F.col("bits")[k], F.lit(0)).alias(f"bits_{k}") for k in range(PARITY_BITS // 64)))
+    rare = kept(rare.join(details, "id"))
+    flips = [F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in rare.columns if c.startswith("bits_")]
+    most = (F.col("a.size") + F.col("b.size")) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
     can_match = (sum(flips[1:8], flips[0]) <= most) & (sum(flips[1:], flips[0]) <= most)
-    joined = rare.join(heads, (F.col("run") == F.col("head_run")) & F.expr("id > head_id and group != head_group") & can_match)
-    return joined.select("id", F.col("head_id").alias("head")).distinct()
+    first = F.expr("not arrays_overlap(filter(a.least, x -> x < a.run), b.least)")
+    joined = rare.alias("a").join(rare.alias("b"), F.expr("a.run = b.run and a.id > b.id and a.group != b.group") & can_match & first)
+    return joined.select(F.col("a.id").alias("id"), F.col("b.id").alias("head")).distinct()
+
 
+def words_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and the packed words of each text in ``rows`` (id, text) whose id is in ``ids``."""
+    return kept(rows.join(ids, "id", "left_semi").select("id", packed_words("text").alias("words")).dropDuplicates(["id"]))
 
-def alike(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The links (a, b) among ``pairs`` (id, head): those whose alignment reaches the limit."""
+
+def alike(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The links (a, b) among ``pairs`` (id, head) of texts in ``rows``: those whose alignment reaches the limit."""
+    pairs = kept(pairs)
+    words = words_of(rows, pairs.select(F.explode(F.array("id", "head")).alias("id")).distinct())
     pairs = pairs.join(words, "id").join(words.select(F.col("id").alias("head"), F.col("words").alias("others")), "head")
     return kept(pairs.where(similarity("words", "others") >= SIMILARITY).select(F.col("id").alias("a"), F.col("head").alias("b")))
 
 
-def alike_groups(buckets: DataFrame, words: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all texts linked with another. ``buckets`` has bucket and id,
-    ``words`` has id and the text's packed words."""
-    first = buckets.groupBy("bucket").agg(F.min("id").alias("head"))
-    links = alike(buckets.join(first, "bucket").where("id > head").select("id", "head").distinct(), words)
+def alike_groups(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all texts linked with another. ``texts`` has id, bands (hashes) and short (whether to compare
+    the text completely); ``rows`` has id and text."""
+    few = texts.select("id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("bucket"))
+    first = few.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").select("bucket", "head")
+    links = alike(few.join(first, "bucket").where("id > head").select("id", "head").distinct(), rows)
     groups = connected_components(links)
-    own = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
-    mixed_ones = own.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n"))
-    mixed_ones = mixed_ones.where("least != most and n > 2").select("bucket")
-    crowded = kept(buckets.join(mixed_ones, "bucket").select("id").distinct())
-    if crowded.isEmpty():
-        return groups
-    return connected_components(links.unionByName(alike(pairs_by_rare_runs(crowded, groups, words), words)))
+
+    own = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
+    several = own.select("group", F.explode("bands").alias("bucket")).groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    members = texts.select("id", F.explode("bands").alias("bucket")).join(several.where("least != most").select("bucket"), "bucket")
+    members = kept(members.join(own.select("id", "group"), "id"))
+    heads = members.groupBy("bucket").agg(F.min("id").alias("head"), F.min_by("group", "id").alias("head_group"), F.count("*").alias("n"))
+    members = members.join(heads, "bucket")
+    others = members.where("group != head_group")
+    found = alike(others.select("id", "head").distinct(), rows)
+    apart = others.where("n > 2").join(found.toDF("id", "head"), ["id", "head"], "left_anti").select("bucket").distinct()
+    links = links.unionByName(found)
+    crowded = members.join(apart, "bucket", "left_semi").select("id")
+    compared = words_of(rows, crowded.unionByName(texts.where("short").select("id")).distinct())
+    return connected_components(links.unionByName(alike(pairs_by_rare_runs(compared, groups), rows)))
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,14 +276,11 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     group of its text.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    prints = kept(rows.select("id", F.xxhash64("text").alias("p"), F.xxhash64(F.lit(1), "text").alias("q"), bands_of("text").alias("bands")))
-    texts = kept(prints.groupBy("p", "q").agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
-    buckets = texts.where("id is not null").select("id", F.explode("bands").alias("bucket"))
-    several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = kept(buckets.join(several.select("bucket"), "bucket"))
-    involved = buckets.select("id").distinct()
-    words = kept(rows.join(involved, "id").select("id", packed_words("text").alias("words")).dropDuplicates(["id"]))
-    groups = alike_groups(buckets, words)
+    short = F.size(F.split("text", r"[ \t-\r]+", SHORT_WORDS + 2)) < SHORT_WORDS + 2
+    prints = rows.select("id", F.xxhash64("text").alias("p"), F.xxhash64(F.lit(1), "text").alias("q"), bands_of("text").alias("bands"), short.alias("short"))
+    prints = kept(prints)
+    texts = kept(prints.groupBy("p", "q").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("short").alias("short")))
+    groups = alike_groups(texts.where("id is not null and size(bands) > 0").select("id", "bands", "short"), rows)
     classes = texts.join(groups, texts["id"] == groups["node"], "left")
     classes = classes.select("p", "q", F.coalesce("component", "id").alias("group_id"))
     return prints.join(classes, ["p", "q"]).select(F.col("id").alias(key), "group_id")

@@ -50,10 +50,9 @@ def test_copies_are_found_among_many_texts_with_one_passage(spark):
                 low, high = sorted((whole[j], whole[k]))
                 whole = [low if x == high else x for x in whole]
     assert len(set(whole)) == 60
-    ids = spark.createDataFrame([(k, k) for k in range(len(rows))], "id bigint, `group` bigint")
-    words = spark.createDataFrame(list(enumerate(packed)), "id bigint, words binary")
-    one_bucket = ids.select(near_copies.F.lit(1).alias("bucket"), "id")
-    groups = {r.node: r.component for r in near_copies.alike_groups(one_bucket, words).collect()}
+    one_bucket = spark.createDataFrame([(k, [1], False) for k in range(len(rows))], "id bigint, bands array<bigint>, short boolean")
+    texts_by_id = spark.createDataFrame(list(enumerate(rows)), "id bigint, text string")
+    groups = {r.node: r.component for r in near_copies.alike_groups(one_bucket, texts_by_id).collect()}
     assert [groups.get(k, k) for k in range(len(rows))] == whole
 
 
@@ -219,6 +218,17 @@ def test_sketches_find_shorter_pairs_at_exactly_the_limit(size, changed):
     assert sum(not a & b for a, b in zip(bands[::2], bands[1::2])) <= 2
 
 
+def test_every_pair_of_short_texts_is_found(spark):
+    some = random.Random(16)
+    rows = []
+    for k in range(400):
+        words = [f"{k}w{some.random()}" for _ in range(13)]
+        rows += [" ".join(words), " ".join([*words[:-1], "new"])]
+    groups = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(documents(spark, rows)).collect()}
+    assert near_copies.aligned_similarity(*near_copies.packed_words.func(pa.array(rows[:2])).to_pylist()) == 0.8
+    assert groups == {k: k - k % 2 for k in range(800)}
+
+
 def test_different_texts_with_one_id_all_stay(spark):
     a, b, c = texts(14, 3, 120)
     near = " ".join(c.split()[:60] + ["new"] + c.split()[61:])
