@@ -15,7 +15,7 @@ from snapcast.llm.near_copies import near_copy_groups
 from snapcast.llm.packing import document_pieces, pack
 from snapcast.llm.quality import quality_score, train_on_labels
 from snapcast.llm.secrets import find_secrets, labelled_strings, redacted, train
-from snapcast.llm.tables import free_name
+from snapcast.llm.tables import free_name, kept
 from snapcast.session import scratch_path
 from snapcast.sources.tables import read_table
 
@@ -44,14 +44,15 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each secret in their text replaced by a mark, with the length to match."""
-    found = find_secrets(docs, train(labelled_strings(docs)), to="found_secrets")
-    clean = F.when(F.size("found_secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return found.withColumn("text", redacted(F.col("text"), F.col("found_secrets"))).withColumn("n_chars", clean).select(docs.columns)
+    secrets = free_name(docs, "secrets")
+    found = find_secrets(docs, train(labelled_strings(docs)), to=secrets)
+    clean = F.when(F.size(secrets) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return found.withColumn("text", redacted(F.col("text"), F.col(secrets))).withColumn("n_chars", clean).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in pieces, each with its place in a sequence of 1024 tokens."""
-    return pack(document_pieces(docs))
+    return pack(kept(document_pieces(docs)))
 
 
 STAGES = [
