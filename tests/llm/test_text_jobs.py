@@ -193,6 +193,38 @@ def test_calls_are_ordered_checked_and_linked(spark):
     assert "circle of calls" in got["d"].problems
 
 
+def expected_steps(needs):
+    steps = {}
+    while True:
+        new = {k: max((steps[x] + 1 for x in v), default=0) for k, v in needs.items() if k not in steps and all(x in steps for x in v)}
+        if not new:
+            return {k: steps.get(k) for k in needs}
+        steps |= new
+
+
+def test_steps_follow_everything_a_call_needs(spark):
+    # Made-up dependencies: chains of 1 to 40 calls, calls that need several, circles and calls that need one.
+    some = random.Random(17)
+    needs = {f"{n}c{k}": {f"{n}c{k - 1}"} if k else set() for n in (1, 2, 5, 10, 40) for k in range(n)}
+    needs |= {f"d{k}": {f"d{some.randrange(k)}" for _ in range(some.randrange(4))} if k else set() for k in range(40)}
+    needs |= {f"o{k}": {f"o{(k + 1) % 5}"} for k in range(5)} | {"self": {"self"}, "into": {"o1", "d3"}, "after": {"into"}, "tail": {"o2"}}
+    calls = spark.createDataFrame([(k,) for k in [*needs, "5c1", None]], "call_id string")
+    pairs = spark.createDataFrame([(k, x) for k, v in needs.items() for x in v] + [("d0", "missing"), ("d1", None), (None, "d1")], "call_id string, after string")
+    got = {r.call_id: r.step for r in tool_calls.call_steps(calls, pairs).collect()}
+    assert got == expected_steps(needs)
+
+
+def test_equal_numbers_are_written_alike(spark):
+    # Made-up arguments: one number written in several ways, a text that looks like one, and a number beyond 64 bits.
+    written = ['{"n": 1e2}', '{"n": 100.0}', '{"n": 100}', '{"n": "a:1.0,\\"[2.0]"}', '{"n": 123456789012345678901}']
+    calls = spark.createDataFrame([(1, str(k), None, "t", x) for k, x in enumerate(written)], "conv_id int, call_id string, after string, tool string, arguments string")
+    results = spark.createDataFrame([(str(k), "r") for k in range(5)], "call_id string, result string")
+    parameters = spark.createDataFrame([("t", "n", "integer", True)], "tool string, parameter string, kind string, required boolean")
+    got = {int(r.call_id): r for r in tool_calls.link_tool_calls(calls, results, parameters).collect()}
+    assert [got[k].message.split(',"call_id"')[0] for k in range(4)] == ['{"arguments":{"n":100}'] * 3 + ['{"arguments":{"n":"a:1.0,\\"[2.0]"}']
+    assert got[3].problems == ["mistyped n"] and got[4].problems == []
+
+
 def test_sketches_find_pairs_at_the_limit():
     some = random.Random(12)
     found = 0
