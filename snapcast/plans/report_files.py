@@ -1,21 +1,21 @@
 """Jobs over the raw report lines ``report_lines``: file inventory, ingest, the clean report table
 and the jobs that start from it.
 
-The clean report table is written once (Parquet, with the source ``path`` and ``arrived`` of every
-row as lineage) and later steps read it back, so each run parses the raw text once and the
-lineage of later steps is cut at the written table.
+The clean report table is written once (a :class:`snapcast.sources.report_table.ReportTable`) and later steps read it
+back, so each run parses the raw text once and the lineage of later steps is cut at the written table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapcast.functions.timestamps import utc_date
 from snapcast.operators import files as FS
 from snapcast.operators import profiling
-from snapcast.operators.cleaning import clean_reports
 from snapcast.operators.series import daily_series, situation
 from snapcast.plans.report_sql import (
     CLEAN_TABLE_SERIES_SQL,
@@ -24,13 +24,12 @@ from snapcast.plans.report_sql import (
     INGESTED_REPORTS_SQL,
     as_utc_wall_clock,
 )
-from snapcast.schema import CLEAN_COLUMNS, CLEAN_FIELDS, struct_of
+from snapcast.schema import CLEAN_FIELDS, struct_of
 from snapcast.session import scratch_path
 from snapcast.sources.report_lines import file_versions, ingest_lines, ingested_versions, skipped_files
+from snapcast.sources.report_table import ReportTable
 from snapcast.sources.tables import read_table
 
-LINEAGE = ["path", "arrived"]
-
 # Versions that arrived before this instant make the first build of the table in the merge job.
 MERGE_CUTOFF = dt.datetime(2020, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -79,43 +78,23 @@ def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The clean report table -----------------------------------------------------------------------
 
 
-def clean_rows(lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """Ingested and cleaned rows with their source version: the clean columns, then path, arrived."""
-    ingested = ingest_lines(lines, with_source=True, versions=versions)
-    return clean_reports(ingested).select(*CLEAN_COLUMNS, *LINEAGE)
-
-
-def write_clean_table(lines: DataFrame, table_path: str, skipped_path: str | None = None) -> None:
-    """Ingest, clean and write the report table; optionally write the skipped-file report too.
+def clean_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Whole job: raw report lines to the cleaned, typed report table, written for later jobs.
 
-    The file-version table (one row per file version) is computed once and cached for both
-    outputs; it is small next to the lines, and released when the writes are done.
+    ``target`` is the folder to write to, by default a new one under the session's checkpoint folder. Later jobs read the table with
+    ``ReportTable(spark, f"{target}/reports").read()``, without the raw lines; the report of skipped files lies beside it.
+    Running the job again publishes a new version; a run that fails leaves the last one in place.
     """
+    base = target or scratch_path(spark, "clean_table")
+    lines = _lines(spark, tables_dir)
     versions = file_versions(lines).persist()
     try:
-        clean_rows(lines, versions).write.mode("errorifexists").parquet(table_path)
-        if skipped_path:
-            skipped_files(lines, versions=versions).write.mode("errorifexists").parquet(skipped_path)
+        table = ReportTable(spark, os.path.join(base, "reports"))
+        number = table.merge(lines, changed=table.paths().unionByName(lines.select("path")), versions=versions)
+        skipped_files(lines, versions=versions).write.parquet(os.path.join(base, "skipped", f"version={number}"))
     finally:
         versions.unpersist()
-
-
-def read_clean_table(spark: SparkSession, table_path: str, with_lineage: bool = False) -> DataFrame:
-    """Read a written clean report table with its declared schema."""
-    schema = struct_of(CLEAN_FIELDS + (("path", "string"), ("arrived", "timestamp")))
-    table = spark.read.schema(schema).parquet(table_path)
-    return table if with_lineage else table.select(*CLEAN_COLUMNS)
-
-
-def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job: raw report lines to the cleaned, typed report table, written for later jobs.
-
-    Writes the table and the skipped-file report under the session's checkpoint folder and returns
-    the written table.
-    """
-    base = scratch_path(spark, "clean_table")
-    write_clean_table(_lines(spark, tables_dir), f"{base}/reports", f"{base}/skipped")
-    return read_clean_table(spark, f"{base}/reports")
+    return table.read()
 
 
 def country_series_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,30 +112,29 @@ def column_profile_from_files(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiling.column_report(clean_table(spark, tables_dir), ("state", "country"), top=20, bottom=5)
 
 
-def merge_versions(base: DataFrame, later_lines: DataFrame) -> DataFrame:
-    """Upsert a clean table (with lineage) with file versions that arrived after it was built.
-
-    Every path with a later version loses all its rows; the latest later version of each path
-    adds its rows when the ingest reads it. Only the later lines are parsed; the base rows are
-    filtered by an anti-join against the table of changed paths, one row per path.
-    """
-    changed = later_lines.select("path").distinct()
-    kept = base.join(changed, "path", "left_anti")
-    fresh = clean_rows(later_lines)
-    return kept.select(*CLEAN_COLUMNS, *LINEAGE).unionByName(fresh)
-
-
 def merged_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the clean table from versions before the cut-off, merge all later versions by path and
-    write the merged table; it equals the clean table built from all versions."""
-    base_dir = scratch_path(spark, "merged_revisions")
+    """Build the clean table from versions before the cut-off, then merge all later versions by path. Only the report dates of
+    files that arrived later are written again. The result equals the clean table built from all versions."""
     lines = _lines(spark, tables_dir)
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
-    write_clean_table(lines.where(F.col("arrived") < cutoff), f"{base_dir}/base")
-    base = read_clean_table(spark, f"{base_dir}/base", with_lineage=True)
-    merged = merge_versions(base, lines.where(F.col("arrived") >= cutoff))
-    merged.write.mode("errorifexists").parquet(f"{base_dir}/merged")
-    return read_clean_table(spark, f"{base_dir}/merged")
+    table = ReportTable(spark, scratch_path(spark, "merged_revisions"))
+    table.merge(lines.where(F.col("arrived") < cutoff))
+    table.merge(lines.where(F.col("arrived") >= cutoff))
+    return table.read()
+
+
+def monthly_versions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Whole job: publish the clean table anew for each month in which files arrived, under the name ``target``, and report what
+    each version changed. Months that ``target`` already has are left alone, so the job can be repeated after a stop."""
+    lines = _lines(spark, tables_dir)
+    table = ReportTable(spark, target or scratch_path(spark, "monthly_versions"))
+    month = F.trunc(utc_date("arrived"), "month")
+    published = {table.details(version)["label"] for version in table.versions()}
+    for (first,) in sorted(lines.select(month).distinct().collect()):
+        if str(first) not in published:
+            table.merge(lines.where(month == F.lit(first)), label=str(first))
+    changes = table.changes()
+    return changes.select("version", F.col("label").cast("date").alias("month"), "row_count", "added", "removed")
 
 
 def country_situation(spark: SparkSession, tables_dir: str) -> DataFrame:

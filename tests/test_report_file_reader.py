@@ -40,7 +40,7 @@ def test_folder_of_files_ingests_like_lines(spark):
     assert rows["US"].combinedKey == "Ormi, Losol, US" and rows["US"].reportedDate == dt.date(2020, 4, 15)
     assert rows["Italy "].reportedDate == dt.date(2020, 4, 16)
     reasons = {os.path.basename(r.path): r.reason for r in skipped_files(lines).collect()}
-    assert reasons == {"04-17-2020_extra.csv": "unknown header", "notes.txt": "not csv"}
+    assert reasons == {"04-17-2020_extra.csv": "unknown header", "notes.txt": "not csv", "04-19-2020.csv": "empty"}
     paths = {os.path.basename(r.path) for r in lines.select("path").distinct().collect()}
     assert "04-16-2020 (1).csv" in paths
 
