@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapcast.models import levels as L
 from snapcast.models import regression as R
 from snapcast.models import trees as T
 from snapcast.operators.series import daily_series, with_anchors
@@ -90,6 +91,18 @@ def country_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.grouped_backtest(country_series(spark, tables_dir), ["country"], BACKTEST_DAYS, max_iter=TREES, loss=LOSS)
 
 
+def next_four_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: every country's new cases for the next 28 days by one model of all countries, with its error and that of a
+    plain forecast over the last 28 days of each country, which both models were kept from."""
+    series = country_series(spark, tables_dir).select("country", "reportedDate", "new").persist()
+    try:
+        model_mae, naive_mae = L.backtest(series, BACKTEST_DAYS)
+    finally:
+        series.unpersist()
+    error = lambda x, name: F.lit(x).cast("double").alias(name)
+    return L.forecast_series(series, BACKTEST_DAYS).select("*", error(model_mae, "model_mae"), error(naive_mae, "naive_mae"))
+
+
 def forecast_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: raw report lines to the cleaned table, Italy's anchored series, boosted trees and
     the forecasts for days 200, 300, 400 and 500."""
