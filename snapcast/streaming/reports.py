@@ -26,6 +26,7 @@ later reads take the newest complete snapshot plus only the batch folders after
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,10 @@ from snapcast.operators.cleaning import clean_reports
 from snapcast.operators.series import daily_series
 from snapcast.schema import CLEAN_COLUMNS, INGESTED_COLUMNS, INGESTED_FIELDS, MEASURES, struct_of
 from snapcast.sources.report_lines import file_versions, latest_versions, parse_lines
+from snapcast.sources.storage import file_system, names_in, place_note, read_note
 
 _VERSION_COLS = ["path", "arrived", "ingester"]
+VERSION_KEY = ["path", "arrived", "batch_id"]
 
 
 class ReportStore:
@@ -99,39 +102,51 @@ class ReportStore:
 
     # reading --------------------------------------------------------------------------------
 
-    def _fs(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
     def _exists(self, spark: SparkSession, path: str) -> bool:
-        fs, hpath = self._fs(spark, path)
+        fs, hpath = file_system(spark, path)
         return bool(fs.exists(hpath))
 
     def _snapshot(self, spark: SparkSession) -> int | None:
         """Newest complete snapshot: the last batch id it covers, or None."""
-        base = os.path.join(self.root, "snapshots")
-        if not self._exists(spark, base):
-            return None
-        fs, hpath = self._fs(spark, base)
-        done = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and self._exists(spark, os.path.join(base, name, "versions", "_SUCCESS")):
-                done.append(int(name[len("upto="):]))
-        return max(done) if done else None
+        return self._last_complete(spark, "snapshots", "upto=", "versions")
+
+    def _last_complete(self, spark: SparkSession, folder: str, prefix: str, *inner: str) -> int | None:
+        """The greatest number among the subfolders ``<prefix><number>`` whose write has ended."""
+        base = os.path.join(self.root, folder)
+        names = [x for x in names_in(spark, base) if x.startswith(prefix)]
+        return max((int(x[len(prefix):]) for x in names if self._exists(spark, os.path.join(base, x, *inner, "_SUCCESS"))), default=None)
+
+    def first_batch(self, spark: SparkSession, checkpoint: str) -> int:
+        """The store's number for batch 0 of the stream with this checkpoint.
+
+        A checkpoint counts its batches from 0. So that a new one on a store that already has batches neither writes over them nor
+        is passed over as older than the snapshot, it is given a token and the store notes where its numbers begin.
+        """
+        token = read_note(spark, os.path.join(checkpoint, "store-token"))
+        if token is None:
+            if names_in(spark, os.path.join(checkpoint, "commits")):
+                return 0  # a stream that began before tokens were given
+            last = max(self._last_complete(spark, "versions", "batch_id=") or 0, self._snapshot(spark) or 0)
+            used = bool(names_in(spark, self._path("versions")) or names_in(spark, os.path.join(self.root, "snapshots")))
+            token = uuid.uuid4().hex
+            place_note(spark, os.path.join(self.root, "streams", token), str(last + 1 if used else 0))
+            place_note(spark, os.path.join(checkpoint, "store-token"), token)
+        first = read_note(spark, os.path.join(self.root, "streams", token))
+        if first is None:
+            raise ValueError(f"checkpoint {checkpoint} belongs to another store than {self.root}")
+        return int(first)
 
     def _log(self, spark: SparkSession, log: str) -> DataFrame | None:
-        """A log's rows: the newest snapshot's copy plus the batch folders after it."""
+        """A log's rows with their batch: the newest snapshot's copy (batch -1) plus the batch folders after it."""
         upto = self._snapshot(spark)
         parts = []
         if upto is not None:
-            parts.append(spark.read.parquet(os.path.join(self.root, "snapshots", f"upto={upto}", log)))
+            parts.append(spark.read.parquet(os.path.join(self.root, "snapshots", f"upto={upto}", log)).withColumn("batch_id", F.lit(-1)))
         if self._exists(spark, self._path(log)):
             batches = spark.read.parquet(self._path(log))
             if upto is not None:
                 batches = batches.where(F.col("batch_id") > F.lit(upto))
-            parts.append(batches.drop("batch_id"))
+            parts.append(batches)
         if not parts:
             return None
         out = parts[0]
@@ -140,21 +155,22 @@ class ReportStore:
         return out
 
     def _newest(self, spark: SparkSession) -> DataFrame:
+        """The newest version of each path. Of one that was delivered twice, the later batch counts."""
         versions = self._log(spark, "versions")
-        return versions.groupBy("path").agg(F.max("arrived").alias("arrived"))
+        return versions.groupBy("path").agg(F.max(F.struct("arrived", "batch_id")).alias("version")).select("path", "version.*")
 
     def current_rows(self, spark: SparkSession, with_lineage: bool = False) -> DataFrame:
         """The ingested report table: rows of the newest version of every path."""
         rows = self._log(spark, "rows")
         if rows is None:
             return _empty(spark, INGESTED_COLUMNS)
-        current = rows.join(self._newest(spark), ["path", "arrived"], "left_semi")
+        current = rows.join(self._newest(spark), VERSION_KEY, "left_semi")
         cols = INGESTED_COLUMNS + (["path", "arrived"] if with_lineage else [])
         return current.select(*cols)
 
     def current_contributions(self, spark: SparkSession) -> DataFrame:
         contrib = self._log(spark, "contrib")
-        return contrib.join(self._newest(spark), ["path", "arrived"], "left_semi")
+        return contrib.join(self._newest(spark), VERSION_KEY, "left_semi").drop("batch_id")
 
     def current_totals(self, spark: SparkSession) -> DataFrame:
         """Per cleaned country and report date: earliest date, sums of the measures, row count."""
@@ -174,14 +190,7 @@ class ReportStore:
 
     def published_series(self, spark: SparkSession) -> DataFrame:
         """The series written by the newest batch (requires ``keep_series``)."""
-        fs, hpath = self._fs(spark, self._path("series"))
-        done = [
-            int(st.getPath().getName()[len("batch_id="):])
-            for st in fs.listStatus(hpath)
-            if st.getPath().getName().startswith("batch_id=")
-            and fs.exists(self._fs(spark, os.path.join(st.getPath().toString(), "_SUCCESS"))[1])
-        ]
-        return spark.read.parquet(self._path("series", max(done)))
+        return spark.read.parquet(self._path("series", self._last_complete(spark, "series", "batch_id=")))
 
     def current_clean_rows(self, spark: SparkSession) -> DataFrame:
         return clean_reports(self.current_rows(spark)).select(*CLEAN_COLUMNS)
@@ -204,11 +213,9 @@ class ReportStore:
         newest = self._newest(spark)
         for log in ("rows", "contrib"):
             data = self._log(spark, log)
-            data.join(newest, ["path", "arrived"], "left_semi").write.mode("overwrite").parquet(
-                os.path.join(target, log)
-            )
-        versions = self._log(spark, "versions").join(newest, ["path", "arrived"], "left_semi")
-        versions.dropDuplicates(["path", "arrived"]).write.mode("overwrite").parquet(os.path.join(target, "versions"))
+            data.join(newest, VERSION_KEY, "left_semi").drop("batch_id").write.mode("overwrite").parquet(os.path.join(target, log))
+        versions = self._log(spark, "versions").join(newest, VERSION_KEY, "left_semi").drop("batch_id")
+        versions.write.mode("overwrite").parquet(os.path.join(target, "versions"))
         return upto
 
 
@@ -228,9 +235,10 @@ def start_report_stream(
 
     ``available_now`` processes what has arrived and stops (a scheduled run); otherwise it runs
     continuously with ``processing_time`` triggers. Restarting with the same checkpoint resumes
-    after the last committed batch.
+    after the last committed batch; a new checkpoint reads its source anew, which changes nothing that is already stored.
     """
-    writer = lines.writeStream.foreachBatch(store.apply_batch).option("checkpointLocation", checkpoint)
+    first = store.first_batch(lines.sparkSession, checkpoint)
+    writer = lines.writeStream.foreachBatch(lambda batch, number: store.apply_batch(batch, first + number)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -1,11 +1,15 @@
 import datetime as dt
 import os
+import shutil
 import tempfile
 
+import pytest
+
 from snapcast.operators.series import daily_series
 from snapcast.schema import LINES_DDL
 from snapcast.sources.report_lines import ingest_lines
 from snapcast.streaming import ReportStore, start_report_stream
+from snapcast.streaming.files import start_report_file_stream
 
 H4 = (
     "FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,"
@@ -91,3 +95,61 @@ def test_compaction_keeps_the_current_state(spark):
     store.apply_batch(spark.createDataFrame(LANDINGS[2], LINES_DDL), 2)
     all_lines = spark.createDataFrame([r for rows in LANDINGS for r in rows], LINES_DDL)
     assert _sorted(store.current_rows(spark)) == _sorted(ingest_lines(all_lines))
+
+
+def _deliver(folder, path, *cases):
+    """A made-up report file of one delivery."""
+    os.makedirs(os.path.dirname(f"{folder}/{path}"), exist_ok=True)
+    rows = [f",,s{k},Italy,2020-07-01 10:00:00,,,{n},0,0,{n},,," for k, n in enumerate(cases)]
+    with open(f"{folder}/{path}", "w") as file:
+        file.write("\n".join([H4, *rows]) + "\n")
+
+
+def _cases(store, spark):
+    return sorted(r.confirmed for r in store.current_rows(spark).collect())
+
+
+def test_a_new_delivery_replaces_the_file_it_revises(spark, tmp_path):
+    folder, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    store = ReportStore(str(tmp_path / "store"))
+    run = lambda checkpoint: start_report_file_stream(spark, folder, store, checkpoint).awaitTermination()
+    _deliver(folder, "d1/a/07-01-2020.csv", 5)
+    _deliver(folder, "d1/b/07-01-2020.csv", 1)
+    run(checkpoint)
+    assert _cases(store, spark) == [1, 5]
+    _deliver(folder, "d2/a/07-01-2020.csv", 8)
+    # a delivery may bring a file again as it was, with its old time
+    _deliver(folder, "d2/b/07-01-2020.csv", 1)
+    shutil.copystat(f"{folder}/d1/b/07-01-2020.csv", f"{folder}/d2/b/07-01-2020.csv")
+    run(checkpoint)
+    assert _cases(store, spark) == [1, 8]
+    store.compact(spark)
+
+    # a new checkpoint reads everything again, and what comes later still counts
+    run(str(tmp_path / "another"))
+    assert _cases(store, spark) == [1, 8]
+    _deliver(folder, "d3/a/07-02-2020.csv", 9)
+    run(str(tmp_path / "another"))
+    assert _cases(store, spark) == [1, 8, 9]
+    with pytest.raises(ValueError):
+        ReportStore(str(tmp_path / "other store")).first_batch(spark, checkpoint)
+
+
+@pytest.mark.parametrize("log", ["rows", "contrib", "versions"])
+def test_a_batch_stopped_after_any_write_is_repeated_whole(spark, tmp_path, monkeypatch, log):
+    store = ReportStore(str(tmp_path / "store"))
+    store.apply_batch(spark.createDataFrame(LANDINGS[0], LINES_DDL), 0)
+    before, plain = _sorted(store.current_rows(spark)), ReportStore._path
+
+    def stop(self, name, batch_id=None):
+        if name == log and batch_id == 1:
+            raise KeyboardInterrupt
+        return plain(self, name, batch_id)
+
+    monkeypatch.setattr(ReportStore, "_path", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.apply_batch(spark.createDataFrame(LANDINGS[1], LINES_DDL), 1)
+    monkeypatch.undo()
+    assert _sorted(store.current_rows(spark)) == before
+    store.apply_batch(spark.createDataFrame(LANDINGS[1], LINES_DDL), 1)
+    assert _sorted(store.current_rows(spark)) == _sorted(ingest_lines(spark.createDataFrame(LANDINGS[0] + LANDINGS[1], LINES_DDL)))
