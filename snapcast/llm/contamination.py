@@ -4,12 +4,15 @@ A passage may differ from a benchmark item by up to one edit per 20 bytes. Cut i
 than that, at least one piece must occur unchanged. Pieces are found through their first eight bytes in
 a whole batch of texts at once; each hit is confirmed by Myers' bit-parallel edit distance against the
 surrounding text. ASCII letter case and the kind of white space do not count as edits.
+
+Items of less than 32 bytes would match by chance if edits were allowed. They are found as they stand, between word borders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +23,11 @@ from snapcast.llm.words import LOWER, SPACES, chunks, text_bytes
 from snapcast.sources.tables import read_table
 
 BYTES_PER_EDIT = 20
-SHORTEST_ITEM = 32
+LEAST_BYTES_WITH_EDITS = 32
 ITEM_BYTES_AT_ONCE = 16 << 20
 SAME = np.where(SPACES, np.uint8(32), LOWER)
+# Bytes of words: ASCII letters and digits, and all characters beyond ASCII.
+WORD = np.array([x > 127 or chr(x).isalnum() for x in range(256)])
 HIT = "array<struct<item_id:bigint,start:bigint,end:bigint,edits:int>>"
 
 
@@ -52,7 +57,12 @@ class Pieces:
     """The pieces of a bounded set of benchmark items, ready for search in batches of texts."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        self.items = items
+        self.short: dict[bytes, list[int]] = {}
+        for name, text in items:
+            if len(text) < LEAST_BYTES_WITH_EDITS:
+                self.short.setdefault(text, []).append(name)
+        self.finder = None
+        self.items = items = [x for x in items if len(x[1]) >= LEAST_BYTES_WITH_EDITS]
         pieces = []
         for k, (_, text) in enumerate(items):
             cuts = np.linspace(0, len(text), len(text) // BYTES_PER_EDIT + 2).astype(int)
@@ -85,6 +95,19 @@ class Pieces:
         whole[whole] = runs[tail[whole]] == self.tails[piece[whole]]
         return found[whole], piece[whole]
 
+    def short_hits(self, data: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+        """Start, end and names of the short items in ``data``."""
+        if self.finder is None:
+            self.finder = ahocorasick.Automaton()
+            for text, names in self.short.items():
+                self.finder.add_word(text.decode("latin-1"), (len(text), names))
+            self.finder.make_automaton()
+        inside = WORD[data]
+        for last, (size, names) in self.finder.iter(data.tobytes().decode("latin-1")):
+            start, end = last + 1 - size, last + 1
+            if not (start and inside[start - 1] and inside[start] or end < len(data) and inside[end] and inside[last]):
+                yield start, end, names
+
     def passages(self, texts: pa.Array) -> list[list[dict]]:
         """The passages in each text: item, start and end in characters, number of edits."""
         data, starts = text_bytes(texts)
@@ -111,6 +134,12 @@ class Pieces:
                     size = np.count_nonzero((part[low + start : low + end] & 0xC0) != 0x80)
                     out[first + row[k]].append({"item_id": name, "start": before, "end": before + size, "edits": edits})
                     tried = (row[k], owner[k], low + end - len(item) // 2)
+            for row in range(last - first) if self.short else ():
+                text = part[edges[row] : edges[row + 1]]
+                places = np.cumsum((text & 0xC0) != 0x80)
+                for start, end, names in self.short_hits(text):
+                    span = {"start": int(places[start]) - 1, "end": int(places[end - 1]), "edits": 0}
+                    out[first + row] += [{"item_id": name, **span} for name in names]
         return out
 
 
@@ -126,11 +155,8 @@ def passages_in(pieces: Pieces, text: Column) -> Column:
 
 
 def item_blocks(items: DataFrame) -> Iterator[Pieces]:
-    """The usable items (item_id, text) in blocks of at most about 16 MB.
-
-    Items that are null or shorter than 32 bytes are left out, as they would match by chance.
-    """
-    usable = items.where(F.octet_length(F.trim("text")) >= SHORTEST_ITEM).select("item_id", F.trim("text").alias("text"))
+    """The items (item_id, text) in blocks of at most about 16 MB. Those that are null or blank are left out."""
+    usable = items.where(F.octet_length(F.trim("text")) > 0).select("item_id", F.trim("text").alias("text"))
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + 2 * size // ITEM_BYTES_AT_ONCE
     for block in range(blocks):
