@@ -31,9 +31,13 @@ def letters_only(text: Column) -> Column:
 
 
 def sequences(word: Column) -> Column:
-    """For each letter of a word, the up to four letters that end there."""
+    """For each letter of a word, the up to four letters that end there. A long word is split into its letters once."""
     start = lambda end: F.greatest(end - LONGEST_SEQUENCE + 1, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), F.length(word)), lambda end: F.substring(word, start(end), F.least(end, F.lit(LONGEST_SEQUENCE))))
+    size = lambda end: F.least(end, F.lit(LONGEST_SEQUENCE))
+    ends = F.sequence(F.lit(1), F.length(word))
+    short = F.transform(ends, lambda end: F.substring(word, start(end), size(end)))
+    split = F.transform(F.array(F.split(word, "")), lambda x: F.transform(ends, lambda end: F.array_join(F.slice(x, start(end), size(end)), "")))[0]
+    return F.when(F.length(word) <= LONGEST_WORD, short).otherwise(split)
 
 
 def ending(word: Column, size: int) -> Column:

@@ -26,6 +26,7 @@ KINDS = ("assign", "access", "hex", "random")
 SYMBOLS = 95
 LEAST_LOG_RATIO = 10.0
 TRAIN_TEXTS = 5_000
+MANY_SECRETS = 50
 SPANS = "array<struct<start:bigint,rank:int,end:bigint>>"
 
 
@@ -111,17 +112,22 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", to: st
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
-    """The text with each stretch of secrets replaced by ``mark``."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at"))
+    """The text with each stretch of secrets replaced by ``mark``. A text with many secrets is split into its characters once, so that
+    no part of it is looked up from the start."""
+    start = F.struct(F.array().cast("array<struct<start:bigint,size:bigint>>").alias("gaps"), F.lit(0).cast("bigint").alias("at"))
 
     def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+        gap = F.struct((state["at"] + 1).alias("start"), (span["start"] - state["at"]).alias("size"))
         new = (span["start"] >= state["at"]) & ((span["start"] > state["at"]) | (state["at"] == 0))
-        done = F.when(new, F.concat(state["done"], gap, F.lit(mark))).otherwise(state["done"])
-        return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
-
-    rest = lambda state: F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, add, rest)).otherwise(text)
+        gaps = F.when(new, F.array_append(state["gaps"], gap)).otherwise(state["gaps"])
+        return F.struct(gaps.alias("gaps"), F.greatest(state["at"], span["end"]).alias("at"))
+
+    rest = lambda state: F.array_append(state["gaps"], F.struct((state["at"] + 1).alias("start"), F.length(text).cast("bigint").alias("size")))
+    gaps = F.aggregate(secrets, start, add, rest)
+    few = F.transform(gaps, lambda gap: F.substring(text, gap["start"].cast("int"), gap["size"].cast("int")))
+    letters = F.array(F.split(text, ""))
+    many = F.transform(letters, lambda x: F.transform(gaps, lambda gap: F.array_join(F.slice(x, gap["start"].cast("int"), gap["size"].cast("int")), "")))[0]
+    return F.when(F.size(secrets) > MANY_SECRETS, F.array_join(many, mark)).when(F.size(secrets) > 0, F.array_join(few, mark)).otherwise(text)
 
 
 def labelled_strings(docs: DataFrame, texts: int = TRAIN_TEXTS) -> DataFrame:

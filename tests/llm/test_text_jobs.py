@@ -78,6 +78,16 @@ def test_passages_are_found_with_a_few_edits(spark):
     assert contamination.without_passages(documents(spark, rows), items).count() == len(rows) - 2
 
 
+def test_short_items_are_found_between_word_borders(spark):
+    # Made-up items: of 10 bytes, of a single word, beyond ASCII, and two with the same text.
+    items = {1: "Ab cd, ef?", 2: "zurpen", 3: "ärger", 4: "zurpen", 5: " "}
+    rows = ["é AB\ncd, ef? x", "zurpen zurpens xzurpen,zurpen", "Verärger ärger", "ab cd ef", *ODD]
+    table = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    got = sorted((r.doc_id, r.item_id, r.start, r.end) for r in contamination.find_passages(documents(spark, rows), table).collect())
+    want = [(0, 1, 2, 12), (2, 3, 9, 14)] + [(1, k, a, a + 6) for k in (2, 4) for a in (0, 23)]
+    assert got == sorted(want)
+
+
 def test_packing_is_gapless_and_close_to_full(spark):
     some = random.Random(5)
     lengths = [some.choice([some.randint(1, 100), 40, 100]) for _ in range(2000)] + [None, 0]
@@ -121,6 +131,20 @@ def test_secrets_match_the_patterns_and_random_strings(spark):
     assert {r.doc_id: r.t for r in clean.collect()}[2] == "key [secret] baran_cesel_ditim_fovok"
 
 
+def test_many_secrets_are_replaced_in_one_text(spark):
+    # Made-up credentials, so many that the text is read by characters, next to a text with few.
+    rows = [" é".join(f"token={k:08d}" for k in range(n)) + end for n, end in ((3, ""), (60, " ok"), (3000, "ü"))]
+    found = secrets.find_secrets(documents(spark, rows), [0.0] * 95 * 95)
+    got = {r.doc_id: r.t for r in found.select("doc_id", secrets.redacted(found["text"], found["secrets"]).alias("t")).collect()}
+    assert got == {k: re.sub("token=[0-9]+", "[secret]", text) for k, text in enumerate(rows)}
+
+
+def test_long_words_give_the_same_letter_sequences(spark):
+    words = ["äbc", "xyz" * 30, "a"]
+    got = documents(spark, words).select("text", language.sequences(language.F.col("text")).alias("s")).collect()
+    assert all(r.s == [r.text[max(0, k - 4) : k] for k in range(1, len(r.text) + 1)] for r in got)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     rules = spark.createDataFrame([("block", "net", "/"), ("allow", "a.net", "/x/"), ("block", None, "/")], "verdict string, host string, path string")
     urls = ["http://B.a.net/x/1?q", "http://a.net/y", "http://ba.net/x/", "http://net.org/", None, "a.net/x/"]
