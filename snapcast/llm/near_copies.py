@@ -40,6 +40,7 @@ FIRST_BANDS = 8
 # Texts of up to so many words are compared completely.
 SHORT_WORDS = 50
 LEAST_RUNS = 16
+SENT_IDS = 1 << 20
 
 
 def word_runs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -232,14 +233,20 @@ def pairs_by_rare_runs(words: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def words_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and the packed words of each text in ``rows`` (id, text) whose id is in ``ids``."""
-    return kept(rows.join(ids, "id", "left_semi").select("id", packed_words("text").alias("words")).dropDuplicates(["id"]))
+    """``id`` and the packed words of each text in ``rows`` (id, text) whose id is in ``ids``. Up to ``SENT_IDS`` ids go to every task, so
+    that texts stay where they are; with more, the packed words are shuffled, not the texts."""
+    ids = kept(ids.distinct())
+    if ids.count() <= SENT_IDS:
+        found = rows.join(F.broadcast(ids), "id", "left_semi").select("id", packed_words("text").alias("words"))
+    else:
+        found = rows.select("id", packed_words("text").alias("words")).join(ids, "id", "left_semi")
+    return kept(found.dropDuplicates(["id"]))
 
 
 def alike(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The links (a, b) among ``pairs`` (id, head) of texts in ``rows``: those whose alignment reaches the limit."""
     pairs = kept(pairs)
-    words = words_of(rows, pairs.select(F.explode(F.array("id", "head")).alias("id")).distinct())
+    words = words_of(rows, pairs.select(F.explode(F.array("id", "head")).alias("id")))
     pairs = pairs.join(words, "id").join(words.select(F.col("id").alias("head"), F.col("words").alias("others")), "head")
     return kept(pairs.where(similarity("words", "others") >= SIMILARITY).select(F.col("id").alias("a"), F.col("head").alias("b")))
 
@@ -263,7 +270,7 @@ def alike_groups(texts: DataFrame, rows: DataFrame) -> DataFrame:
     apart = others.where("n > 2").join(found.toDF("id", "head"), ["id", "head"], "left_anti").select("bucket").distinct()
     links = links.unionByName(found)
     crowded = members.join(apart, "bucket", "left_semi").select("id")
-    compared = words_of(rows, crowded.unionByName(texts.where("short").select("id")).distinct())
+    compared = words_of(rows, crowded.unionByName(texts.where("short").select("id")))
     return connected_components(links.unionByName(alike(pairs_by_rare_runs(compared, groups), rows)))
 
 
