@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from snapcast.llm.components import connected_components
 from snapcast.llm.tables import kept
-from snapcast.llm.words import followed, mixed, slices, word_hashes
+from snapcast.llm.words import chunks, followed, mixed, slices, word_hashes
 from snapcast.sources.tables import read_table
 
 RUN_WORDS = 5
@@ -40,6 +41,7 @@ FIRST_BANDS = 8
 # Texts of up to so many words are compared completely.
 SHORT_WORDS = 50
 LEAST_RUNS = 16
+RUNS_AT_ONCE = 1 << 17
 SENT_IDS = 1 << 20
 
 
@@ -167,30 +169,35 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([aligned_similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
 
-def unpacked(words: pa.Array, texts: int = 256):
-    """The runs of texts given as packed words, and where each text's start, for so many texts at a time."""
-    for k in range(0, len(words), texts):
-        packed = [np.frombuffer(x, "<u4").astype(np.uint64) for x in words.slice(k, texts).to_pylist()]
-        yield word_runs(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
+def unpacked(words: pa.Array):
+    """Texts given as packed words, some at a time: first and last text, their runs with repeated ones numbered, and where each text's start."""
+    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False) // 4 + PARITY_BITS // 4
+    for first, last in chunks(np.concatenate([[0], np.cumsum(sizes)]), RUNS_AT_ONCE):
+        packed = [np.frombuffer(x, "<u4").astype(np.uint64) for x in words.slice(first, last - first).to_pylist()]
+        runs, starts = word_runs(np.concatenate(packed), np.cumsum([0, *map(len, packed)]))
+        yield first, last, labelled_occurrences(runs, starts), starts
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def runs_of(words: pa.Array) -> pa.Array:
-    """All runs of each text given as packed words, repeated ones numbered."""
-    sizes, found = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
-    for runs, starts in unpacked(words):
-        sizes.append(np.diff(starts))
-        found.append(labelled_occurrences(runs, starts).view(np.int64))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(found)))
+def run_rows(words: DataFrame) -> DataFrame:
+    """``id``, ``size`` and ``run``: a row for each run of the texts in ``words`` (id, words), with the number of all the text's runs."""
+
+    def rows(batches):
+        for batch in batches:
+            for first, last, runs, starts in unpacked(batch.column(1)):
+                sizes = np.diff(starts)
+                owner = pa.array(np.repeat(np.arange(first, last), sizes))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), pa.array(np.repeat(sizes, sizes)), pa.array(runs.view(np.int64))], ["id", "size", "run"])
+
+    return words.select("id", "words").mapInArrow(rows, f"id {words.schema['id'].dataType.simpleString()}, size bigint, run bigint")
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def parity_bits(words: pa.Array) -> pa.Array:
     """For each text a row of bits, each telling if an odd number of its runs fall there by hash."""
     values = [np.zeros(0, np.int64)]
-    for runs, starts in unpacked(words):
+    for _, _, runs, starts in unpacked(words):
         row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        cell = (mixed(labelled_occurrences(runs, starts)) % np.uint64(PARITY_BITS)).astype(np.int64)
+        cell = (mixed(runs) % np.uint64(PARITY_BITS)).astype(np.int64)
         odd = np.bincount(row * PARITY_BITS + cell, minlength=(len(starts) - 1) * PARITY_BITS) % 2
         values.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
     return pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(np.concatenate(values)))
@@ -201,8 +208,7 @@ def rare_runs(words: DataFrame) -> DataFrame:
 
     Many runs occur in exactly the same texts; one of them stands for all, so a pair is not made once for each run it shares.
     """
-    runs = words.select("id", runs_of("words").alias("runs"))
-    runs = runs.select("id", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    runs = run_rows(words)
     shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("id")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "run"))

@@ -122,7 +122,7 @@ class Encoder:
     afresh when it takes more than about ``REMEMBERED_BYTES``.
     """
 
-    REMEMBERED_BYTES = 48 << 20
+    REMEMBERED_BYTES = 24 << 20
     ENTRY_BYTES = 120
 
     def __init__(self, definition: str, end: int):

@@ -46,8 +46,10 @@ def chunks(starts: np.ndarray, size: int = CHUNK_BYTES):
 
 
 def slices(texts: pa.Array, size: int = CHUNK_BYTES):
-    """``texts`` in parts of about ``size`` bytes, so that what is computed from a part stays small however long the texts are."""
-    for first, last in chunks(text_bytes(texts)[1], size):
+    """``texts`` in parts of about ``size`` bytes, each text counting as half a kilobyte more, so that what is computed from a part stays
+    small however long or many the texts are."""
+    starts = text_bytes(texts)[1]
+    for first, last in chunks(starts + 512 * np.arange(len(starts)), size):
         yield texts.slice(first, last - first)
 
 
