@@ -18,7 +18,8 @@ def _jobs():
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in MLLIB_FITS:
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters) == ["spark", "tables_dir"] and "tuple" not in str(sig.return_annotation):
+            optional = all(p.default is not p.empty for p in list(sig.parameters.values())[2:])
+            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and optional and "tuple" not in str(sig.return_annotation):
                 out.append(fn)
     return out
 
