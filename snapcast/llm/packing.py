@@ -9,8 +9,10 @@ Items then take their places by their rank among the items of their length.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapcast.llm.tables import free_name, kept
-from snapcast.llm.words import SPACES, chunks, span_hashes, text_bytes
+from snapcast.llm.words import SPACES, chunks, slices, span_hashes, text_bytes
 from snapcast.sources.tables import read_table
 
 CAPACITY = 1024
@@ -190,6 +192,27 @@ class Encoder:
 ENCODERS: dict = {}
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as far as its C library can: Spark goes on using a worker for other jobs."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def pieces_of(ids: np.ndarray, starts: np.ndarray, capacity: int) -> pa.Array:
+    """The pieces of each text, given all ids in a row and where each text starts."""
+    lengths = np.diff(starts)
+    number = -(-lengths // capacity)
+    edges = np.concatenate([[0], np.cumsum(number)])
+    piece = np.arange(edges[-1]) - np.repeat(edges[:-1], number)
+    short = lengths - (number - 1) * capacity
+    start = np.where(piece > 0, np.repeat(short, number) + (piece - 1) * capacity, 0)
+    borders = np.append(start + np.repeat(starts[:-1], number), starts[-1])
+    raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(piece), [None, pa.py_buffer(borders * 4), pa.py_buffer(ids)])
+    columns = [pa.array(piece, pa.int32()), pa.array(start), pa.array(np.diff(borders)), raw.cast(pa.binary())]
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"]))
+
+
 def token_pieces(definition: str, text: Column, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> Column:
     """The token ids of a text and the ``end`` id, cut into pieces: piece number, start, length and ids
     (unsigned 32-bit, little-endian). Only the first of several pieces may be shorter than
@@ -197,23 +220,18 @@ def token_pieces(definition: str, text: Column, capacity: int = CAPACITY, end: i
     content of a byte-level BPE tokenizer's file."""
 
     @F.arrow_udf(PIECE)
-    def cut(texts: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if (definition, end) not in ENCODERS:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             ENCODERS[definition, end] = Encoder(definition, end)
-        ids, starts = ENCODERS[definition, end].encode(texts)
-        lengths = np.diff(starts)
-        number = -(-lengths // capacity)
-        edges = np.concatenate([[0], np.cumsum(number)])
-        piece = np.arange(edges[-1]) - np.repeat(edges[:-1], number)
-        short = lengths - (number - 1) * capacity
-        start = np.where(piece > 0, np.repeat(short, number) + (piece - 1) * capacity, 0)
-        borders = np.append(start + np.repeat(starts[:-1], number), starts[-1])
-        raw = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(piece), [None, pa.py_buffer(borders * 4), pa.py_buffer(ids.tobytes())]
-        )
-        columns = [pa.array(piece, pa.int32()), pa.array(start), pa.array(np.diff(borders)), raw.cast(pa.binary())]
-        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"]))
+        encoder = ENCODERS[definition, end]
+        try:
+            for texts in batches:
+                for part in slices(texts):
+                    yield pieces_of(*encoder.encode(part), capacity)
+        finally:
+            encoder.forget()
+            return_memory()
 
     return cut(text)
 
