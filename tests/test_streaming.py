@@ -135,7 +135,7 @@ def test_a_new_delivery_replaces_the_file_it_revises(spark, tmp_path):
         ReportStore(str(tmp_path / "other store")).first_batch(spark, checkpoint)
 
 
-@pytest.mark.parametrize("log", ["rows", "contrib", "versions"])
+@pytest.mark.parametrize("log", ["rows", "contrib", "countries", "versions"])
 def test_a_batch_stopped_after_any_write_is_repeated_whole(spark, tmp_path, monkeypatch, log):
     store = ReportStore(str(tmp_path / "store"))
     store.apply_batch(spark.createDataFrame(LANDINGS[0], LINES_DDL), 0)
@@ -153,3 +153,51 @@ def test_a_batch_stopped_after_any_write_is_repeated_whole(spark, tmp_path, monk
     assert _sorted(store.current_rows(spark)) == before
     store.apply_batch(spark.createDataFrame(LANDINGS[1], LINES_DDL), 1)
     assert _sorted(store.current_rows(spark)) == _sorted(ingest_lines(spark.createDataFrame(LANDINGS[0] + LANDINGS[1], LINES_DDL)))
+
+
+def _plain_files(folder):
+    return [os.path.join(at, x) for at, _, names in os.walk(folder) for x in names if x.endswith(".parquet")]
+
+
+def test_a_batch_recomputes_the_series_of_its_countries_only(spark, tmp_path):
+    store = ReportStore(str(tmp_path / "store"), keep_series=True)
+    apply = lambda rows, n: store.apply_batch(spark.createDataFrame(rows, LINES_DDL), n)
+    series = lambda: {(r.country, r.reportedDate.day, r.confirmed, r.day, r.new) for r in store.published_series(spark).collect()}
+    apply(_file("m/07-02-2020.csv", _t(3), [("a", "Italy", 9), ("a", "Spain", 7)]) + _file("m/07-03-2020.csv", _t(4), [("a", "France", 6)]), 0)
+    assert series() == {("Italy", 2, 9, 1, 9), ("Spain", 2, 7, 1, 7), ("France", 3, 6, 1, 6)}
+
+    # What France has contributed is overwritten with made-up bytes that no reader accepts.
+    share = spark.sql("select cast(pmod(crc32('France'), 64) as int)").first()[0]
+    shares = {spark.sql(f"select cast(pmod(crc32('{c}'), 64) as int)").first()[0] for c in ("Italy", "Spain")}
+    assert share not in shares
+    spoiled = _plain_files(tmp_path / "store" / "contrib" / "batch_id=0" / f"share={share}")
+    kept = {path: open(path, "rb").read() for path in spoiled}
+    for path in spoiled:
+        os.remove(f"{os.path.dirname(path)}/.{os.path.basename(path)}.crc")
+        with open(path, "wb") as file:
+            file.write(b"unreadable" * 10)
+
+    # A late file moves Italy's later day; a revision takes Spain out of the only file it was in.
+    apply(_file("m/07-01-2020.csv", _t(5), [("a", "Italy", 5)]), 1)
+    assert series() == {("Italy", 1, 5, 1, 5), ("Italy", 2, 9, 2, 4), ("Spain", 2, 7, 1, 7), ("France", 3, 6, 1, 6)}
+    apply(_file("m/07-02-2020.csv", _t(6), [("a", "Italy", 8)]), 2)
+    expected = {("Italy", 1, 5, 1, 5), ("Italy", 2, 8, 2, 3), ("France", 3, 6, 1, 6)}
+    assert spoiled and series() == expected
+
+    for path, data in kept.items():
+        with open(path, "wb") as file:
+            file.write(data)
+    assert _sorted(store.published_series(spark)) == _sorted(store.current_series(spark))
+    store.compact(spark)
+    assert series() == expected
+    apply([("m/notes.txt", 1, "hello", _t(7))], 3)
+    assert series() == expected
+    apply(_file("m/07-04-2020.csv", _t(7), [("a", "France", 8)]), 4)
+    assert series() == expected | {("France", 4, 8, 2, 2)}
+
+
+def test_series_left_out_for_a_while_are_written_whole_again(spark, tmp_path):
+    keeping, plain = ReportStore(str(tmp_path / "store"), keep_series=True), ReportStore(str(tmp_path / "store"))
+    for n, (store, rows) in enumerate(zip((keeping, plain, keeping), LANDINGS)):
+        store.apply_batch(spark.createDataFrame(rows, LINES_DDL), n)
+    assert _sorted(keeping.published_series(spark)) == _sorted(keeping.current_series(spark))
