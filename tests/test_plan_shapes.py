@@ -1,19 +1,19 @@
-"""Every job's physical plan: no cross joins anywhere, and Python only in the tree trainers."""
+"""Every job's physical plan: no cross joins anywhere, and Python only in the tree trainers and the repair of counts."""
 
 import inspect
 
 import pytest
 
-from snapcast.plans import checks, forecast, report_files, report_tables, series
+from snapcast.plans import checks, forecast, incidence, repair, report_files, report_tables, series
 
 # Jobs that fit MLlib trees take about a minute each; their plans are checked elsewhere.
 MLLIB_FITS = {"italy_fit_scores", "italy_training_rmse", "italy_forecast", "forecast_from_files"}
-PYTHON_ALLOWED = {"country_forecasts", "location_forecasts", "country_backtest"}
+PYTHON_ALLOWED = {"country_forecasts", "location_forecasts", "country_backtest", "repaired_location_counts"}
 
 
 def _jobs():
     out = []
-    for mod in (report_files, report_tables, series, checks, forecast):
+    for mod in (report_files, report_tables, series, checks, forecast, incidence, repair):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in MLLIB_FITS:
                 continue
