@@ -121,20 +121,23 @@ def with_anchors(
 
     For a key with n series rows the anchors have day = n + offset + i, i = 0 .. count-1, zero
     measures and NULL dates. n is the row count, not the largest day, so anchors can overlap a very
-    sparse series. ``count=0`` adds nothing.
+    sparse series. ``count=0`` adds nothing. The key's last row brings its anchors along, so the series is computed once.
     """
     keys = _keys(keys)
     if count <= 0:
         return series
-    sizes = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    first = (F.col("_n") + F.lit(offset)).cast("int")
-    days = F.explode(F.sequence(first, first + F.lit(count - 1)))
-    anchors = sizes.select(*keys, days.alias("day"))
     types = dict(series.dtypes)
-    fill = {c: F.lit(0).cast(types[c]) for c in zero_cols}
-    fill.update({c: F.lit(None).cast(types[c]) for c in null_cols})
-    anchors = anchors.withColumns(fill).select(*series.columns)
-    return series.unionByName(anchors)
+    of_key = Window.partitionBy(*keys)
+    counted = series.withColumns({"_n": F.count(F.lit(1)).over(of_key), "_nth": F.row_number().over(of_key.orderBy("day"))})
+    first = (F.col("_n") + F.lit(offset)).cast("int")
+
+    def anchor(day: Column) -> Column:
+        values = {k: F.col(k) for k in keys} | {"day": day} | {c: F.lit(0) for c in zero_cols} | {c: F.lit(None) for c in null_cols}
+        return F.struct(*(values[c].cast(types[c]).alias(c) for c in series.columns))
+
+    row = F.array(F.struct(*series.columns))
+    anchors = F.transform(F.sequence(first, first + F.lit(count - 1)), anchor)
+    return counted.select(F.inline(F.when(F.col("_nth") == F.col("_n"), F.concat(row, anchors)).otherwise(row)))
 
 
 def series_starts(series: DataFrame, keys: Sequence[str] | str = ("country",), date_col: str = "reportedDate") -> DataFrame:

@@ -64,3 +64,8 @@ def test_increments_sum_to_last_total(spark, medium_dir):
     sums = {r.country: r.s for r in series.groupBy("country").agg({"new": "sum"}).withColumnRenamed("sum(new)", "s").collect()}
     last = {r.country: r.last_confirmed for r in plans.start_dates(spark, medium_dir).collect()}
     assert sums == last
+
+
+def test_anchors_come_from_a_single_pass_over_the_reports(spark, small_dir):
+    plan = plans.anchored_series(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
