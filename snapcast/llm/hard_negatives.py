@@ -21,6 +21,7 @@ from snapcast.llm.tables import kept
 SHARD_VECTORS = 8192
 BLOCK_ANCHORS = 1024
 FOCUS = 6
+SCORED_AT_ONCE = 64
 LOWEST, HIGHEST = -(1 << 62), 1 << 62
 
 FOUND = "id bigint, band int, near bigint, score bigint"
@@ -77,7 +78,7 @@ def build_shards(rows: DataFrame) -> DataFrame:
 
 
 def feasible(direction: np.ndarray, cosine: float, places: np.ndarray, values: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Places of the vectors whose largest coordinates, as far as ``direction`` has them, allow an angle with at least this cosine."""
+    """Places of all vectors at an angle with at least this cosine, and of some others: those that ``direction``'s largest coordinates don't rule out."""
     if cosine <= 0:
         return np.arange(len(points))
     focus = np.argsort(-np.abs(direction))[:FOCUS]
@@ -86,6 +87,8 @@ def feasible(direction: np.ndarray, cosine: float, places: np.ndarray, values: n
     first = np.array([np.searchsorted(values[f], x, "left") for f, x in zip(focus, low)])
     last = np.array([np.searchsorted(values[f], x, "right") for f, x in zip(focus, high)])
     shortest = int(np.argmin(last - first))
+    if 4 * np.prod((last - first) / max(1, len(points))) > 1:
+        return np.arange(len(points))  # the lists narrow too little to be worth more than the inner products
     left = places[focus[shortest], first[shortest] : last[shortest]]
     for k in np.argsort(last - first)[1:]:
         value = points[left, focus[k]]
@@ -107,13 +110,17 @@ def search_shard(shard: dict, anchors: pa.RecordBatch, same: bool, most: int):
     none = np.zeros(len(ids), bool)
     lows, highs = anchors.column("low").to_pylist(), anchors.column("high").to_pylist()
     for k, (own, label) in enumerate(zip(anchors.column("id").to_pylist(), anchors.column("label").to_pylist())):
+        if in_doubles and k % SCORED_AT_ONCE == 0:
+            products = asked[k : k + SCORED_AT_ONCE].astype(float) @ exact.T
         if not lows[k]:
             continue
         bound = min(lows[k]) / max(sizes[k] * shard["longest"], 1e-300)
         at = feasible(directions[k], bound - 1e-9, places, values, points)
         alike = of_label.get(label, none)[at]
         at = at[(alike if same else ~alike) & (ids[at] != own)]
-        score = (exact[at] @ asked[k].astype(float)).astype(np.int64) if in_doubles else vectors[at] @ asked[k]
+        score = products[k % SCORED_AT_ONCE, at].astype(np.int64) if in_doubles else vectors[at] @ asked[k]
+        wanted = (score >= min(lows[k])) & (score <= max(highs[k]))
+        at, score = at[wanted], score[wanted]
         order = np.lexsort((ids[at], -score))
         at, score = at[order], score[order]
         for band, (low, high) in enumerate(zip(lows[k], highs[k])):
@@ -128,7 +135,8 @@ def search(shards: DataFrame, anchors: DataFrame, same: bool, most: int) -> Data
     blocks = -(-max(1, anchors.count()) // BLOCK_ANCHORS)
     packed = anchors.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "label", "vector", "low", "high")).alias("anchors"))
     low, high = shards.agg(F.coalesce(F.min("shard"), F.lit(0)), F.coalesce(F.max("shard"), F.lit(0))).first()
-    pairs = packed.select("anchors", F.explode(F.sequence(F.lit(low), F.lit(high))).alias("shard")).join(shards, "shard").select("anchors", *shards.columns)
+    # Spark takes arrays for short when it estimates sizes, so without the hint it may send a whole side to every task.
+    pairs = packed.select("anchors", F.explode(F.sequence(F.lit(low), F.lit(high))).alias("shard")).join(shards.hint("merge"), "shard").select("anchors", *shards.columns)
 
     def look(batches):
         for batch in batches:
@@ -179,7 +187,7 @@ def mine_hard_negatives(
     whole = kept(whole_vectors(rows, scale, key, label, vector))
     shards = build_shards(whole)
     wanted = anchors.select(F.col(key).cast("bigint").alias("id")).distinct()
-    asked = kept(whole.join(wanted, "id"))
+    asked = kept(whole.hint("merge").join(wanted, "id"))
     open_band = asked.withColumns({"low": F.array(F.lit(LOWEST)), "high": F.array(F.lit(HIGHEST))})
     near = kept(best_in_bands(shards, open_band, True, positives).select("id", F.col("near").alias("positive_id"), F.col("score").alias("positive_score")))
     bands = near.where("positive_score >= 0").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("positive_score", "positive_id"))).alias("near"))

@@ -50,3 +50,10 @@ def test_pruning_keeps_every_vector_within_the_angle():
 def test_empty_tables_have_no_rows(spark):
     rows = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert hard_negatives.mine_hard_negatives(rows, rows).count() == 0
+
+
+def test_vectors_are_not_sent_to_every_task(spark):
+    rows = spark.range(200).selectExpr("id", "'x' as label", "array(id, 1L) as vector", f"array({hard_negatives.LOWEST}) as low", f"array({hard_negatives.HIGHEST}) as high")
+    found = hard_negatives.search(hard_negatives.build_shards(rows.select("id", "label", "vector")), rows.where("id < 50"), True, 5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 250
