@@ -14,11 +14,15 @@ from snapcast.operators.cleaning import COUNTRY_ALIASES, COUNTRY_CONTAINS, clean
 def duplicate_rows(df: DataFrame, columns: Iterable[str] | None = None, col: str = "copies") -> DataFrame:
     """Distinct rows that occur two or more times, with their number of copies.
 
-    NULL equals NULL for this purpose (grouping semantics). The count is combined map-side, so a
+    NULL equals NULL for this purpose (grouping semantics). Rows are first counted by a hash alone, so tasks
+    hold whole rows only of hashes that occur again. Both counts are combined map-side, so a
     row repeated very often is summed in every task before the shuffle.
     """
     cols = list(columns) if columns is not None else df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(col)).where(F.col(col) >= 2)
+    mark = F.xxhash64(F.lit(0), *(c for c, kind in df.select(*cols).dtypes if "map<" not in kind))
+    again = df.groupBy(mark.alias("mark")).agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
+    rows = df.select(*cols).join(again, mark == again["mark"], "left_semi")
+    return rows.groupBy(*cols).agg(F.count(F.lit(1)).alias(col)).where(F.col(col) >= 2)
 
 
 def report_lag_histogram(df: DataFrame, time_col: str = "lastUpdate", date_col: str = "reportedDate") -> DataFrame:

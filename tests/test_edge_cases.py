@@ -187,3 +187,12 @@ def test_totals_of_all_null_values_are_null(spark):
     )
     got = [tuple(r) for r in snapshot_totals(df).collect()]
     assert got == [("A", d, dt.date(2020, 4, 1), None, 1, None, None, 2)]
+
+
+def test_duplicate_rows_hold_whole_rows_only_of_repeated_hashes(spark):
+    from snapcast.operators.audit import duplicate_rows
+
+    df = spark.createDataFrame([(0.0, None), (-0.0, None), (None, "a"), (None, "a"), (1.0, "a"), (float("nan"), "b"), (float("nan"), "b")], "x double, y string")
+    dups = duplicate_rows(df)
+    assert sorted(map(str, dups.select("x", "y", "copies").collect())) == ["Row(x=0.0, y=None, copies=2)", "Row(x=None, y='a', copies=2)", "Row(x=nan, y='b', copies=2)"]
+    assert "LeftSemi" in dups._jdf.queryExecution().optimizedPlan().toString()
