@@ -56,6 +56,12 @@ def _share(country: Column) -> Column:
     return F.pmod(F.crc32(country), F.lit(COUNTRY_SHARES)).cast("int").alias("share")
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """``lines`` in at least as many parts as the cluster has cores."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores)
+
+
 class ReportStore:
     """A folder holding the version, row and contribution logs of a report stream.
 
@@ -79,14 +85,17 @@ class ReportStore:
 
         The version log is written last. It marks the batch as complete: readers and compaction
         ignore the rows of a batch without it, and a restart writes such a batch again.
+
+        The lines of a batch are spread over all cores, even where they arrive in one file, and stay where they are: the table
+        of file versions, one short row each, is made once and goes to every task.
         """
-        batch = batch.persist()
+        batch = _spread(batch).persist()
+        versions = file_versions(batch).coalesce(batch.sparkSession.sparkContext.defaultParallelism).persist()
         try:
-            versions = file_versions(batch)
             newest = latest_versions(versions).where(F.col("ingester").isNotNull())
             data = batch.where(F.col("line_no") > 1).select("path", "arrived", "line")
             tagged = data.join(
-                newest.select("path", "arrived", "ingester", file_date(F.col("name")).alias("reportedDate")),
+                F.broadcast(newest.select("path", "arrived", "ingester", file_date(F.col("name")).alias("reportedDate"))),
                 ["path", "arrived"],
                 "inner",
             )
@@ -101,6 +110,7 @@ class ReportStore:
             finally:
                 rows.unpersist()
         finally:
+            versions.unpersist()
             batch.unpersist()
         if self.keep_series:
             self._publish_series(batch.sparkSession, batch_id)

@@ -201,3 +201,19 @@ def test_series_left_out_for_a_while_are_written_whole_again(spark, tmp_path):
     for n, (store, rows) in enumerate(zip((keeping, plain, keeping), LANDINGS)):
         store.apply_batch(spark.createDataFrame(rows, LINES_DDL), n)
     assert _sorted(keeping.published_series(spark)) == _sorted(keeping.current_series(spark))
+
+
+def test_a_batch_in_one_file_is_spread_over_the_cores(spark):
+    base = tempfile.mkdtemp(prefix="snapcast-stream-")
+    rows = [x for k in range(60) for x in _file(f"{k}/07-01-2020.csv", _t(2), [("a", "Italy", k)])]  # made up for the test
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        store = _run(spark, [rows], base, 1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    cores = spark.sparkContext.defaultParallelism
+    for log in ("rows", "versions"):
+        parts = [x for x in os.listdir(os.path.join(base, "store", log, "batch_id=0")) if x.startswith("part-")]
+        assert min(2, cores) <= len(parts) <= cores
+    assert store.current_rows(spark).count() == 60
