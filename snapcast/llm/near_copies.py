@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from snapcast.llm.components import connected_components
 from snapcast.llm.tables import kept
-from snapcast.llm.words import chunks, followed, mixed, slices, word_hashes
+from snapcast.llm.words import HASHED_BYTES, chunks, followed, mixed, return_memory, slices, word_hashes
 from snapcast.sources.tables import read_table
 
 RUN_WORDS = 5
@@ -104,13 +104,14 @@ def sketch_bands(runs: np.ndarray, labelled: np.ndarray, starts: np.ndarray) ->
 def bands_of(texts: pa.Array) -> pa.Array:
     """The band hashes of each text; none for a text without words."""
     sizes, values = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
-    for part in slices(texts):
+    for part in slices(texts, HASHED_BYTES):
         runs, starts = word_runs(*word_hashes(part))
         full = np.diff(starts) > 0
         sizes.append(np.where(full, BANDS, 0))
         if full.any():
             filled = np.append(starts[:-1][full], starts[-1])
             values.append(sketch_bands(runs, labelled_occurrences(runs, filled), filled).ravel().view(np.int64))
+    return_memory()
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(values)))
 
 
@@ -118,10 +119,11 @@ def bands_of(texts: pa.Array) -> pa.Array:
 def packed_words(texts: pa.Array) -> pa.Array:
     """Each text's word hashes, shortened to 32 bits, as one value."""
     found = []
-    for part in slices(texts):
+    for part in slices(texts, HASHED_BYTES):
         words, starts = word_hashes(part)
         small = (words >> np.uint64(32)).astype("<u4")
         found += [small[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+    return_memory()
     return pa.array(found, pa.binary())
 
 

@@ -9,7 +9,6 @@ Items then take their places by their rank among the items of their length.
 
 from __future__ import annotations
 
-import ctypes
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapcast.llm.tables import free_name, kept
-from snapcast.llm.words import SPACES, chunks, slices, span_hashes, text_bytes
+from snapcast.llm.words import SPACES, chunks, return_memory, slices, span_hashes, text_bytes
 from snapcast.sources.tables import read_table
 
 CAPACITY = 1024
@@ -100,9 +99,10 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length: str = "length", sal
     counts = {r[0]: r.n for r in shares.groupBy(length).agg(F.sum("n").alias("n")).collect()}
     if counts and max(counts) > capacity:
         raise ValueError(f"an item of {max(counts)} tokens does not fit into {capacity}")
-    spark = items.sparkSession
-    schema = "size bigint, first bigint, items bigint, each bigint, sequence bigint, at bigint"
-    plan = F.broadcast(spark.createDataFrame(plan_sequences(counts, capacity), schema))
+    places = np.array(plan_sequences(counts, capacity), np.int64).reshape(-1, 6)
+    # An Arrow table needs no Python process on the executors, as a list of rows would.
+    plan = pa.table(dict(zip(["size", "first", "items", "each", "sequence", "at"], places.T.copy())))
+    plan = F.broadcast(items.sparkSession.createDataFrame(plan))
     earlier = Window.partitionBy(length).orderBy(share).rowsBetween(Window.unboundedPreceding, -1)
     shares = shares.select(length, share, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(before))
     ranked = dealt.withColumn(rank, F.row_number().over(Window.partitionBy(length, share).orderBy(mark)) - 1)
@@ -192,13 +192,6 @@ class Encoder:
 ENCODERS: dict = {}
 
 
-def return_memory() -> None:
-    """Give freed memory back to the system, as far as its C library can: Spark goes on using a worker for other jobs."""
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 def pieces_of(ids: np.ndarray, starts: np.ndarray, capacity: int) -> pa.Array:
     """The pieces of each text, given all ids in a row and where each text starts."""
     lengths = np.diff(starts)

@@ -7,12 +7,14 @@ shouting and boilerplate show in it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcast.llm.words import followed, mixed, slices, word_hashes
+from snapcast.llm.words import HASHED_BYTES, followed, mixed, return_memory, slices, word_hashes
 from snapcast.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -36,7 +38,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_part(texts: pa.Array, wanted: np.ndarray, epochs: int, alpha=1.0, beta=1.0, l1=0.005, l2=0.1) -> np.ndarray:
     """Follow-the-regularised-leader over one part of the sample, text by text."""
     z, n, rows = np.zeros(BUCKETS), np.zeros(BUCKETS), []
-    for part in slices(texts):
+    for part in slices(texts, HASHED_BYTES):
         grams, starts = features(part)
         counts = (np.unique(grams[a:b], return_counts=True) for a, b in zip(starts[:-1], starts[1:]))
         rows += [(at, times / times.sum() ** 0.5) for at, times in counts]
@@ -64,6 +66,7 @@ def train(samples: DataFrame, text: str = "text", label: str = "label", parts: i
     def fit(share: pa.Table) -> pa.Table:
         wanted = share["label"].to_numpy().astype(float)
         fitted = train_part(share["text"].combine_chunks(), wanted, epochs)
+        return_memory()
         return pa.table({"weights": [fitted.astype("<f4").tobytes()]})
 
     rows = samples.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label"))
@@ -76,12 +79,14 @@ def quality_score(weights: np.ndarray, text: Column) -> Column:
     """The chance that a text carries label 1, from 0 to 1. A null counts as an empty text."""
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        found = [np.zeros(0)]
-        for part in slices(texts):
-            grams, starts = features(part)
-            found.append(np.add.reduceat(weights[grams].astype(float), starts[:-1]) / np.sqrt(np.diff(starts)))
-        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(found), -30, 30))))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [np.zeros(0)]
+            for part in slices(texts, HASHED_BYTES):
+                grams, starts = features(part)
+                found.append(np.add.reduceat(weights[grams].astype(float), starts[:-1]) / np.sqrt(np.diff(starts)))
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(found), -30, 30))))
+        return_memory()
 
     return score(text)
 

@@ -6,10 +6,14 @@ two different words are taken for one with a chance of about one in 10^19 per pa
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+# Hashing takes about 50 bytes for each byte of text, so it goes on in shorter steps.
+HASHED_BYTES = 1 << 18
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -53,6 +57,14 @@ def slices(texts: pa.Array, size: int = CHUNK_BYTES):
         yield texts.slice(first, last - first)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as far as its C library can: Spark goes on using a worker for other jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def span_hashes(letters: np.ndarray, at: np.ndarray) -> np.ndarray:
     """A hash of each stretch of ``letters`` from one position in ``at`` to the next; zeros do not count."""
     lengths = np.diff(at, append=len(letters))
@@ -67,7 +79,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     than texts). ``lower`` maps A-Z to a-z first. Nulls and blank texts have no words."""
     data, starts = text_bytes(texts)
     hashes, counts = [], [np.zeros(1, np.int64)]
-    for first, last in chunks(starts):
+    for first, last in chunks(starts, HASHED_BYTES):
         part, edges = data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
         inside = ~SPACES[part]
         begins = inside.copy()

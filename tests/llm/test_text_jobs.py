@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from snapcast.llm import contamination, language, near_copies, neighbours, ngram_model, packing, quality, secrets, tool_calls, url_rules
+from snapcast.llm import contamination, language, near_copies, neighbours, ngram_model, packing, quality, secrets, tool_calls, url_rules, words
 
 WORDS = [a + b for a in "ba ce di fo gu ha ke li mo nu".split() for b in "ran sel tim vok zur pen lad".split()]
 ODD = [None, "", " ", "a", "a"]
@@ -313,3 +314,21 @@ def test_unknown_words_are_read_in_full(spark):
     rows = ["abcabcxyzxyz", "defdefxyzxyz", "\u0436\u0437\u0438", "12"]
     got = {r.doc_id: r.lang_pred for r in language.predict(documents(spark, rows), languages, table).collect()}
     assert [got[k] for k in range(4)] == ["one", "two", "one", "und"]
+
+
+def test_hashing_takes_little_memory_beside_the_texts():
+    texts = pa.array(["some words of a text " * 200] * 500)
+    tracemalloc.start()
+    hashes, starts = words.word_hashes(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(hashes) == starts[-1] == 500 * 1000
+    assert most < 2 * hashes.nbytes + 20e6
+
+
+def test_packing_plan_needs_no_rows_from_python(spark):
+    items = spark.range(50).selectExpr("id", "id % 7 * 100 as length")
+    plan = packing.pack(items)._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan
+    empty = packing.pack(items.where("length < 0"))
+    assert (empty.count(), empty.columns) == (0, ["id", "length", "sequence_id", "offset"])
